@@ -86,7 +86,8 @@ def top_delinquents(customers: DataFrame, apps: DataFrame, repayments: DataFrame
 
     Ranks facts with ``days_past_due > 0`` by days descending, then
     ``customer_id``, then ``repayment_id``; repeated facts take separate
-    ranks.  Within one loan, facts of one owner are ordered by (days,
+    ranks.  Copies of a customer id with different names are ordered by
+    name, so the result is deterministic.  Within one loan, facts of one owner are ordered by (days,
     repayment id), so only a loan's ``k`` most overdue repayments per bucket
     can reach the cell's top ``k``.  That per-loan trim runs as a window
     group limit before the shuffle, so the candidates are tiny.
@@ -103,7 +104,8 @@ def top_delinquents(customers: DataFrame, apps: DataFrame, repayments: DataFrame
     facts = candidates.join(owners, candidates["loan_id"] == owners["application_id"])
     per_cell = Window.partitionBy(*CELL).orderBy(
         F.col("days_past_due").desc(), F.col("customer_id").asc_nulls_first(),
-        F.col("repayment_id").asc_nulls_first())
+        F.col("repayment_id").asc_nulls_first(), F.col("first_name").asc_nulls_first(),
+        F.col("last_name").asc_nulls_first())
     ranked = facts.withColumn("rank", F.row_number().over(per_cell)).where(F.col("rank") <= k)
     return ranked.select(*CELL, "days_past_due", "first_name", "last_name", "customer_id", "rank",
                          full_name("first_name", "last_name").alias("customer_name"))

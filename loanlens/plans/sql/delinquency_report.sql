@@ -23,7 +23,8 @@ rates AS (
 ranked AS (
     SELECT product_type, delinquency_bucket, days_past_due, first_name, last_name, fact_customer_id AS customer_id,
            row_number() OVER (PARTITION BY product_type, delinquency_bucket
-                              ORDER BY days_past_due DESC, fact_customer_id ASC NULLS FIRST, repayment_id ASC NULLS FIRST) AS rank,
+                              ORDER BY days_past_due DESC, fact_customer_id ASC NULLS FIRST, repayment_id ASC NULLS FIRST,
+                                       first_name ASC NULLS FIRST, last_name ASC NULLS FIRST) AS rank,
            first_name || ' ' || last_name AS customer_name
     FROM facts
     WHERE days_past_due > 0
