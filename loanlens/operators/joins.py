@@ -34,13 +34,12 @@ def frequent_values(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE,
     correctness.
     """
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).count()
-    total = sample.count()
-    if total == 0:
-        return []
-    threshold = max(2, int(total * min_share))
-    hot = (counts.where(F.col("count") >= threshold)
-           .orderBy(F.desc("count")).limit(max_keys).collect())
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # The sample size is a one-row aggregate, broadcast next to every key count.
+    total = F.broadcast(sample.agg(F.count(F.lit(1)).alias("_total")))
+    threshold = F.greatest(F.lit(2), F.col("_total") * F.lit(min_share))
+    hot = (counts.crossJoin(total).where(F.col("_n") >= threshold)
+           .orderBy(F.desc("_n")).limit(max_keys).collect())
     return [row[key] for row in hot]
 
 
