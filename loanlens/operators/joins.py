@@ -24,23 +24,39 @@ SALT_BUCKETS = 32
 
 
 def frequent_values(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE,
-                    sample_fraction: float = 0.01, max_keys: int = MAX_HOT_KEYS,
-                    seed: int = 17) -> list:
+                    max_keys: int = MAX_HOT_KEYS) -> list:
     """Values of ``key`` that hold at least ``min_share`` of the rows.
 
-    Estimated from a Bernoulli sample of the key column only.  At most
-    ``1 / min_share`` values can qualify, and the list is further capped at
-    ``max_keys``; it only steers salting, so a missed key costs speed, never
-    correctness.
+    Two passes over the key column only, each with bounded memory:
+
+    1. Spark's frequent-items sketch returns every value above the share,
+       plus some false candidates (at most ``1 / min_share`` in all).
+    2. One aggregation counts the candidates exactly; every other row maps
+       to a NULL group, so the same pass yields the total row count.
+
+    The list steers salting only, so it never changes results.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    found = keys.stat.freqItems([key], support=min_share).first()
+    candidates = list(found[0]) if found and found[0] else []
+    if not candidates:
+        return []
+    tagged = keys.select(F.when(F.col(key).isin(candidates), F.col(key)).alias("_k"))
+    counts = tagged.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).collect()
+    total = sum(row["_n"] for row in counts)
+    hot = sorted(((row["_n"], row["_k"]) for row in counts
+                  if row["_k"] is not None and row["_n"] >= max(2, total * min_share)), reverse=True)
+    return [k for _, k in hot[:max_keys]]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The count is an explicit size check, so a side is only shipped to every
+    executor when it is proven small; beyond the bound the join shuffles.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # The sample size is a one-row aggregate, broadcast next to every key count.
-    total = F.broadcast(sample.agg(F.count(F.lit(1)).alias("_total")))
-    threshold = F.greatest(F.lit(2), F.col("_total") * F.lit(min_share))
-    hot = (counts.crossJoin(total).where(F.col("_n") >= threshold)
-           .orderBy(F.desc("_n")).limit(max_keys).collect())
-    return [row[key] for row in hot]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
@@ -59,12 +75,12 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
         hot_keys = frequent_values(big, big_key)
     if not hot_keys:
         return big.join(small, big[big_key] == small[small_key], how)
-    hot = F.lit(hot_keys)
     spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(c) for c in big.columns])
+    # ``isin`` with many literals becomes a hash-set lookup (InSet) per row.
     big_s = big.withColumn(
-        "_salt_b", F.when(F.array_contains(hot, F.col(big_key)), F.pmod(spread, F.lit(buckets))).otherwise(0))
+        "_salt_b", F.when(F.col(big_key).isin(hot_keys), F.pmod(spread, F.lit(buckets))).otherwise(0))
     small_s = small.withColumn(
-        "_salt_s", F.explode(F.when(F.array_contains(hot, F.col(small_key)),
+        "_salt_s", F.explode(F.when(F.col(small_key).isin(hot_keys),
                                     F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
     cond = (big_s[big_key] == small_s[small_key]) & (big_s["_salt_b"] == small_s["_salt_s"])
     return big_s.join(small_s, cond, how).drop("_salt_b", "_salt_s")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import canonical_status
+from loanlens.operators.joins import bounded_broadcast
 
 # Domain lists taken from a dimension table are collected to the driver only
 # below this size, which a cost grid of channels times products never nears.
@@ -94,10 +95,18 @@ def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, child_id: str, reference: str, parent: DataFrame,
                       parent_key: str, relation: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key (anti join)."""
+    """Child rows whose non-null reference matches no parent key.
+
+    The anti join runs on distinct reference values, which partial
+    aggregation shrinks before the shuffle, so a hot reference costs one row.
+    The (usually few) missing values are then matched back to the child
+    rows with a broadcast semi join when a count proves them small, or a
+    shuffle join otherwise.
+    """
     keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    missing = child.where(F.col(reference).isNotNull()).join(
-        keys, F.col(reference) == F.col("_parent_key"), "left_anti")
+    refs = child.select(F.col(reference).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    missing_refs = refs.join(keys, F.col("_ref") == F.col("_parent_key"), "left_anti")
+    missing = child.join(bounded_broadcast(missing_refs), F.col(reference) == F.col("_ref"), "left_semi")
     return missing.select(F.lit(relation).alias("relation"), F.col(child_id).alias("child_id"),
                           F.col(reference).alias("missing_value"))
 
