@@ -163,3 +163,17 @@ def approx_days_past_due_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_distinct_customers_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.approx_distinct_customers_by_channel(tables.applications(spark, tables_dir))
+
+
+def delinquency_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return portfolio.delinquency_roll_rates(a, r)
+
+
+def channel_acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.channel_acquisition_cost(tables.applications(spark, tables_dir))
+
+
+def outstanding_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return portfolio.outstanding_exposure(a, r)

@@ -142,3 +142,71 @@ def approx_distinct_customers_by_channel(apps: DataFrame, rsd: float = 0.02) ->
     return apps.groupBy("application_channel").agg(
         F.count(F.lit(1)).alias("applications"),
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("distinct_customers"))
+
+
+def delinquency_roll_rates(apps: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Month-to-month movement between lateness buckets of approved loans, per product.
+
+    A loan's state in a calendar month is the bucket of its most overdue
+    repayment due that month (NULL days count as 0).  Each loan-month is
+    paired with the same loan's next calendar month, when the loan has a
+    repayment due then.  ``transitions`` counts such pairs per (product,
+    from, to); ``roll_rate`` is their share of all pairs leaving ``from``.
+    Loan-months are one row per key, so the self-join never multiplies the
+    busiest loan's repayments.
+    """
+    from loanlens.functions.columns import delinquency_bucket
+
+    month = F.months_between(F.trunc("repayment_date", "month"), F.lit("2000-01-01")).cast("int")
+    states = (repayments.where(F.col("repayment_date").isNotNull())
+              .groupBy("loan_id", month.alias("_month"))
+              .agg(F.max(F.coalesce("days_past_due", F.lit(0))).alias("_days")))
+    products = approved_loans(apps).select("application_id", "product_type").distinct()
+    states = states.join(products, states["loan_id"] == products["application_id"]).select(
+        "loan_id", "product_type", "_month", delinquency_bucket("_days").alias("_bucket"))
+    nxt = states.select("loan_id", "product_type", (F.col("_month") - 1).alias("_month"),
+                        F.col("_bucket").alias("to_bucket"))
+    pairs = states.join(nxt, ["loan_id", "product_type", "_month"])
+    counts = pairs.groupBy("product_type", F.col("_bucket").alias("from_bucket"), "to_bucket").agg(
+        F.count(F.lit(1)).alias("transitions"))
+    leaving = F.sum("transitions").over(Window.partitionBy("product_type", "from_bucket"))
+    return counts.select("product_type", "from_bucket", "to_bucket", "transitions",
+                         percentage("transitions", leaving).alias("roll_rate"))
+
+
+def channel_acquisition_cost(apps: DataFrame) -> DataFrame:
+    """Marketing cost per approved loan and per approved dollar, per channel and product."""
+    approved = status_is("application_status", "approved")
+    per_cell = apps.groupBy("application_channel", "product_type").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_if(approved).alias("approved"),
+        F.sum("marketing_cost").cast(SUM_TYPE).alias("marketing_cost"),
+        F.coalesce(F.sum(F.when(approved, F.col("loan_amount"))), F.lit(0)).cast(SUM_TYPE).alias("approved_amount"))
+    return per_cell.select(
+        "application_channel", "product_type", "applications", "approved", "marketing_cost", "approved_amount",
+        F.round(F.try_divide(F.col("marketing_cost"), F.when(F.col("approved") > 0, F.col("approved"))), 2)
+        .cast("double").alias("cost_per_approval"),
+        F.round(F.try_divide(F.col("approved_amount"), F.when(F.col("marketing_cost") != 0, F.col("marketing_cost"))), 2)
+        .cast("double").alias("approved_per_marketing_dollar"))
+
+
+def outstanding_exposure(apps: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Per customer: amount due, paid and outstanding on approved loans, and the share 30+ days late.
+
+    Repayments are summed per loan first, then spread over the loan's
+    approved application rows (each copy counts, as a join would).
+    """
+    per_loan = repayments.groupBy("loan_id").agg(
+        F.sum("amount_due").alias("_due"), F.sum("amount_paid").alias("_paid"),
+        F.sum(F.when(F.col("days_past_due") >= 30, F.col("amount_due") - F.col("amount_paid"))).alias("_late"))
+    owners = approved_loans(apps).groupBy("application_id", "customer_id").agg(F.count(F.lit(1)).alias("_copies"))
+    joined = per_loan.join(owners, per_loan["loan_id"] == owners["application_id"])
+    per_customer = joined.groupBy("customer_id").agg(
+        F.count_distinct("application_id").alias("loans"),
+        F.sum(F.col("_due") * F.col("_copies")).cast(SUM_TYPE).alias("amount_due"),
+        F.sum(F.col("_paid") * F.col("_copies")).cast(SUM_TYPE).alias("amount_paid"),
+        F.coalesce(F.sum(F.col("_late") * F.col("_copies")), F.lit(0)).cast(SUM_TYPE).alias("late_outstanding"))
+    outstanding = (F.col("amount_due") - F.col("amount_paid")).cast(SUM_TYPE)
+    return per_customer.select("customer_id", "loans", "amount_due", "amount_paid", outstanding.alias("outstanding"),
+                               "late_outstanding",
+                               exact_percentage("late_outstanding", outstanding).alias("late_share"))
