@@ -118,3 +118,26 @@ def merge_legacy_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
         merged = merge_batch(spark, records.where(F.col("arrived_at").cast("double") >= cut))
     data_cols = [c for c in merged.columns if c not in ("arrived_at", "file_name", "line_number")]
     return merged.select(*data_cols)
+
+
+def ingest_legacy_files(spark: SparkSession, path: str, database: str = DATABASE) -> DataFrame:
+    """Load raw legacy export files from ``path`` into the three legacy tables.
+
+    Same rules as the load from the export-lines table; returns the counts
+    per table like ``legacy_load_job``.
+    """
+    from loanlens.sources.delimited import read_export_files
+
+    lines = read_export_files(spark, path)
+    catalog.ensure_database(spark, database)
+    out = None
+    for table in LEGACY_NAMES:
+        split = legacy_lines.table_lines(legacy_lines.first_deliveries(lines), table)
+        catalog.write_table(legacy_lines.bind(split, table), f"{database}.{table}")
+        catalog.write_table(legacy_lines.quarantine(split, table), f"{database}.{table}_quarantine")
+        row = spark.createDataFrame(
+            [(table, spark.table(f"{database}.{table}").count(),
+              spark.table(f"{database}.{table}_quarantine").count())],
+            "table_name string, loaded_rows bigint, quarantined_lines bigint")
+        out = row if out is None else out.unionByName(row)
+    return out
