@@ -27,18 +27,31 @@ from loanlens.streaming.runner import batch_folders, run_to_end
 DEDUP_DELAY = "70 days"
 
 
+def _month_folder(file_name):
+    """The export month of a file name, or ``unknown`` when the name carries none."""
+    month = legacy_lines.file_month(file_name)
+    return F.when(month == "", F.lit("unknown")).otherwise(month)
+
+
 class RepaymentLoadSink:
-    """``foreachBatch`` sink appending bound repayment lines and quarantining the rest."""
+    """``foreachBatch`` sink appending bound repayment lines and quarantining the rest.
+
+    Output folders are ``<root>/batch_id=<n>/file_month=<YYYYMM>/``.  Lines
+    already loaded by earlier batches are found by an anti join that reads
+    only the export months present in the batch (a handful of values), so
+    the cost of a batch does not grow with the whole load history.
+    """
 
     def __init__(self, target_root: str, quarantine_root: str):
         self.target_root, self.quarantine_root = target_root, quarantine_root
 
-    def _loaded_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _loaded_keys(self, spark: SparkSession, batch_id: int, months: list[str]) -> DataFrame | None:
         keys = None
         for root in (self.target_root, self.quarantine_root):
             earlier = batch_folders(spark, root, before=batch_id)
             if earlier is not None:
-                k = earlier.select("file_name", "line_number")
+                k = earlier.where(F.col("file_month").cast("string").isin(months)).select(
+                    F.col("file_month").cast("string").alias("file_month"), "file_name", "line_number")
                 keys = k if keys is None else keys.unionByName(k)
         return keys
 
@@ -46,14 +59,17 @@ class RepaymentLoadSink:
         spark = batch.sparkSession
         lines = legacy_lines.first_deliveries(
             batch.where(F.col("file_name").startswith(legacy_lines.PREFIXES["loan_repayments"])))
-        keys = self._loaded_keys(spark, batch_id)
+        lines = lines.withColumn("file_month", _month_folder(F.col("file_name")))
+        months = [r[0] for r in lines.select("file_month").distinct().collect()]
+        keys = self._loaded_keys(spark, batch_id, months) if months else None
         if keys is not None:
-            lines = lines.join(keys, ["file_name", "line_number"], "left_anti")
+            lines = lines.join(keys, ["file_month", "file_name", "line_number"], "left_anti")
         split = legacy_lines.table_lines(lines, "loan_repayments")
-        bound = legacy_lines.bind(split, "loan_repayments", keep=["file_name", "line_number", "arrived_at"])
-        bound.write.mode("overwrite").parquet(f"{self.target_root}/batch_id={batch_id}")
-        (legacy_lines.quarantine(split, "loan_repayments")
-         .write.mode("overwrite").parquet(f"{self.quarantine_root}/batch_id={batch_id}"))
+        bound = legacy_lines.bind(split, "loan_repayments", keep=["file_name", "line_number", "arrived_at", "file_month"])
+        (bound.write.mode("overwrite").partitionBy("file_month")
+         .parquet(f"{self.target_root}/batch_id={batch_id}"))
+        (legacy_lines.quarantine(split, "loan_repayments").withColumn("file_month", _month_folder(F.col("file_name")))
+         .write.mode("overwrite").partitionBy("file_month").parquet(f"{self.quarantine_root}/batch_id={batch_id}"))
 
 
 def run_repayment_load(spark: SparkSession, lines_stream: DataFrame, state_root: str) -> DataFrame:
