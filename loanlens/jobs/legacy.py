@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.session import cut_lineage
+from loanlens.operators.merge import upsert_latest
 from loanlens.sources import catalog, legacy_lines, tables
 
 DATABASE = "lending_legacy"
@@ -89,16 +89,14 @@ def late_legacy_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, records: DataFrame, table: str = CURRENT_REPAYMENTS) -> DataFrame:
-    """Upsert one batch of repayment records into the current table.
+    """Upsert one batch of repayment records into the bucketed current table.
 
-    The merged result is checkpointed before the overwrite, so the write
-    never reads the files it replaces and a rerun after a failure starts
-    from the last committed table.
+    The latest arrival wins (then file name, then line number).  Only the
+    batch is shuffled; the table's buckets line up with it.
     """
-    current = spark.table(table) if spark.catalog.tableExists(table) else None
-    merged = cut_lineage(legacy_lines.merge_latest(current, records))
-    catalog.write_table(merged, table)
-    return spark.table(table)
+    catalog.ensure_database(spark, table.split(".")[0])
+    return upsert_latest(spark, table, records.select(*legacy_lines.MERGE_COLUMNS), "repayment_id",
+                         ["arrived_at", "file_name", "line_number"])
 
 
 def merge_legacy_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:

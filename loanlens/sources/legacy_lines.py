@@ -132,6 +132,9 @@ def repayment_records(lines: DataFrame) -> DataFrame:
                 keep=["arrived_at", "file_name", "line_number"])
 
 
+MERGE_COLUMNS = [f.name for f in LEGACY_TABLES["loan_repayments"].fields] + ["arrived_at", "file_name", "line_number"]
+
+
 def merge_latest(current: DataFrame | None, records: DataFrame) -> DataFrame:
     """Upsert ``records`` into ``current``: one row per non-null repayment id.
 
