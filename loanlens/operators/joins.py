@@ -49,6 +49,22 @@ def frequent_values(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE,
     return [k for _, k in hot[:max_keys]]
 
 
+# Below this many scan partitions a single key cannot outgrow one task by much,
+# and adaptive execution still splits skewed shuffle partitions.
+SALTING_MIN_PARTITIONS = 64
+
+
+def hot_keys(df: DataFrame, key: str, min_partitions: int = SALTING_MIN_PARTITIONS) -> list:
+    """Hot values of ``key`` worth salting: none for small inputs, else ``frequent_values``.
+
+    The input size is judged by the number of scan partitions Spark plans
+    for ``df`` (no job runs to find it).
+    """
+    if df.rdd.getNumPartitions() < min_partitions:
+        return []
+    return frequent_values(df, key)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 

@@ -126,3 +126,21 @@ def test_salted_join_equals_plain_join(golden):
     plain = joins.repayment_facts(r, a, c, hot_keys=[])
     salted = joins.repayment_facts(r, a, c, hot_keys=["a3", "a7"])
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_hot_keys_found_when_salting_is_forced(spark):
+    # Made-up repayments where one loan holds most rows.
+    rows = [("hot", i) for i in range(900)] + [(f"l{i}", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "loan_id string, n int").repartition(4)
+    assert joins.hot_keys(df, "loan_id", min_partitions=1) == ["hot"]
+    assert joins.hot_keys(df, "loan_id", min_partitions=1000) == []
+
+
+def test_salted_metrics_equal_plain_metrics(golden):
+    c, a, r = golden
+    plain = scorecard.customer_scorecard(c, a, r, hot_keys=[])
+    salted = scorecard.customer_scorecard(c, a, r, hot_keys=["a1", "a3", "a7"])
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+    pairs_plain = joins.applications_with_repayments(a, r, hot_keys=[])
+    pairs_salted = joins.applications_with_repayments(a, r, hot_keys=["a3"])
+    assert pairs_plain.exceptAll(pairs_salted).count() == 0 and pairs_salted.exceptAll(pairs_plain).count() == 0
