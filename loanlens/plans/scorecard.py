@@ -39,8 +39,8 @@ def customer_loan_summary(customers: DataFrame, apps: DataFrame, exact_status: b
     """One row per distinct customer row, including customers with no application.
 
     ``approved_applications`` ignores case and surrounding spaces unless
-    ``exact_status``, which compares with upper-case ``APPROVED`` as the
-    original query did.  A repeated customer row joins its applications once
+    ``exact_status``, which compares exactly with upper-case ``APPROVED``
+    (and ``LATE`` for payments), for systems that store upper-case codes.  A repeated customer row joins its applications once
     per copy, so its counts and sums double.
     """
     per_customer = apps.groupBy("customer_id").agg(

@@ -18,6 +18,10 @@ from loanlens.sources import quoted_csv
 from tests.conftest import data_root
 
 
+def _text_key(row):
+    return tuple("" if v is None else str(v) for v in row)
+
+
 def _python_parse(body: str) -> list[tuple]:
     """Brute-force reading of one export file with Python's csv module."""
     rows = list(csv.reader(io.StringIO(body, newline="")))
@@ -46,8 +50,7 @@ def test_export_files_parse_like_python_csv(spark, folder):
     for body in pq.read_table(os.path.join(tables_dir, "application_export_files.parquet")).column("body").to_pylist():
         expected += _python_parse(body)
     got = [tuple(r) for r in exports.load_application_exports(spark, tables_dir).collect()]
-    key = lambda r: tuple("" if v is None else str(v) for v in r)
-    assert sorted(got, key=key) == sorted(expected, key=key)
+    assert sorted(got, key=_text_key) == sorted(expected, key=_text_key)
 
 
 def test_malformed_file_fails_the_load(spark):
