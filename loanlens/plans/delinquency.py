@@ -37,12 +37,17 @@ def owner_weights(apps: DataFrame, customers: DataFrame, group: str) -> DataFram
     return owners.groupBy("application_id", group).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def bucket_counts(repayments: DataFrame, apps: DataFrame, customers: DataFrame,
-                  group: str = "product_type") -> DataFrame:
-    """Number of facts per (group, bucket), computed from per-loan counts."""
+def bucket_counts(repayments: DataFrame, apps: DataFrame | None, customers: DataFrame | None,
+                  group: str = "product_type", weights: DataFrame | None = None) -> DataFrame:
+    """Number of facts per (group, bucket), computed from per-loan counts.
+
+    ``weights`` may be given precomputed (``owner_weights``), as a stream
+    does to avoid re-joining the static tables on every micro-batch.
+    """
     per_loan = (repayments.select("loan_id", delinquency_bucket("days_past_due").alias("delinquency_bucket"))
                 .groupBy("loan_id", "delinquency_bucket").agg(F.count(F.lit(1)).alias("_n")))
-    weights = owner_weights(apps, customers, group)
+    if weights is None:
+        weights = owner_weights(apps, customers, group)
     joined = per_loan.join(weights, per_loan["loan_id"] == weights["application_id"])
     return joined.groupBy(group, "delinquency_bucket").agg(
         F.sum(F.col("_n") * F.col("_copies")).cast("bigint").alias("count"))

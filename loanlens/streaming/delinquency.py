@@ -2,7 +2,9 @@
 
 Each micro-batch of repayments is reduced to fact counts per (product,
 bucket) exactly as the batch job does (per-loan counts weighted by the
-static application and customer rows).  The batch's counts are written to
+static application and customer rows).  The weights (one row per approved
+loan and product) are computed once per run and stored beside the
+checkpoint, so a micro-batch joins them instead of the static tables.  The batch's counts are written to
 its own folder; the rates table is then rebuilt from the sum of all batch
 counts, a few rows per batch.  Replaying a batch rewrites its folder, so
 restarts never double count.
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.plans.delinquency import bucket_counts, share_of_group
+from loanlens.plans.delinquency import bucket_counts, owner_weights, share_of_group
 from loanlens.sources import catalog
 from loanlens.streaming.runner import batch_folders, run_to_end
 
@@ -21,13 +23,14 @@ from loanlens.streaming.runner import batch_folders, run_to_end
 class RatesSink:
     """``foreachBatch`` sink maintaining the delinquency rates table."""
 
-    def __init__(self, customers: DataFrame, apps: DataFrame, counts_root: str, rates_table: str):
-        self.customers, self.apps = customers, apps
+    def __init__(self, weights_path: str, counts_root: str, rates_table: str):
+        self.weights_path = weights_path
         self.counts_root, self.rates_table = counts_root, rates_table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = bucket_counts(batch, self.apps, self.customers, "product_type")
+        weights = spark.read.parquet(self.weights_path)
+        counts = bucket_counts(batch, None, None, "product_type", weights=weights)
         counts.write.mode("overwrite").parquet(f"{self.counts_root}/batch_id={batch_id}")
         catalog.write_table(rates_from_counts(batch_folders(spark, self.counts_root)), self.rates_table)
 
@@ -47,7 +50,9 @@ def run_delinquency_rates(spark: SparkSession, repayments_stream: DataFrame, cus
     ``state_root`` holds the checkpoint and the per-batch counts; reuse it to
     resume after a stop.
     """
-    sink = RatesSink(customers, apps, f"{state_root}/counts", rates_table)
+    weights_path = f"{state_root}/owner_weights"
+    owner_weights(apps, customers, "product_type").write.mode("overwrite").parquet(weights_path)
+    sink = RatesSink(weights_path, f"{state_root}/counts", rates_table)
     run_to_end(repayments_stream, sink, f"{state_root}/checkpoint")
     # The sink wrote through the stream's own session; drop this session's cached listing.
     spark.catalog.refreshTable(rates_table)
