@@ -19,7 +19,7 @@ def _core(spark: SparkSession, tables_dir: str):
 
 
 def _hot_loans(repayments: DataFrame) -> list:
-    return joins.hot_keys(repayments, "loan_id")
+    return joins.hot_keys_of(repayments, "loan_id")
 
 
 def _scorecard(spark: SparkSession, tables_dir: str, exact_status: bool = False) -> DataFrame:

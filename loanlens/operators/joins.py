@@ -54,7 +54,7 @@ def frequent_values(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE,
 SALTING_MIN_PARTITIONS = 64
 
 
-def hot_keys(df: DataFrame, key: str, min_partitions: int = SALTING_MIN_PARTITIONS) -> list:
+def hot_keys_of(df: DataFrame, key: str, min_partitions: int = SALTING_MIN_PARTITIONS) -> list:
     """Hot values of ``key`` worth salting: none for small inputs, else ``frequent_values``.
 
     The input size is judged by the number of scan partitions Spark plans
@@ -102,12 +102,32 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     return big_s.join(small_s, cond, how).drop("_salt_b", "_salt_s")
 
 
-def customers_with_applications(customers: DataFrame, apps: DataFrame) -> DataFrame:
+def skewed_left_join(kept: DataFrame, other: DataFrame, kept_key: str, other_key: str,
+                     hot_keys: list) -> DataFrame:
+    """``kept LEFT JOIN other`` when ``other`` has hot keys.
+
+    Rows of hot keys always find a match, so they take a salted inner join
+    (spreading the hot key of ``other`` over many tasks) and the remaining
+    keys a plain left join; the union equals the left join row for row.
+    """
+    if not hot_keys:
+        return kept.join(other, kept[kept_key] == other[other_key], "left")
+    kept_hot = F.col(kept_key).isin(hot_keys)
+    other_hot = F.col(other_key).isin(hot_keys)
+    cold = kept.where(~kept_hot | F.col(kept_key).isNull()).join(
+        other.where(~other_hot), F.col(kept_key) == F.col(other_key), "left")
+    hot = salted_join(other.where(other_hot), kept.where(kept_hot), other_key, kept_key, hot_keys=hot_keys)
+    return cold.unionByName(hot.select(*cold.columns))
+
+
+def customers_with_applications(customers: DataFrame, apps: DataFrame, hot_keys: list | None = None) -> DataFrame:
     """Each customer row with each of its applications, keeping customers who have none."""
     c = customers.select("customer_id", "first_name", "last_name", "life_event")
     a = apps.select(F.col("customer_id").alias("_app_customer_id"), "application_id",
                     "application_status", "loan_amount", "marketing_cost")
-    return (c.join(a, c["customer_id"] == a["_app_customer_id"], "left")
+    if hot_keys is None:
+        hot_keys = hot_keys_of(apps, "customer_id")
+    return (skewed_left_join(c, a, "customer_id", "_app_customer_id", hot_keys)
             .select("customer_id", "first_name", "last_name", "life_event", "application_id",
                     "application_status", "loan_amount", "marketing_cost"))
 
@@ -133,7 +153,7 @@ def past_due(repayments: DataFrame) -> DataFrame:
     return repayments.where(F.col("days_past_due") > 0)
 
 
-def approved_loan_owners(apps: DataFrame, customers: DataFrame) -> DataFrame:
+def approved_loan_owners(apps: DataFrame, customers: DataFrame, hot_keys: list | None = None) -> DataFrame:
     """Approved applications joined to their customers: one row per pair.
 
     Columns ``application_id``, ``product_type``, ``application_channel``,
@@ -144,7 +164,9 @@ def approved_loan_owners(apps: DataFrame, customers: DataFrame) -> DataFrame:
     a = approved_loans(apps).select("application_id", F.col("customer_id").alias("_cust"),
                                     "product_type", "application_channel")
     c = customers.select("customer_id", "first_name", "last_name")
-    return (a.join(c, a["_cust"] == c["customer_id"])
+    if hot_keys is None:
+        hot_keys = hot_keys_of(apps, "customer_id")
+    return (salted_join(a, c, "_cust", "customer_id", hot_keys=hot_keys)
             .select("application_id", "product_type", "application_channel", "first_name",
                     "last_name", "customer_id"))
 
@@ -164,10 +186,12 @@ def repayment_facts(repayments: DataFrame, apps: DataFrame, customers: DataFrame
     return facts.select(*r_cols, "product_type", "first_name", "last_name", "customer_id")
 
 
-def application_details(apps: DataFrame, customers: DataFrame) -> DataFrame:
+def application_details(apps: DataFrame, customers: DataFrame, hot_keys: list | None = None) -> DataFrame:
     """Each application with the applicant's name, email and phone (inner join)."""
     c = customers.select(F.col("customer_id").alias("_cust"), "first_name", "last_name", "email", "phone_number")
-    return (apps.join(c, apps["customer_id"] == c["_cust"])
+    if hot_keys is None:
+        hot_keys = hot_keys_of(apps, "customer_id")
+    return (salted_join(apps, c, "customer_id", "_cust", hot_keys=hot_keys)
             .select("application_id", "customer_id", "first_name", "last_name", "email", "phone_number",
                     "application_date", "product_type", "sub_product", "loan_amount", "description",
                     "application_status", "approval_date", "disbursement_date", "application_channel",

@@ -132,8 +132,8 @@ def test_hot_keys_found_when_salting_is_forced(spark):
     # Made-up repayments where one loan holds most rows.
     rows = [("hot", i) for i in range(900)] + [(f"l{i}", i) for i in range(100)]
     df = spark.createDataFrame(rows, "loan_id string, n int").repartition(4)
-    assert joins.hot_keys(df, "loan_id", min_partitions=1) == ["hot"]
-    assert joins.hot_keys(df, "loan_id", min_partitions=1000) == []
+    assert joins.hot_keys_of(df, "loan_id", min_partitions=1) == ["hot"]
+    assert joins.hot_keys_of(df, "loan_id", min_partitions=1000) == []
 
 
 def test_salted_metrics_equal_plain_metrics(golden):
@@ -144,3 +144,17 @@ def test_salted_metrics_equal_plain_metrics(golden):
     pairs_plain = joins.applications_with_repayments(a, r, hot_keys=[])
     pairs_salted = joins.applications_with_repayments(a, r, hot_keys=["a3"])
     assert pairs_plain.exceptAll(pairs_salted).count() == 0 and pairs_salted.exceptAll(pairs_plain).count() == 0
+
+
+def test_hot_customer_joins_equal_plain_joins(golden):
+    c, a, r = golden
+    for hot in (["c1"], ["c1", "c7", "c9"]):
+        plain = joins.customers_with_applications(c, a, hot_keys=[])
+        split = joins.customers_with_applications(c, a, hot_keys=hot)
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+        plain = joins.application_details(a, c, hot_keys=[])
+        salted = joins.application_details(a, c, hot_keys=hot)
+        assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+        plain = joins.approved_loan_owners(a, c, hot_keys=[])
+        salted = joins.approved_loan_owners(a, c, hot_keys=hot)
+        assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
