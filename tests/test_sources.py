@@ -69,3 +69,13 @@ def test_conform_legacy_layout_by_name(spark):
     assert first.loan_amount == decimal.Decimal("12.50") and first.sub_product is None
     dates = normalize_dates(spark.createDataFrame([("2024-02-30",), ("2024-02-03",), (None,)], "d string"), ["d"], True)
     assert [r.d for r in dates.collect()] == [None, "2024-02-03", None]
+
+
+def test_command_line_lists_every_job():
+    from loanlens.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ["customer_scorecard", "delinquency_report", "legacy_load_job", "generate_portfolio",
+                 "streaming_delinquency_rates", "default_risk_model"]:
+        assert name in jobs
+    assert len(jobs) >= 70
