@@ -89,7 +89,9 @@ def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool
                 F.sum(F.col("_days") * F.col("_copies")).alias("_days"),
                 F.sum(F.col("_days_n") * F.col("_copies")).alias("_days_n"),
                 F.sum(F.col("_late") * F.col("_copies")).alias("_late")))
-    ids = repayments.select("loan_id", "repayment_id").distinct()
+    # Repeats need no de-duplication here: the distinct count below removes them,
+    # and Spark plans it with a map-side partial aggregate right after the join.
+    ids = repayments.select("loan_id", "repayment_id")
     owner_ids = owners.select("application_id", "customer_id")
     distinct_ids = (salted_join(ids, owner_ids, "loan_id", "application_id", hot_keys=hot_keys,
                                 spread_by=F.xxhash64("repayment_id"))
