@@ -19,7 +19,10 @@ def application_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    docs = documents.application_documents(*_apps_customers(spark, tables_dir))
+    """Render the forms once into the work folder, then build the store from them."""
+    rendered = new_work_path(spark, "application_forms")
+    documents.application_documents(*_apps_customers(spark, tables_dir)).write.parquet(rendered)
+    docs = spark.read.parquet(rendered)
     path = documents.store_documents(docs, new_work_path(spark, "application_documents"))
     return docs, path
 

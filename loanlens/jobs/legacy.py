@@ -100,20 +100,14 @@ def merge_batch(spark: SparkSession, records: DataFrame, table: str = CURRENT_RE
 
 
 def merge_legacy_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all legacy repayment records into a fresh current table, in two arrival batches.
+    """Upsert every legacy repayment record into a fresh current table; return its rows.
 
-    The batches split the lines at their median arrival time, so the job
-    also exercises merging into a table that already holds older versions.
+    The table is dropped first so the result depends only on the given
+    lines; merging more batches later keeps the latest version of each id.
     """
     lines = tables.legacy_export_lines(spark, tables_dir)
     catalog.drop_table(spark, CURRENT_REPAYMENTS)
-    records = legacy_lines.repayment_records(lines)
-    cut = lines.agg(F.percentile_approx(F.col("arrived_at").cast("double"), 0.5)).first()[0]
-    if cut is None:
-        merged = merge_batch(spark, records)
-    else:
-        merge_batch(spark, records.where(F.col("arrived_at").cast("double") < cut))
-        merged = merge_batch(spark, records.where(F.col("arrived_at").cast("double") >= cut))
+    merged = merge_batch(spark, legacy_lines.repayment_records(lines))
     data_cols = [c for c in merged.columns if c not in ("arrived_at", "file_name", "line_number")]
     return merged.select(*data_cols)
 
