@@ -4,10 +4,13 @@ Each micro-batch of repayments is reduced to fact counts per (product,
 bucket) exactly as the batch job does (per-loan counts weighted by the
 static application and customer rows).  The weights (one row per approved
 loan and product) are computed once per run and stored beside the
-checkpoint, so a micro-batch joins them instead of the static tables.  The batch's counts are written to
-its own folder; the rates table is then rebuilt from the sum of all batch
-counts, a few rows per batch.  Replaying a batch rewrites its folder, so
-restarts never double count.
+checkpoint, so a micro-batch joins them instead of the static tables.
+
+Each batch writes a cumulative snapshot, the latest earlier snapshot plus
+its own counts (a few rows per product and bucket), to its own folder, and
+rebuilds the rates table from it.  A batch reads one snapshot however long
+the stream has run; replaying a batch rewrites its own folder from the same
+earlier snapshot, so restarts never double count.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanlens.plans.delinquency import bucket_counts, owner_weights, share_of_group
 from loanlens.sources import catalog
-from loanlens.streaming.runner import batch_folders, run_to_end
+from loanlens.streaming.runner import latest_batch_before, run_to_end
 
 
 class RatesSink:
@@ -31,8 +34,14 @@ class RatesSink:
         spark = batch.sparkSession
         weights = spark.read.parquet(self.weights_path)
         counts = bucket_counts(batch, None, None, "product_type", weights=weights)
-        counts.write.mode("overwrite").parquet(f"{self.counts_root}/batch_id={batch_id}")
-        catalog.write_table(rates_from_counts(batch_folders(spark, self.counts_root)), self.rates_table)
+        latest = latest_batch_before(spark, self.counts_root, batch_id)
+        if latest is not None:
+            counts = counts.unionByName(spark.read.parquet(f"{self.counts_root}/batch_id={latest}"))
+        snapshot = counts.groupBy("product_type", "delinquency_bucket").agg(
+            F.sum("count").cast("bigint").alias("count"))
+        path = f"{self.counts_root}/batch_id={batch_id}"
+        snapshot.write.mode("overwrite").parquet(path)
+        catalog.write_table(rates_from_counts(spark.read.parquet(path)), self.rates_table)
 
 
 def rates_from_counts(counts: DataFrame) -> DataFrame:

@@ -37,3 +37,19 @@ def batch_folders(spark: SparkSession, root: str, before: int | None = None) ->
         return None
     df = spark.read.parquet(root)
     return df if before is None else df.where(df["batch_id"] < before)
+
+
+def latest_batch_before(spark: SparkSession, root: str, before: int) -> int | None:
+    """The greatest ``batch_id=<n>`` folder under ``root`` with ``n < before``, from a listing."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    ids = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            value = name.split("=", 1)[1]
+            if value.isdigit() and int(value) < before:
+                ids.append(int(value))
+    return max(ids) if ids else None
