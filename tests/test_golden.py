@@ -158,3 +158,12 @@ def test_hot_customer_joins_equal_plain_joins(golden):
         plain = joins.approved_loan_owners(a, c, hot_keys=[])
         salted = joins.approved_loan_owners(a, c, hot_keys=hot)
         assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_number_copies_counts_each_group(spark):
+    from loanlens.operators.copies import number_copies
+
+    # Made-up rows: a group of 7 copies split into chunks of 3, and a single row.
+    df = spark.createDataFrame([("a", 1)] * 7 + [("b", 2)], "k string, v int")
+    rows = sorted(tuple(r) for r in number_copies(df, chunk=3).collect())
+    assert rows == [("a", 1, i) for i in range(1, 8)] + [("b", 2, 1)]
