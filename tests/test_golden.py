@@ -167,3 +167,29 @@ def test_number_copies_counts_each_group(spark):
     df = spark.createDataFrame([("a", 1)] * 7 + [("b", 2)], "k string, v int")
     rows = sorted(tuple(r) for r in number_copies(df, chunk=3).collect())
     assert rows == [("a", 1, i) for i in range(1, 8)] + [("b", 2, 1)]
+
+
+def test_repeated_key_rows_route_matches_direct_route(spark, golden):
+    from loanlens.operators.quality import rows_with_repeated_keys
+
+    _, _, r = golden
+    # Made-up repeats: an exact copy, a conflicting version and a NULL key.
+    extra = spark.createDataFrame([("r01", "a1", D, Decimal("100.00"), Decimal("100.00"), "Paid", 0),
+                                   ("r02", "a1", D, Decimal("100.00"), Decimal("0.00"), "Late", 3),
+                                   (None, "a1", D, Decimal("1.00"), Decimal("1.00"), "Paid", 0)],
+                                  schemas.LOAN_REPAYMENTS)
+    df = r.unionByName(extra).repartition(3)
+    import loanlens.operators.quality as q
+    saved = q.SALTING_MIN_PARTITIONS
+    try:
+        q.SALTING_MIN_PARTITIONS = 1
+        picked = sorted(str(x.repayment_id) for x in rows_with_repeated_keys(df, "repayment_id").collect())
+        keyed = {x.key_value: (x.occurrences, x.distinct_rows)
+                 for x in quality.check_primary_key(df, "repayment_id", "t").collect()}
+    finally:
+        q.SALTING_MIN_PARTITIONS = saved
+    assert picked == ["None", "r01", "r01", "r02", "r02"]
+    assert keyed == {"r01": (2, 1), "r02": (2, 2), None: (1, 1)}
+    direct = {x.key_value: (x.occurrences, x.distinct_rows)
+              for x in quality.check_primary_key(df, "repayment_id", "t").collect()}
+    assert direct == keyed
