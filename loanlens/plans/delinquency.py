@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import delinquency_bucket, full_name, percentage
-from loanlens.operators.joins import approved_loan_owners, approved_loans
+from loanlens.operators.joins import approved_loan_owners
 
 CELL = ["product_type", "delinquency_bucket"]
 
@@ -159,8 +159,3 @@ def delinquency_input_counts(customers: DataFrame, apps: DataFrame, repayments:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def approved_applications(apps: DataFrame) -> DataFrame:
-    """Applications as the delinquency job selects them (status exactly ``Approved``)."""
-    return approved_loans(apps)

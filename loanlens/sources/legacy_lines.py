@@ -133,21 +133,3 @@ def repayment_records(lines: DataFrame) -> DataFrame:
 
 
 MERGE_COLUMNS = [f.name for f in LEGACY_TABLES["loan_repayments"].fields] + ["arrived_at", "file_name", "line_number"]
-
-
-def merge_latest(current: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Upsert ``records`` into ``current``: one row per non-null repayment id.
-
-    The version with the latest ``arrived_at``, then greatest file name, then
-    greatest line number wins.  The result does not depend on how records
-    are split into batches or in which order batches are merged.
-    """
-    data_cols = [f.name for f in LEGACY_TABLES["loan_repayments"].fields]
-    meta = ["arrived_at", "file_name", "line_number"]
-    both = records.select(*data_cols, *meta)
-    if current is not None:
-        both = current.select(*data_cols, *meta).unionByName(both)
-    latest = F.max(F.struct(*[F.col(c) for c in meta], *[F.col(c) for c in data_cols if c != "repayment_id"]))
-    return (both.where(F.col("repayment_id").isNotNull()).groupBy("repayment_id").agg(latest.alias("_v"))
-            .select(*[F.col("repayment_id") if c == "repayment_id" else F.col(f"_v.{c}").alias(c)
-                      for c in data_cols], *[F.col(f"_v.{c}").alias(c) for c in meta]))
