@@ -177,3 +177,13 @@ def channel_acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outstanding_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, a, r = _core(spark, tables_dir)
     return portfolio.outstanding_exposure(a, r)
+
+
+def early_payment_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return portfolio.early_payment_default(a, r)
+
+
+def collection_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return portfolio.collection_curve(a, r)

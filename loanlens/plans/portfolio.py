@@ -210,3 +210,61 @@ def outstanding_exposure(apps: DataFrame, repayments: DataFrame) -> DataFrame:
     return per_customer.select("customer_id", "loans", "amount_due", "amount_paid", outstanding.alias("outstanding"),
                                "late_outstanding",
                                exact_percentage("late_outstanding", outstanding).alias("late_share"))
+
+
+def early_payment_default(apps: DataFrame, repayments: DataFrame, installments: int = 3) -> DataFrame:
+    """Approved loans defaulting within their first installments, per vintage and channel.
+
+    A loan is an early default when one of its ``installments`` earliest
+    repayments (by due date, then id, status and days) has status ``defaulted`` (ignoring
+    case and surrounding spaces).  The per-loan ranking is trimmed by a
+    window group limit before the shuffle, so the busiest loan sends only a
+    few rows.  One row per (vintage, channel) of approved, disbursed loans
+    with repayments: ``loans``, ``early_defaults`` and ``early_default_rate``.
+    """
+    first = Window.partitionBy("loan_id").orderBy(
+        F.col("repayment_date").asc_nulls_last(), F.col("repayment_id").asc_nulls_last(),
+        F.col("payment_status").asc_nulls_last(), F.col("days_past_due").asc_nulls_last())
+    early = (repayments.select("loan_id", "repayment_date", "repayment_id", "payment_status", "days_past_due")
+             .withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= installments)
+             .groupBy("loan_id").agg(F.max(status_is("payment_status", "defaulted").cast("int")).alias("_epd")))
+    loans = (approved_loans(apps).where(F.col("disbursement_date").isNotNull())
+             .select("application_id", F.date_format("disbursement_date", "yyyy-MM").alias("vintage"),
+                     "application_channel").distinct())
+    joined = loans.join(early, loans["application_id"] == early["loan_id"])
+    per_cell = joined.groupBy("vintage", "application_channel").agg(
+        F.count_distinct("application_id").alias("loans"),
+        F.count_distinct(F.when(F.col("_epd") == 1, F.col("application_id"))).alias("early_defaults"))
+    return per_cell.select("vintage", "application_channel", "loans", "early_defaults",
+                           percentage("early_defaults", "loans").alias("early_default_rate"))
+
+
+def collection_curve(apps: DataFrame, repayments: DataFrame, horizon: int = 24) -> DataFrame:
+    """Cumulative share of money collected by months since disbursement, per vintage.
+
+    Repayments of approved, disbursed loans are placed by the calendar
+    months between disbursement and due date (0 to ``horizon``; later ones
+    count in ``horizon``).  Due and paid amounts are summed per loan and
+    month first, weighted by the loan's application copies, then
+    accumulated over months within each vintage (a window over at most
+    ``horizon + 1`` rows per vintage).
+    """
+    loans = (approved_loans(apps).where(F.col("disbursement_date").isNotNull())
+             .groupBy("application_id", "disbursement_date").agg(F.count(F.lit(1)).alias("_copies")))
+    per_loan_month = (repayments.where(F.col("repayment_date").isNotNull())
+                      .groupBy("loan_id", F.trunc("repayment_date", "month").alias("_due_month"))
+                      .agg(F.sum("amount_due").alias("_due"), F.sum("amount_paid").alias("_paid")))
+    joined = per_loan_month.join(loans, per_loan_month["loan_id"] == loans["application_id"])
+    months = F.months_between("_due_month", F.trunc("disbursement_date", "month")).cast("int")
+    offset = F.least(F.greatest(months, F.lit(0)), F.lit(horizon))
+    per_month = joined.groupBy(F.date_format("disbursement_date", "yyyy-MM").alias("vintage"),
+                               offset.alias("months_since_disbursement")).agg(
+        F.sum(F.col("_due") * F.col("_copies")).alias("_due"),
+        F.sum(F.col("_paid") * F.col("_copies")).alias("_paid"))
+    running = Window.partitionBy("vintage").orderBy("months_since_disbursement").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum_due = F.sum("_due").over(running).cast(SUM_TYPE)
+    cum_paid = F.sum("_paid").over(running).cast(SUM_TYPE)
+    return (per_month.select("vintage", "months_since_disbursement", cum_due.alias("cumulative_due"),
+                             cum_paid.alias("cumulative_paid"))
+            .withColumn("collected_share", exact_percentage("cumulative_paid", "cumulative_due")))

@@ -18,7 +18,8 @@ JOBS = {
         "top_delinquents", "bucket_lookup", "delinquency_input_counts", "repayment_facts", "approved_loans",
         "past_due_repayments", "approval_funnel", "collection_rate_by_product", "vintage_delinquency",
         "disbursement_lag_by_product", "channel_product_costs", "approx_days_past_due_quantiles",
-        "approx_distinct_customers_by_channel"]},
+        "approx_distinct_customers_by_channel", "delinquency_roll_rates", "channel_acquisition_cost",
+        "outstanding_exposure", "early_payment_default", "collection_curve"]},
     **{n: getattr(quality, n) for n in [
         "check_application_rules", "check_repayment_rules", "check_primary_keys", "check_foreign_keys",
         "repeated_repayment_ids", "status_variants", "distinct_repayments", "profile_repayments_approx"]},
@@ -57,6 +58,7 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<product_type:string,loan_amount:decimal(10,2),application_status:string>" in text
 
 
-def test_top_k_is_trimmed_before_the_shuffle(spark):
-    text = plan_text(analytics.top_delinquents(spark, os.path.join(data_root(), "sf0.001")))
+@pytest.mark.parametrize("job", ["top_delinquents", "early_payment_default"])
+def test_top_k_is_trimmed_before_the_shuffle(spark, job):
+    text = plan_text(getattr(analytics, job)(spark, os.path.join(data_root(), "sf0.001")))
     assert text.count("WindowGroupLimit") >= 2 and "Partial" in text
