@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.session import cut_lineage, work_root
+from loanlens.session import cut_lineage
+from loanlens.sources.catalog import table_location
 
 
 
@@ -61,7 +62,7 @@ def upsert_latest(spark: SparkSession, table: str, records: DataFrame, key: str,
     else:
         merged = incoming
     merged = cut_lineage(merged.select(*columns))
-    location = path or f"{work_root(spark)}/warehouse/{table.replace('.', '/')}"
+    location = path or table_location(spark, table)
     (merged.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
      .option("path", location).saveAsTable(table))
     return spark.table(table)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import exact_percentage, percentage, status_is
+from loanlens.functions.columns import exact_percentage, percentage, status_is, trimmed
 from loanlens.operators.joins import approved_loans
 
 SUM_TYPE = "decimal(20,2)"
@@ -20,7 +20,7 @@ SUM_TYPE = "decimal(20,2)"
 
 def approval_funnel(apps: DataFrame) -> DataFrame:
     """Applications per product split by decision, with the approval rate."""
-    status = F.lower(F.regexp_replace("application_status", r"^\s+|\s+$", ""))
+    status = F.lower(trimmed("application_status"))
     approved = status == "approved"
     counts = apps.groupBy("product_type").agg(
         F.count(F.lit(1)).alias("applications"),
