@@ -17,7 +17,10 @@ DEFAULT_DATABASE = "lending"
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    """Create the database if missing, located under the work folder (not the working directory)."""
+    app = spark.sparkContext.applicationId
+    location = f"{work_root(spark)}/warehouse/{app}/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
 def table_location(spark: SparkSession, table: str) -> str:
