@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import joins
 from loanlens.plans import delinquency, portfolio, scorecard
-from loanlens.session import new_work_path
 from loanlens.sources import catalog, tables
 
 SCORECARD_TABLE = "lending.customer_scorecard"
@@ -94,9 +93,13 @@ def top_delinquents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delinquency.top_delinquents(*_core(spark, tables_dir))
 
 
-def delinquency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the wide report as a Parquet folder and return it read back."""
-    path = new_work_path(spark, "delinquency_results")
+def delinquency_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Overwrite the delinquency results folder with the wide report; return it read back.
+
+    ``output`` defaults to ``delinquency_results`` beside this application's
+    tables, so a rerun replaces the previous report.
+    """
+    path = output or catalog.table_location(spark, "lending.delinquency_results")
     catalog.write_parquet(delinquency.delinquency_report(*_core(spark, tables_dir)), path)
     return delinquency.sort_report(spark.read.parquet(path))
 
