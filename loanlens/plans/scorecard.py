@@ -67,7 +67,7 @@ def active_customers(summary: DataFrame) -> DataFrame:
 
 
 def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool = False,
-                      hot_keys: list | None = None) -> DataFrame:
+                      hot_keys=None) -> DataFrame:
     """Per application customer id with at least one repayment pair.
 
     Pairs are (application row, repayment row) with ``loan_id =
@@ -106,7 +106,7 @@ def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool
 
 
 def customer_scorecard(customers: DataFrame, apps: DataFrame, repayments: DataFrame,
-                       exact_status: bool = False, hot_keys: list | None = None) -> DataFrame:
+                       exact_status: bool = False, hot_keys=None) -> DataFrame:
     """One row per customer row group that applied at least once.
 
     R1's nine columns, R2's four measures, ``marketing_cost_percentage``

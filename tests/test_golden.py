@@ -132,14 +132,17 @@ def test_hot_keys_found_when_salting_is_forced(spark):
     # Made-up repayments where one loan holds most rows.
     rows = [("hot", i) for i in range(900)] + [(f"l{i}", i) for i in range(100)]
     df = spark.createDataFrame(rows, "loan_id string, n int").repartition(4)
-    assert joins.hot_keys_of(df, "loan_id", min_partitions=1) == ["hot"]
-    assert joins.hot_keys_of(df, "loan_id", min_partitions=1000) == []
+    shares = joins.hot_keys_of(df, "loan_id", min_partitions=1)
+    assert list(shares) == ["hot"] and abs(shares["hot"] - 0.9) < 1e-9
+    assert joins.hot_keys_of(df, "loan_id", min_partitions=1000) == {}
+    assert joins.salt_counts({"hot": 1 / 3, "warm": 0.001}, 3000) == {"hot": 1000, "warm": 3}
+    assert joins.salt_counts(["a"], 3000) == {"a": joins.SALT_BUCKETS}
 
 
 def test_salted_metrics_equal_plain_metrics(golden):
     c, a, r = golden
     plain = scorecard.customer_scorecard(c, a, r, hot_keys=[])
-    salted = scorecard.customer_scorecard(c, a, r, hot_keys=["a1", "a3", "a7"])
+    salted = scorecard.customer_scorecard(c, a, r, hot_keys={"a1": 0.3, "a3": 0.5, "a7": 0.01})
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
     pairs_plain = joins.applications_with_repayments(a, r, hot_keys=[])
     pairs_salted = joins.applications_with_repayments(a, r, hot_keys=["a3"])
