@@ -6,10 +6,9 @@
   batches wrote, so a redelivery any time later adds nothing.
 * ``run_monthly_collections`` keeps monthly totals of on-time repayment
   records.  The lateness rule is a per-record test (arrival after the end of
-  the month following the due month), applied before de-duplication, so it
-  does not depend on how lines fall into batches.  A surviving copy arrives
-  within two months of its first delivery, which bounds the de-duplication
-  state by an event-time watermark.
+  the month following the due month), applied before de-duplication against
+  the keys earlier batches counted, so it does not depend on how lines fall
+  into batches or on the order files are processed.
 * ``run_export_load`` loads whole quoted CSV export files; file names are
   de-duplicated in the state store (one small entry per file).
 """
@@ -21,11 +20,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import strict_date
 from loanlens.sources import legacy_lines, quoted_csv
-from loanlens.streaming.runner import batch_folders, run_to_end
-
-# Longest gap between two copies of a line that both pass the lateness rule.
-DEDUP_DELAY = "70 days"
-
+from loanlens.streaming.runner import batch_folders, latest_batch_before, run_to_end
 
 def _month_folder(file_name):
     """The export month of a file name, or ``unknown`` when the name carries none."""
@@ -98,32 +93,57 @@ def on_time_records(lines: DataFrame) -> DataFrame:
             .where(F.col("_due").isNotNull() & (F.col("arrived_at") < deadline)))
 
 
-def monthly_collections_stream(lines_stream: DataFrame) -> DataFrame:
-    """Streaming monthly totals of on-time records, each line counted once."""
-    records = (on_time_records(lines_stream)
-               .withWatermark("arrived_at", DEDUP_DELAY)
-               .dropDuplicatesWithinWatermark(["file_name", "line_number"]))
-    return records.groupBy(F.date_format("_due", "yyyy-MM").alias("month")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum("amount_due").cast("decimal(20,2)").alias("amount_due"),
-        F.sum("amount_paid").cast("decimal(20,2)").alias("amount_paid"))
-
+class MonthlyCollectionsSink:
+    """``foreachBatch`` sink keeping monthly totals of on-time repayment records.
 
-class OverwriteTableSink:
-    """``foreachBatch`` sink replacing a table with each complete result."""
+    Per batch: on-time records are de-duplicated within the batch and, by an
+    anti join, against the keys counted by earlier batches (read only for
+    the export months present); their keys and a cumulative snapshot of the
+    monthly totals are written to this batch's folders; the table is
+    rebuilt from the snapshot.  The lateness rule is per record, so the
+    totals do not depend on batching or on the order files are processed.
+    """
 
-    def __init__(self, table: str):
-        self.table = table
+    def __init__(self, keys_root: str, totals_root: str, table: str):
+        self.keys_root, self.totals_root, self.table = keys_root, totals_root, table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from loanlens.sources import catalog
 
-        catalog.write_table(batch, self.table)
+        spark = batch.sparkSession
+        records = (on_time_records(batch).withColumn("file_month", _month_folder(F.col("file_name")))
+                   .dropDuplicates(["file_name", "line_number"]))
+        months = [r[0] for r in records.select("file_month").distinct().collect()]
+        earlier = batch_folders(spark, self.keys_root, before=batch_id) if months else None
+        if earlier is not None:
+            seen = earlier.where(F.col("file_month").cast("string").isin(months)).select(
+                F.col("file_month").cast("string").alias("file_month"), "file_name", "line_number")
+            records = records.join(seen, ["file_month", "file_name", "line_number"], "left_anti")
+        records = records.persist()
+        try:
+            (records.select("file_name", "line_number", "file_month").write.mode("overwrite")
+             .partitionBy("file_month").parquet(f"{self.keys_root}/batch_id={batch_id}"))
+            totals = records.groupBy(F.date_format("_due", "yyyy-MM").alias("month")).agg(
+                F.count(F.lit(1)).alias("records"), F.sum("amount_due").alias("amount_due"),
+                F.sum("amount_paid").alias("amount_paid"))
+            latest = latest_batch_before(spark, self.totals_root, batch_id)
+            if latest is not None:
+                totals = totals.unionByName(spark.read.parquet(f"{self.totals_root}/batch_id={latest}"))
+            snapshot = totals.groupBy("month").agg(
+                F.sum("records").cast("bigint").alias("records"),
+                F.sum("amount_due").cast("decimal(20,2)").alias("amount_due"),
+                F.sum("amount_paid").cast("decimal(20,2)").alias("amount_paid"))
+            path = f"{self.totals_root}/batch_id={batch_id}"
+            snapshot.write.mode("overwrite").parquet(path)
+        finally:
+            records.unpersist()
+        catalog.write_table(spark.read.parquet(path), self.table)
 
 
 def run_monthly_collections(spark: SparkSession, lines_stream: DataFrame, table: str, state_root: str) -> DataFrame:
-    run_to_end(monthly_collections_stream(lines_stream), OverwriteTableSink(table),
-               f"{state_root}/checkpoint", output_mode="complete")
+    """Process all available export lines into the monthly totals ``table``; return it."""
+    sink = MonthlyCollectionsSink(f"{state_root}/keys", f"{state_root}/totals", table)
+    run_to_end(lines_stream, sink, f"{state_root}/checkpoint")
     # The sink wrote through the stream's own session; drop this session's cached listing.
     spark.catalog.refreshTable(table)
     return spark.table(table)

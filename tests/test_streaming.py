@@ -113,7 +113,7 @@ def test_repayment_load_resume_replay_and_redelivery(spark, tmp_path):
     _same(run(), "load_legacy_repayments", tables_dir)
 
 
-def test_monthly_collections_resume(spark, tmp_path):
+def test_monthly_collections_out_of_order_replay_and_redelivery(spark, tmp_path):
     tables_dir = os.path.join(data_root(), FOLDER)
     landing, files = _staged(tmp_path, "legacy_export_lines", 5, sort_by="arrived_at")
     state = str(tmp_path / "state")
@@ -123,9 +123,14 @@ def test_monthly_collections_resume(spark, tmp_path):
         return legacy_streams.run_monthly_collections(spark, stream, "lending_legacy.monthly_test", state)
 
     spark.sql("CREATE DATABASE IF NOT EXISTS lending_legacy")
-    _move(files[:2], landing)
+    _move(files[3:], landing)
     run()
-    _move(files[2:], landing)
+    _move(files[:3], landing)
+    run()
+    _replay_last_batch(state)
+    _same(run(), "streaming_monthly_collections", tables_dir)
+    pq.write_table(pq.read_table(os.path.join(landing, os.path.basename(files[1]))),
+                   os.path.join(landing, "redelivered.parquet"))
     _same(run(), "streaming_monthly_collections", tables_dir)
 
 
