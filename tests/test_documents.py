@@ -110,3 +110,15 @@ def test_blank_descriptions_get_fallback(spark):
     rows = sorted(tuple(r) for r in documents.fill_missing_descriptions(df).collect())
     assert rows == [("a1", "Application for Used Vehicle Auto Loan of $12,500.00."),
                     ("a2", "Application for FHA Home Loan of $1,000.00.")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_document_listing_matches_forms(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
+    forms = {}
+    for d in (r.asDict() for r in jobs.application_details(spark, tables_dir).collect()):
+        name = "loan_application_" + d["application_id"]
+        forms[name] = max(forms.get(name, ""), py_form(d))
+    expected = sorted((name, len(body.encode("utf-8"))) for name, body in forms.items())
+    got = sorted(tuple(r) for r in jobs.scan_stored_documents(spark, tables_dir).collect())
+    assert got == expected
