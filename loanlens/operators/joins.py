@@ -2,9 +2,10 @@
 
 Repayments are joined to applications on ``loan_id = application_id``.  One
 loan (a revolving business line) may hold a large share of all repayments,
-so a plain shuffle join would send that share to one task.  ``salted_join``
-finds such hot keys from a sample and spreads their rows over several
-tasks, replicating only the matching rows of the other side.  Adaptive
+so a plain shuffle join would send that share to one task.  Hot keys are
+found with a frequent-items sketch and an exact count of the candidates;
+``salted_join`` spreads each one over as many tasks as its share of the rows
+calls for, replicating only the matching rows of the other side.  Adaptive
 query execution's skew-join splitting stays on as a second line of defence.
 """
 
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import status_is
 
-# Keys holding at least this share of a sampled side are treated as hot.
+# Keys holding at least this share of a side's rows are treated as hot.
 HOT_KEY_SHARE = 0.002
 # At most this many hot keys are collected; a bounded list by construction.
 MAX_HOT_KEYS = 500
-# Number of tasks a hot key's rows are spread over.
+# Salts per hot key when only the list of hot keys is known, not their shares.
 SALT_BUCKETS = 32
 
 
@@ -104,7 +105,7 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     ``left`` (``big`` is the preserved side).
     """
     if hot_keys is None:
-        hot_keys = frequent_values(big, big_key)
+        hot_keys = hot_keys_of(big, big_key)
     if not hot_keys:
         return big.join(small, big[big_key] == small[small_key], how)
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
