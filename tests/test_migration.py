@@ -46,3 +46,19 @@ def test_widened_copy_keeps_every_row(spark):
     assert dict(copied.dtypes)["amount_due"] == "decimal(38,9)"
     narrowed = copied.select([copied[c].cast(t) for c, t in source.dtypes])
     assert narrowed.exceptAll(source).count() == 0 and source.exceptAll(narrowed).count() == 0
+
+
+def test_table_and_parquet_sinks_overwrite(spark, tmp_path):
+    from loanlens.sources import catalog
+
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    source = tables.applications(spark, tables_dir)
+    for _ in range(2):
+        catalog.write_table(source, "sink_test.applications")
+    back = spark.table("sink_test.applications")
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+    path = str(tmp_path / "parquet")
+    catalog.write_parquet(source.unionAll(source), path)
+    catalog.write_parquet(source, path)
+    back = spark.read.parquet(path)
+    assert back.count() == source.count() and back.exceptAll(source).count() == 0
