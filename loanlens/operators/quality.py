@@ -121,13 +121,17 @@ def check_foreign_key(child: DataFrame, child_id: str, reference: str, parent: D
     The anti join runs on distinct reference values, which partial
     aggregation shrinks before the shuffle, so a hot reference costs one row.
     The (usually few) missing values are then matched back to the child
-    rows with a broadcast semi join when a count proves them small, or a
-    shuffle join otherwise.
+    rows; on large inputs they are materialized and broadcast when a count
+    proves them small, else the semi join shuffles.
     """
     keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     refs = child.select(F.col(reference).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     missing_refs = refs.join(keys, F.col("_ref") == F.col("_parent_key"), "left_anti")
-    missing = child.join(bounded_broadcast(missing_refs), F.col(reference) == F.col("_ref"), "left_semi")
+    if child.rdd.getNumPartitions() >= SALTING_MIN_PARTITIONS:
+        # Materialize the (usually few) missing values once, so the size check
+        # and the semi join read them instead of recomputing the anti join.
+        missing_refs = bounded_broadcast(cut_lineage(missing_refs))
+    missing = child.join(missing_refs, F.col(reference) == F.col("_ref"), "left_semi")
     return missing.select(F.lit(relation).alias("relation"), F.col(child_id).alias("child_id"),
                           F.col(reference).alias("missing_value"))
 

@@ -196,3 +196,16 @@ def test_repeated_key_rows_route_matches_direct_route(spark, golden):
     direct = {x.key_value: (x.occurrences, x.distinct_rows)
               for x in quality.check_primary_key(df, "repayment_id", "t").collect()}
     assert direct == keyed
+
+
+def test_foreign_key_check_large_input_route(spark, golden):
+    import loanlens.operators.quality as q
+
+    c, a, r = golden
+    saved = q.SALTING_MIN_PARTITIONS
+    try:
+        q.SALTING_MIN_PARTITIONS = 1
+        rows = q.check_foreign_key(r, "repayment_id", "loan_id", a, "application_id", "repayments_applications").collect()
+    finally:
+        q.SALTING_MIN_PARTITIONS = saved
+    assert [(x.child_id, x.missing_value) for x in rows] == [("r16", "a9")]
