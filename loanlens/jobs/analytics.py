@@ -190,3 +190,8 @@ def early_payment_default(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collection_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, a, r = _core(spark, tables_dir)
     return portfolio.collection_curve(a, r)
+
+
+def portfolio_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return portfolio.portfolio_at_risk(a, r)

@@ -268,3 +268,28 @@ def collection_curve(apps: DataFrame, repayments: DataFrame, horizon: int = 24)
     return (per_month.select("vintage", "months_since_disbursement", cum_due.alias("cumulative_due"),
                              cum_paid.alias("cumulative_paid"))
             .withColumn("collected_share", exact_percentage("cumulative_paid", "cumulative_due")))
+
+
+def portfolio_at_risk(apps: DataFrame, repayments: DataFrame, days: int = 30) -> DataFrame:
+    """Outstanding principal of approved loans, and the share at risk, per product.
+
+    A loan's outstanding principal is its amount minus everything paid on it
+    (never below zero); it is at risk when any repayment is ``days`` or more
+    past due.  ``par_rate`` is the at-risk share of the outstanding
+    principal, exact and rounded half up.  Repayments are reduced per loan
+    first; each approved application row with the loan's id counts once.
+    """
+    per_loan = repayments.groupBy("loan_id").agg(
+        F.sum("amount_paid").alias("_paid"),
+        F.max(F.coalesce("days_past_due", F.lit(0))).alias("_worst"))
+    loans = approved_loans(apps).select("application_id", "product_type", "loan_amount")
+    joined = loans.join(per_loan, loans["application_id"] == per_loan["loan_id"], "left")
+    outstanding = F.greatest(F.col("loan_amount") - F.coalesce(F.col("_paid"), F.lit(0)), F.lit(0))
+    at_risk = F.coalesce(F.col("_worst"), F.lit(0)) >= days
+    per_product = joined.groupBy("product_type").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(at_risk).alias("loans_at_risk"),
+        F.sum(outstanding).cast(SUM_TYPE).alias("outstanding"),
+        F.coalesce(F.sum(F.when(at_risk, outstanding)), F.lit(0)).cast(SUM_TYPE).alias("outstanding_at_risk"))
+    return per_product.select("product_type", "loans", "loans_at_risk", "outstanding", "outstanding_at_risk",
+                              exact_percentage("outstanding_at_risk", "outstanding").alias("par_rate"))

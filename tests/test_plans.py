@@ -19,7 +19,7 @@ JOBS = {
         "past_due_repayments", "approval_funnel", "collection_rate_by_product", "vintage_delinquency",
         "disbursement_lag_by_product", "channel_product_costs", "approx_days_past_due_quantiles",
         "approx_distinct_customers_by_channel", "delinquency_roll_rates", "channel_acquisition_cost",
-        "outstanding_exposure", "early_payment_default", "collection_curve"]},
+        "outstanding_exposure", "early_payment_default", "collection_curve", "portfolio_at_risk"]},
     **{n: getattr(quality, n) for n in [
         "check_application_rules", "check_repayment_rules", "check_primary_keys", "check_foreign_keys",
         "repeated_repayment_ids", "status_variants", "distinct_repayments", "profile_repayments_approx"]},
