@@ -122,3 +122,21 @@ def test_stored_document_listing_matches_forms(spark, folder):
     expected = sorted((name, len(body.encode("utf-8"))) for name, body in forms.items())
     got = sorted(tuple(r) for r in jobs.scan_stored_documents(spark, tables_dir).collect())
     assert got == expected
+
+
+def test_wrap_matches_python_on_random_texts(spark):
+    import random
+
+    rng = random.Random(7)
+    letters = "abcxyzéüøÅ"
+    gaps = [" ", "  ", "\t", "\n", " \n\t "]
+    texts = []
+    for _ in range(300):
+        words = ["".join(rng.choice(letters) for _ in range(rng.choice([1, 2, 5, 9, 20, 79, 80, 81, 100])))
+                 for _ in range(rng.randint(0, 30))]
+        text = "".join(w + rng.choice(gaps) for w in words)
+        texts.append(rng.choice(["", " ", "\t"]) + text)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["w"] for r in df.select("i", wrap_words("t").alias("w")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == py_wrap(text), repr(text)

@@ -107,3 +107,28 @@ def test_csv_round_trip_keeps_empty_text_and_spaces(spark, tmp_path):
     quoted_csv.export_csv(df, path)
     back = quoted_csv.read_csv(spark, path, LOAN_APPLICATIONS)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_random_quoted_files_parse_like_python_csv(spark):
+    import random
+
+    # Made-up export bodies with awkward description text.
+    rng = random.Random(11)
+    pieces = ["a", "b c", ",", '"', '""', "\n", "\r\n", " ", "\t", "é", "x,y", "'"]
+    header = [f.name for f in LOAN_APPLICATIONS.fields]
+    files = []
+    for f in range(5):
+        out = io.StringIO()
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerow(header)
+        for i in range(40):
+            desc = "".join(rng.choice(pieces) for _ in range(rng.randint(1, 12)))
+            if desc.strip() == "" or desc == "":
+                desc = "plain"
+            writer.writerow([f"a{f}-{i}", "c1", "2024-01-02", "Auto Loan", "FHA", f"{rng.randint(0, 99999)}.{rng.randint(0, 99):02d}",
+                             desc, rng.choice(["Approved", " Approved", "Pending "]), "", "2024-02-03", "Email", "50.00"])
+        files.append((f"f{f}.csv", out.getvalue()))
+    df = spark.createDataFrame(files, "file_name string, body string")
+    got = sorted((tuple(r) for r in quoted_csv.parse_export_files(df).collect()), key=_text_key)
+    expected = sorted((row for _, body in files for row in _python_parse(body)), key=_text_key)
+    assert got == expected
