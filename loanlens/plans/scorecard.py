@@ -66,6 +66,39 @@ def active_customers(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("total_applications") > 0)
 
 
+def distinct_repayments_per_customer(owners: DataFrame, repayments: DataFrame, hot_keys=None) -> DataFrame:
+    """``(customer_id, total_repayments)``: distinct repayment ids over (application, repayment) pairs.
+
+    Repayment ids are first grouped by id (the only shuffle of repayment
+    rows).  An id whose rows all name one loan counts once for each distinct
+    customer owning that loan, so those ids are simply counted per loan.
+    Ids spread over several loans, rare in practice, take the exact route:
+    their (loan, id) pairs are joined to the owners and de-duplicated per
+    customer.  On large inputs that rare set is materialized and broadcast
+    behind a size check.
+    """
+    from loanlens.operators.joins import SALTING_MIN_PARTITIONS, bounded_broadcast
+    from loanlens.session import cut_lineage
+
+    owner_pairs = owners.select("application_id", "customer_id").distinct()
+    by_id = (repayments.where(F.col("repayment_id").isNotNull() & F.col("loan_id").isNotNull())
+             .groupBy("repayment_id").agg(F.min("loan_id").alias("_lo"), F.max("loan_id").alias("_hi")))
+    single = (by_id.where(F.col("_lo") == F.col("_hi")).groupBy(F.col("_lo").alias("loan_id"))
+              .agg(F.count(F.lit(1)).alias("_ids")))
+    single_per_customer = (single.join(owner_pairs, single["loan_id"] == owner_pairs["application_id"])
+                           .groupBy("customer_id").agg(F.sum("_ids").alias("_single")))
+    shared = by_id.where(F.col("_lo") != F.col("_hi")).select("repayment_id")
+    if repayments.rdd.getNumPartitions() >= SALTING_MIN_PARTITIONS:
+        shared = bounded_broadcast(cut_lineage(shared))
+    shared_pairs = repayments.select("loan_id", "repayment_id").join(shared, "repayment_id", "left_semi")
+    shared_per_customer = (salted_join(shared_pairs, owner_pairs, "loan_id", "application_id", hot_keys=hot_keys,
+                                       spread_by=F.xxhash64("repayment_id"))
+                           .groupBy("customer_id").agg(F.count_distinct("repayment_id").alias("_shared")))
+    both = single_per_customer.join(shared_per_customer, "customer_id", "full")
+    return both.select("customer_id", (F.coalesce(F.col("_single"), F.lit(0))
+                                       + F.coalesce(F.col("_shared"), F.lit(0))).alias("total_repayments"))
+
+
 def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool = False,
                       hot_keys=None) -> DataFrame:
     """Per application customer id with at least one repayment pair.
@@ -74,7 +107,7 @@ def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool
     application_id``, any application status.  Sums, the lateness mean and
     the late count are computed per loan first and then spread over the
     loan's application rows (each copy counts once).  The distinct
-    repayment count needs the ids themselves and uses a salted join.
+    repayment count comes from ``distinct_repayments_per_customer``.
     """
     owners = apps.groupBy("application_id", "customer_id").agg(F.count(F.lit(1)).alias("_copies"))
     per_loan = repayments.groupBy("loan_id").agg(
@@ -89,16 +122,10 @@ def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool
                 F.sum(F.col("_days") * F.col("_copies")).alias("_days"),
                 F.sum(F.col("_days_n") * F.col("_copies")).alias("_days_n"),
                 F.sum(F.col("_late") * F.col("_copies")).alias("_late")))
-    # Repeats need no de-duplication here: the distinct count below removes them,
-    # and Spark plans it with a map-side partial aggregate right after the join.
-    ids = repayments.select("loan_id", "repayment_id")
-    owner_ids = owners.select("application_id", "customer_id")
-    distinct_ids = (salted_join(ids, owner_ids, "loan_id", "application_id", hot_keys=hot_keys,
-                                spread_by=F.xxhash64("repayment_id"))
-                    .groupBy("customer_id").agg(F.count_distinct("repayment_id").alias("total_repayments")))
-    joined = distinct_ids.join(sums, distinct_ids["customer_id"].eqNullSafe(sums["customer_id"]))
+    ids = distinct_repayments_per_customer(owners, repayments, hot_keys)
+    joined = sums.join(ids, sums["customer_id"].eqNullSafe(ids["customer_id"]), "left")
     return (joined
-            .select(distinct_ids["customer_id"],
+            .select(sums["customer_id"],
                     F.coalesce(F.col("total_repayments"), F.lit(0)).cast("bigint").alias("total_repayments"),
                     F.col("_paid").cast(SUM_TYPE).alias("total_amount_paid"),
                     F.try_divide(F.col("_days").cast("double"), F.col("_days_n")).alias("avg_days_past_due"),

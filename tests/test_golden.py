@@ -209,3 +209,33 @@ def test_foreign_key_check_large_input_route(spark, golden):
     finally:
         q.SALTING_MIN_PARTITIONS = saved
     assert [(x.child_id, x.missing_value) for x in rows] == [("r16", "a9")]
+
+
+def test_distinct_repayment_count_with_shared_ids(spark):
+    import loanlens.operators.joins as j
+
+    # Made-up rows: ids shared by loans, a loan shared by two customers, a repeated application row.
+    apps = [("a1", "c1"), ("a2", "c1"), ("a3", "c2"), ("a3", "c2"), ("a4", "c1"), ("a4", "c2"), ("a5", None)]
+    reps = [("x", "a1"), ("x", "a2"), ("y", "a1"), ("y", "a3"), ("z", "a4"), ("w", "a3"), ("w", "a3"),
+            ("v", "a5"), ("u", "a9"), (None, "a1"), ("t", None), ("t", "a2")]
+    a = spark.createDataFrame([(i, c, D, "Auto Loan", "x", Decimal("1.00"), None, "Approved", None, None, None,
+                                Decimal("1.00")) for i, c in apps], schemas.LOAN_APPLICATIONS)
+    r = spark.createDataFrame([(i, loan, D, Decimal("1.00"), Decimal("1.00"), "Paid", 0) for i, loan in reps],
+                              schemas.LOAN_REPAYMENTS)
+    expected = {}
+    for rid, loan in reps:
+        for app, cust in apps:
+            if loan is not None and app == loan:
+                expected.setdefault(cust, set())
+                if rid is not None:
+                    expected[cust].add(rid)
+    expected = {c: len(ids) for c, ids in expected.items()}
+    for threshold in (j.SALTING_MIN_PARTITIONS, 1):
+        saved = j.SALTING_MIN_PARTITIONS
+        try:
+            j.SALTING_MIN_PARTITIONS = threshold
+            got = {x.customer_id: x.total_repayments for x in scorecard.repayment_metrics(a, r, hot_keys=[]).collect()}
+        finally:
+            j.SALTING_MIN_PARTITIONS = saved
+        assert got == expected
+    assert expected == {"c1": 4, "c2": 3, None: 1}
