@@ -74,29 +74,36 @@ def distinct_repayments_per_customer(owners: DataFrame, repayments: DataFrame, h
     customer owning that loan, so those ids are simply counted per loan.
     Ids spread over several loans, rare in practice, take the exact route:
     their (loan, id) pairs are joined to the owners and de-duplicated per
-    customer.  On large inputs that rare set is materialized and broadcast
-    behind a size check.
+    customer; that rare set is materialized and broadcast behind a size
+    check.  Inputs planned as few scan partitions use a direct join and
+    distinct count instead, which has fewer stages.
     """
-    from loanlens.operators.joins import SALTING_MIN_PARTITIONS, bounded_broadcast
+    from loanlens.operators import joins
     from loanlens.session import cut_lineage
 
     owner_pairs = owners.select("application_id", "customer_id").distinct()
+    large = repayments.rdd.getNumPartitions() >= joins.SALTING_MIN_PARTITIONS
+    if not large:
+        # Few scan partitions: a direct join and distinct count has fewer stages.
+        pairs = salted_join(repayments.select("loan_id", "repayment_id"), owner_pairs, "loan_id",
+                            "application_id", hot_keys=hot_keys, spread_by=F.xxhash64("repayment_id"))
+        return pairs.groupBy("customer_id").agg(F.count_distinct("repayment_id").alias("total_repayments"))
     by_id = (repayments.where(F.col("repayment_id").isNotNull() & F.col("loan_id").isNotNull())
              .groupBy("repayment_id").agg(F.min("loan_id").alias("_lo"), F.max("loan_id").alias("_hi")))
     single = (by_id.where(F.col("_lo") == F.col("_hi")).groupBy(F.col("_lo").alias("loan_id"))
               .agg(F.count(F.lit(1)).alias("_ids")))
     single_per_customer = (single.join(owner_pairs, single["loan_id"] == owner_pairs["application_id"])
                            .groupBy("customer_id").agg(F.sum("_ids").alias("_single")))
-    shared = by_id.where(F.col("_lo") != F.col("_hi")).select("repayment_id")
-    if repayments.rdd.getNumPartitions() >= SALTING_MIN_PARTITIONS:
-        shared = bounded_broadcast(cut_lineage(shared))
+    shared = joins.bounded_broadcast(cut_lineage(by_id.where(F.col("_lo") != F.col("_hi")).select("repayment_id")))
     shared_pairs = repayments.select("loan_id", "repayment_id").join(shared, "repayment_id", "left_semi")
     shared_per_customer = (salted_join(shared_pairs, owner_pairs, "loan_id", "application_id", hot_keys=hot_keys,
                                        spread_by=F.xxhash64("repayment_id"))
                            .groupBy("customer_id").agg(F.count_distinct("repayment_id").alias("_shared")))
-    both = single_per_customer.join(shared_per_customer, "customer_id", "full")
-    return both.select("customer_id", (F.coalesce(F.col("_single"), F.lit(0))
-                                       + F.coalesce(F.col("_shared"), F.lit(0))).alias("total_repayments"))
+    one, two = single_per_customer.alias("one"), shared_per_customer.alias("two")
+    both = one.join(two, F.col("one.customer_id").eqNullSafe(F.col("two.customer_id")), "full")
+    return both.select(F.coalesce(F.col("one.customer_id"), F.col("two.customer_id")).alias("customer_id"),
+                       (F.coalesce(F.col("_single"), F.lit(0))
+                        + F.coalesce(F.col("_shared"), F.lit(0))).alias("total_repayments"))
 
 
 def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool = False,

@@ -215,9 +215,10 @@ def test_distinct_repayment_count_with_shared_ids(spark):
     import loanlens.operators.joins as j
 
     # Made-up rows: ids shared by loans, a loan shared by two customers, a repeated application row.
-    apps = [("a1", "c1"), ("a2", "c1"), ("a3", "c2"), ("a3", "c2"), ("a4", "c1"), ("a4", "c2"), ("a5", None)]
+    apps = [("a1", "c1"), ("a2", "c1"), ("a3", "c2"), ("a3", "c2"), ("a4", "c1"), ("a4", "c2"), ("a5", None),
+            ("a6", None)]
     reps = [("x", "a1"), ("x", "a2"), ("y", "a1"), ("y", "a3"), ("z", "a4"), ("w", "a3"), ("w", "a3"),
-            ("v", "a5"), ("u", "a9"), (None, "a1"), ("t", None), ("t", "a2")]
+            ("v", "a5"), ("s", "a5"), ("s", "a6"), ("u", "a9"), (None, "a1"), ("t", None), ("t", "a2")]
     a = spark.createDataFrame([(i, c, D, "Auto Loan", "x", Decimal("1.00"), None, "Approved", None, None, None,
                                 Decimal("1.00")) for i, c in apps], schemas.LOAN_APPLICATIONS)
     r = spark.createDataFrame([(i, loan, D, Decimal("1.00"), Decimal("1.00"), "Paid", 0) for i, loan in reps],
@@ -238,4 +239,4 @@ def test_distinct_repayment_count_with_shared_ids(spark):
         finally:
             j.SALTING_MIN_PARTITIONS = saved
         assert got == expected
-    assert expected == {"c1": 4, "c2": 3, None: 1}
+    assert expected == {"c1": 4, "c2": 3, None: 2}
