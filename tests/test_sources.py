@@ -79,3 +79,14 @@ def test_command_line_lists_every_job():
                  "streaming_delinquency_rates", "default_risk_model"]:
         assert name in jobs
     assert len(jobs) >= 70
+
+
+def test_command_line_writes_output(spark, tmp_path):
+    import os
+
+    from loanlens.__main__ import main
+    from tests.conftest import data_root
+
+    out = str(tmp_path / "funnel")
+    assert main(["approval_funnel", os.path.join(data_root(), "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 8
