@@ -1,10 +1,12 @@
-"""Portfolio views: approvals, collections, cohorts, lags, costs and sketches.
+"""Portfolio views: approvals, collections, cohorts, lags, costs, risk and sketches.
 
 Each view that relates repayments to approved applications aggregates
 repayments per loan first (a map-side partial aggregate that collapses the
 busiest loan), then joins those per-loan rows to the per-loan application
-rows.  Only the quantile sketch needs individual repayment values, and it
-too is pre-counted per (loan, value).
+rows.  Views that need finer grain pre-aggregate at that grain instead:
+per (loan, value) for quantiles, per (loan, month) for roll rates and the
+collection curve, and the first installments of each loan for early
+defaults, trimmed before the shuffle.
 """
 
 from __future__ import annotations
