@@ -144,8 +144,9 @@ def null_if_marker(c: ColumnLike) -> Column:
     return F.when((v == "") | (v == F.lit("\\N")), F.lit(None).cast("string")).otherwise(v)
 
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
+# ``\z`` is the absolute end: ``$`` would also accept a trailing line break.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def plain_decimal(c: ColumnLike, dtype: str = "decimal(10,2)") -> Column:
@@ -163,4 +164,4 @@ def plain_integer(c: ColumnLike, dtype: str = "int") -> Column:
 def strict_date(c: ColumnLike) -> Column:
     """A ``yyyy-MM-dd`` date; any other text or NULL gives NULL."""
     v = _col(c)
-    return F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(v, "yyyy-MM-dd"))
+    return F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(v, "yyyy-MM-dd"))
