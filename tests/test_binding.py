@@ -86,3 +86,26 @@ def test_bucket_and_rating_edges(spark):
     got_r = spark.createDataFrame([(m,) for m in means], "m double").select("m", customer_rating("m").alias("r"))
     assert {r.m: r.r for r in got_r.collect()} == {m: py_rating(m) for m in means}
     assert got_r.where(F.col("r").isNull()).count() == 0
+
+
+def test_percentages_round_half_up(spark):
+    from decimal import ROUND_HALF_UP
+
+    from loanlens.functions.columns import exact_percentage, percentage
+
+    # Made-up amounts, including exact ties at the third decimal.
+    rng = random.Random(5)
+    pairs = [(Decimal(rng.randint(0, 10 ** 7)) / 100, Decimal(rng.randint(1, 10 ** 7)) / 100) for _ in range(300)]
+    pairs += [(Decimal("1.00"), Decimal("8.00")), (Decimal("0.01"), Decimal("0.08")), (Decimal("5.00"), Decimal("0.00"))]
+    df = spark.createDataFrame([(n, d) for n, d in pairs], "n decimal(20,2), d decimal(20,2)")
+    got = df.select("n", "d", exact_percentage("n", "d").alias("p")).collect()
+    for r in got:
+        if r.d == 0:
+            assert r.p is None
+        else:
+            want = float((r.n / r.d * 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+            assert r.p == want, (r.n, r.d, r.p, want)
+    counts = spark.createDataFrame([(23, 160), (1, 3), (2, 3), (0, 5), (5, 0)], "a bigint, b bigint")
+    rates = {(r.a, r.b): r.p for r in counts.select("a", "b", percentage("a", "b").alias("p")).collect()}
+    assert rates[(23, 160)] == 14.37 and rates[(1, 3)] == 33.33 and rates[(2, 3)] == 66.67
+    assert rates[(0, 5)] == 0.0 and rates[(5, 0)] is None
