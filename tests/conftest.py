@@ -18,6 +18,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def tables_folder(name: str) -> str:
+    """A table folder under the test data root; skips the test when it is absent."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="loanlens-test-")

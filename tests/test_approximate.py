@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from loanlens.jobs import analytics, quality
 from tests.compare import duckdb_rows
-from tests.conftest import data_root
+from tests.conftest import tables_folder
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_distinct_customers_within_five_percent(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     got = {r.application_channel: r for r in analytics.approx_distinct_customers_by_channel(spark, tables_dir).collect()}
     _, exact = duckdb_rows("SELECT application_channel, COUNT(*), COUNT(DISTINCT customer_id) FROM loan_applications "
                            "GROUP BY 1", tables_dir)
@@ -27,7 +25,7 @@ def test_distinct_customers_within_five_percent(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_quantiles_within_one_percent_of_rank(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     got = {r.product_type: r for r in analytics.approx_days_past_due_quantiles(spark, tables_dir).collect()}
     _, pairs = duckdb_rows(
         "SELECT a.product_type, r.days_past_due FROM loan_repayments r JOIN loan_applications a "
@@ -50,7 +48,7 @@ def test_quantiles_within_one_percent_of_rank(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_repayment_profile_exact_parts_and_estimates(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     got = {r.column_name: r for r in quality.profile_repayments_approx(spark, tables_dir).collect()}
     cols = ["repayment_id", "loan_id", "repayment_date", "amount_due", "amount_paid", "payment_status", "days_past_due"]
     assert sorted(got) == sorted(cols)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.columns import wrap_words
 from loanlens.jobs import documents as jobs
 from loanlens.plans import documents
-from tests.conftest import data_root
+from tests.conftest import tables_folder
 
 
 def py_wrap(text: str, width: int = 80) -> list[str]:
@@ -65,7 +65,7 @@ def test_wrap_edge_cases(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_wrap_matches_python_on_whole_table(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     got = {(r["application_id"], tuple(r["lines"])) for r in jobs.wrap_descriptions(spark, tables_dir).collect()}
     apps = pq.read_table(os.path.join(tables_dir, "loan_applications.parquet")).to_pylist()
     expected = {(a["application_id"], tuple(py_wrap(a["description"]))) for a in apps if a["description"] is not None}
@@ -74,7 +74,7 @@ def test_wrap_matches_python_on_whole_table(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_forms_match_python_rendering(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     got = sorted(tuple(r) for r in jobs.application_documents(spark, tables_dir).collect())
     details = [r.asDict() for r in jobs.application_details(spark, tables_dir).collect()]
     expected = sorted({(d["application_id"], "loan_application_" + d["application_id"], py_form(d)) for d in details})
@@ -114,7 +114,7 @@ def test_blank_descriptions_get_fallback(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_document_listing_matches_forms(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     forms = {}
     for d in (r.asDict() for r in jobs.application_details(spark, tables_dir).collect()):
         name = "loan_application_" + d["application_id"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlens.jobs import exports
 from loanlens.schemas import LOAN_APPLICATIONS
 from loanlens.sources import quoted_csv
-from tests.conftest import data_root
+from tests.conftest import tables_folder
 
 
 def _text_key(row):
@@ -45,7 +45,7 @@ def _python_parse(body: str) -> list[tuple]:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_export_files_parse_like_python_csv(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     expected = []
     for body in pq.read_table(os.path.join(tables_dir, "application_export_files.parquet")).column("body").to_pylist():
         expected += _python_parse(body)
@@ -87,7 +87,7 @@ def test_quoted_commas_quotes_and_newlines(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_csv_round_trip_is_exact(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     back = exports.export_applications_csv(spark, tables_dir)
     original = spark.read.parquet(os.path.join(tables_dir, "loan_applications.parquet"))
     original = original.select([F.col(f.name).cast(f.dataType) for f in LOAN_APPLICATIONS.fields])

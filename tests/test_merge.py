@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from loanlens.jobs import legacy
 from loanlens.sources import legacy_lines, tables
-from tests.conftest import data_root
+from tests.conftest import tables_folder
 
 
 def _rows(df):
@@ -16,7 +14,7 @@ def _rows(df):
 
 
 def test_merge_is_order_and_batch_independent(spark):
-    lines = tables.legacy_export_lines(spark, os.path.join(data_root(), "odd"))
+    lines = tables.legacy_export_lines(spark, tables_folder("odd"))
     records = legacy_lines.repayment_records(lines)
     spark.sql("CREATE DATABASE IF NOT EXISTS merge_test")
     spark.sql("DROP TABLE IF EXISTS merge_test.once")

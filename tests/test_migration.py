@@ -6,7 +6,7 @@ import os
 
 from loanlens.jobs import migration
 from loanlens.sources import tables
-from tests.conftest import data_root
+from tests.conftest import data_root, tables_folder
 
 
 def test_mirror_replaces_stale_files(spark, tmp_path):
@@ -40,7 +40,7 @@ def test_reset_tables_leaves_them_empty(spark):
 
 
 def test_widened_copy_keeps_every_row(spark):
-    tables_dir = os.path.join(data_root(), "odd")
+    tables_dir = tables_folder("odd")
     copied = migration.copy_typed_tables(spark, tables_dir)
     source = tables.repayments(spark, tables_dir)
     assert dict(copied.dtypes)["amount_due"] == "decimal(38,9)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.jobs import model as jobs
 from loanlens.plans import risk_model, synth
-from tests.conftest import data_root
+from tests.conftest import tables_folder
 
 
 def test_learns_planted_signal(spark):
@@ -31,7 +31,7 @@ def test_learns_planted_signal(spark):
 
 
 def test_scores_every_approved_loan_once(spark):
-    tables_dir = os.path.join(data_root(), "odd")
+    tables_dir = tables_folder("odd")
     scores = jobs.default_risk_model(spark, tables_dir).cache()
     apps = spark.read.parquet(os.path.join(tables_dir, "loan_applications.parquet"))
     approved = apps.where(F.lower(F.trim("application_status")) == "approved").select("application_id").distinct()

@@ -15,7 +15,7 @@ from loanlens.plans.reference import reference_sql
 from loanlens.sources import tables
 from loanlens.streaming import delinquency, legacy as legacy_streams
 from tests.compare import assert_same_rows, duckdb_rows
-from tests.conftest import data_root
+from tests.conftest import data_root, tables_folder
 
 FOLDER = "odd"
 
@@ -37,7 +37,7 @@ def _land(table, landing, parts, sort_by=None):
 
 def _staged(tmp_path, name, parts, sort_by=None, folder=FOLDER):
     """Stage files in a holding folder; return (landing folder, files to move in later)."""
-    tables_dir = os.path.join(data_root(), folder)
+    tables_dir = tables_folder(folder)
     table = pq.read_table(tables.table_path(tables_dir, name))
     if "arrived_at" in table.column_names:
         table = table.set_column(table.column_names.index("arrived_at"), "arrived_at",
@@ -72,7 +72,7 @@ def _same(df, expected_sql, tables_dir):
 
 
 def test_delinquency_rates_resume_and_replay(spark, tmp_path):
-    tables_dir = os.path.join(data_root(), FOLDER)
+    tables_dir = tables_folder(FOLDER)
     landing, files = _staged(tmp_path, "loan_repayments", 6)
     state = str(tmp_path / "state")
     c, a = tables.customers(spark, tables_dir), tables.applications(spark, tables_dir)
@@ -92,7 +92,7 @@ def test_delinquency_rates_resume_and_replay(spark, tmp_path):
 
 
 def test_repayment_load_resume_replay_and_redelivery(spark, tmp_path):
-    tables_dir = os.path.join(data_root(), FOLDER)
+    tables_dir = tables_folder(FOLDER)
     landing, files = _staged(tmp_path, "legacy_export_lines", 7, sort_by="arrived_at")
     state = str(tmp_path / "state")
 
@@ -114,7 +114,7 @@ def test_repayment_load_resume_replay_and_redelivery(spark, tmp_path):
 
 
 def test_monthly_collections_out_of_order_replay_and_redelivery(spark, tmp_path):
-    tables_dir = os.path.join(data_root(), FOLDER)
+    tables_dir = tables_folder(FOLDER)
     landing, files = _staged(tmp_path, "legacy_export_lines", 5, sort_by="arrived_at")
     state = str(tmp_path / "state")
 
