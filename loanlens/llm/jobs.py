@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import (exact_dedup, jaccard_join, language_id, license_scan, packing, secret_scan, source_mixing, topk_search)
+from loanlens.llm import (exact_dedup, jaccard_join, language_id, license_scan, line_dedup, packing, secret_scan,
+                          source_mixing, substring_dedup, topk_search)
 from loanlens.sources.tables import table_path
 
 
@@ -24,6 +25,18 @@ def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words per document that an earlier passage already has, and a digest of the rest."""
+    found = substring_dedup.remove_repeated_passages(read_documents(spark, tables_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per document that nearly repeat an earlier line, and a digest of the rest."""
+    found = line_dedup.remove_repeated_lines(read_documents(spark, tables_dir))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest-scoring other vectors for every twentieth embedding."""
     vectors = topk_search.quantise(spark.read.parquet(table_path(tables_dir, "embeddings")))
