@@ -30,10 +30,17 @@ WHOLE = -1
 _NEVER = np.iinfo(np.int64).max
 _PACKED = "bin int, settled boolean, keys binary, tags binary, rows binary, parts binary, places binary, versions binary"
 
-#: For one text: keys (unsigned 64-bit), tags and part numbers, ordered by part.
+#: For one text: keys (unsigned 64-bit), tags and part numbers.
 KeysOf = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Positions of all keys that occur more than once."""
+    by_key = np.argsort(keys)
+    equal = keys[by_key][1:] == keys[by_key][:-1]
+    return np.sort(by_key[np.append(equal, False) | np.append(False, equal)]) if len(keys) else by_key
+
+
 def superseded(keys: np.ndarray, tags: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Which entries have an earlier match; ``order`` is smaller for earlier parts.
 
@@ -41,9 +48,7 @@ def superseded(keys: np.ndarray, tags: np.ndarray, order: np.ndarray) -> np.ndar
     of the two stands for a whole part.
     """
     result = np.zeros(len(keys), bool)
-    by_key = np.argsort(keys, kind="stable")
-    equal = keys[by_key][1:] == keys[by_key][:-1]
-    shared = by_key[np.append(equal, False) | np.append(False, equal)] if len(keys) else by_key
+    shared = repeated(keys)
     if not len(shared):
         return result
     shared = shared[np.lexsort((order[shared], tags[shared], keys[shared]))]
@@ -72,12 +77,17 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
 
 
 def _messages(bins: np.ndarray, settled: bool, keys, tags, rows, parts, places, versions) -> Iterator[tuple]:
-    """One packed row per bin; ``rows`` point into ``places`` and ``versions``."""
+    """One packed row per bin; ``rows`` are ascending and point into ``places`` and ``versions``."""
+    if bins.max() < 1 << 16:
+        bins = bins.astype(np.uint16)  # sorted much faster
     by_bin = np.argsort(bins, kind="stable")
-    bounds = np.flatnonzero(np.diff(bins[by_bin], prepend=-1, append=-1))
+    ordered = bins[by_bin]
+    bounds = np.append(np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])), len(bins))
     for begin, end in zip(bounds[:-1], bounds[1:]):
         chosen = by_bin[begin:end]
-        used, own = np.unique(rows[chosen], return_inverse=True)
+        own = rows[chosen]
+        new = np.append(True, own[1:] != own[:-1])
+        used, own = own[new], np.cumsum(new) - 1
         yield (int(bins[chosen[0]]), settled, b"" if settled else keys[chosen].tobytes(),
                b"" if settled else _pack(tags[chosen]), _pack(own.astype(np.int32)), _pack(parts[chosen]),
                _pack(places[used]), _pack(versions[used]))
@@ -153,6 +163,8 @@ def with_superseded_parts(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
 
         done = table.filter(table["settled"])
         keys, tags, parts, places, versions = _entries(table.filter(pa.compute.invert(table["settled"])), False)
+        shared = repeated(keys)
+        keys, tags, parts, places, versions = (x[shared] for x in (keys, tags, parts, places, versions))
         rows = np.arange(len(keys), dtype=np.int32)
         found = list(_settle(keys, tags, rows, parts, places, versions, bins, send=False))
         arrow = to_arrow_schema(schema)

@@ -32,33 +32,29 @@ def _powers(count: int) -> np.ndarray:
 _POWERS = _powers(4_096)
 
 
-def line_keys(words: list[bytes]) -> np.ndarray:
-    """A key for the whole line, then one for each word left out."""
-    hashes, count = hash_words(words), len(words)
-    powers = _POWERS if count < len(_POWERS) else _powers(count)
-    placed = np.cumsum(hashes * powers[:count], dtype=np.uint64)
-    whole = spread(placed[-1:] + np.uint64(count))
-    if count < SHORTEST_EDITED:
-        return whole
-    # Words behind the gap move up by one place: compare at the scale of the longer line.
-    shifted = np.cumsum(hashes[1:] * powers[:count - 1], dtype=np.uint64)
-    before = np.append(np.uint64(0), placed[:-1])
-    behind = shifted[-1] - np.append(np.uint64(0), shifted)
-    return np.append(whole, spread(before + behind + np.uint64(count - 1)))
-
-
 def text_line_keys(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, tags and line numbers of all lines that have words."""
-    keys, sizes, numbers = [np.array([], np.uint64)], [], []
-    for number, line in enumerate(text.split(b"\n")):
-        words = line.split()
-        if words:
-            keys.append(line_keys(words))
-            sizes.append(len(keys[-1]))
-            numbers.append(number)
-    tags = [np.arange(WHOLE, size + WHOLE, dtype=np.int32) for size in sizes]
-    return (np.concatenate(keys), np.concatenate([np.array([], np.int32), *tags]),
-            np.repeat(np.array(numbers, np.int32), sizes))
+    """Keys, tags and line numbers: one key per line with words, then one for each word left out."""
+    lengths = np.array([len(line.split()) for line in text.split(b"\n")], np.int64)
+    numbers = np.flatnonzero(lengths)
+    lengths = lengths[numbers]
+    if not len(numbers):
+        return np.array([], np.uint64), np.array([], np.int32), np.array([], np.int32)
+    hashes = hash_words(text.split())
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    line = np.repeat(np.arange(len(lengths)), lengths)
+    at = np.arange(len(hashes)) - starts[line]
+    powers = _POWERS if lengths.max() < len(_POWERS) else _powers(lengths.max())
+    # Running sums of every word at its own place, and moved up by one place as behind a gap.
+    placed = np.append(np.uint64(0), np.cumsum(hashes * powers[at], dtype=np.uint64))
+    moved = np.append(np.uint64(0), np.cumsum(hashes * powers[np.maximum(at - 1, 0)], dtype=np.uint64))
+    whole = spread(placed[ends] - placed[starts] + lengths.astype(np.uint64))
+    gaps = np.flatnonzero(lengths[line] >= SHORTEST_EDITED)
+    line, at = line[gaps], at[gaps]
+    short = spread(placed[gaps] - placed[starts[line]] + moved[ends[line]] - moved[gaps + 1]
+                   + (lengths[line] - 1).astype(np.uint64))
+    return (np.append(whole, short), np.append(np.full(len(whole), WHOLE), at).astype(np.int32),
+            np.append(numbers, numbers[line]).astype(np.int32))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
