@@ -115,10 +115,11 @@ def wrap_words(text: ColumnLike, width: int = 80) -> Column:
     run that starts at a word and ends before a space or the end of the text,
     which is exactly the greedy fill; a word longer than the width matches
     the first alternative on its own.  One regular-expression pass per row.
+    Other Unicode line separators are characters like any other.
     """
     t = _col(text)
-    normalized = F.regexp_replace(F.regexp_replace(t, r"\s+", " "), r"^ | $", "")
-    pattern = r"(\S{%d,}|\S.{0,%d}(?= |$))" % (width + 1, width - 1)
+    normalized = F.regexp_replace(F.regexp_replace(t, r"\s+", " "), r"^ | \z", "")
+    pattern = r"(?s)(\S{%d,}|\S.{0,%d}(?= |\z))" % (width + 1, width - 1)
     return F.when(t.isNotNull(), F.regexp_extract_all(normalized, F.lit(pattern), 1))
 
 
@@ -132,12 +133,6 @@ def half_amount(amount: ColumnLike) -> Column:
     return F.round(_col(amount) * F.lit(0.5), 2).cast(MONEY)
 
 
-def offset_date(date: ColumnLike, days: ColumnLike, when: Column | None = None) -> Column:
-    """``date + days``; NULL unless ``when`` holds."""
-    shifted = F.date_add(_col(date), _col(days).cast("int"))
-    return shifted if when is None else F.when(when, shifted)
-
-
 def null_if_marker(c: ColumnLike) -> Column:
     """NULL for an empty field or the ``\\N`` marker, else the text unchanged."""
     v = _col(c)

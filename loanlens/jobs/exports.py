@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.schemas import LOAN_APPLICATIONS
-from loanlens.session import new_work_path
+from loanlens.session import work_root
 from loanlens.sources import catalog, quoted_csv, tables
 
 APPLICATIONS_TABLE = "lending.loan_applications"
@@ -19,9 +19,8 @@ def load_application_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_applications_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the applications as quoted CSV (twice, to show overwrite) and read them back."""
+    """Replace the folder of exported applications with quoted CSV files and read them back."""
     apps = tables.applications(spark, tables_dir)
-    path = new_work_path(spark, "applications_csv")
-    quoted_csv.export_csv(apps, path)
+    path = f"{work_root(spark)}/loanlens/exports/loan_applications"
     quoted_csv.export_csv(apps, path)
     return quoted_csv.read_csv(spark, path, LOAN_APPLICATIONS)

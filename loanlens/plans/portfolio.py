@@ -52,8 +52,8 @@ def collection_rate_by_product(apps: DataFrame, repayments: DataFrame) -> DataFr
     joined = per_loan.join(owners, per_loan["loan_id"] == owners["application_id"])
     per_product = joined.groupBy("product_type").agg(
         F.sum(F.col("_n") * F.col("_copies")).cast("bigint").alias("repayments"),
-        F.sum(F.col("_due") * F.col("_copies")).cast(SUM_TYPE).alias("amount_due"),
-        F.sum(F.col("_paid") * F.col("_copies")).cast(SUM_TYPE).alias("amount_paid"))
+        F.sum("_due").cast(SUM_TYPE).alias("amount_due"),
+        F.sum("_paid").cast(SUM_TYPE).alias("amount_paid"))
     return per_product.select("product_type", "repayments", "amount_due", "amount_paid",
                               exact_percentage("amount_paid", "amount_due").alias("collection_rate"))
 
@@ -69,8 +69,8 @@ def vintage_delinquency(apps: DataFrame, repayments: DataFrame) -> DataFrame:
     per_vintage = joined.groupBy(F.date_format("disbursement_date", "yyyy-MM").alias("vintage")).agg(
         F.count_distinct("application_id").alias("loans"),
         F.sum(F.col("_n") * F.col("_copies")).cast("bigint").alias("repayments"),
-        F.sum(F.col("_late") * F.col("_copies")).cast("bigint").alias("seriously_late"),
-        F.sum(F.col("_due") * F.col("_copies")).cast(SUM_TYPE).alias("amount_due"))
+        F.sum("_late").cast("bigint").alias("seriously_late"),
+        F.sum("_due").cast(SUM_TYPE).alias("amount_due"))
     return per_vintage.select("vintage", "loans", "repayments", "seriously_late",
                               percentage("seriously_late", "repayments").alias("serious_rate"),
                               "amount_due")
@@ -192,22 +192,33 @@ def channel_acquisition_cost(apps: DataFrame) -> DataFrame:
         .cast("double").alias("approved_per_marketing_dollar"))
 
 
+def current_repayments(repayments: DataFrame) -> DataFrame:
+    """One row per repayment: exact repeats count once, and of corrected ones the version furthest past due.
+
+    Rows without a ``repayment_id`` are told apart by their values.
+    """
+    columns = ["days_past_due", "amount_paid", "amount_due", "repayment_date", "loan_id", "payment_status"]
+    unnamed = F.when(F.col("repayment_id").isNull(), F.xxhash64(*columns))
+    latest = repayments.groupBy("repayment_id", unnamed.alias("_unnamed")).agg(F.max(F.struct(*columns)).alias("_row"))
+    return latest.select("repayment_id", "_row.*")
+
+
 def outstanding_exposure(apps: DataFrame, repayments: DataFrame) -> DataFrame:
     """Per customer: amount due, paid and outstanding on approved loans, and the share 30+ days late.
 
-    Repayments are summed per loan first, then spread over the loan's
-    approved application rows (each copy counts, as a join would).
+    Repayments are summed per loan first.  Repeated rows of a repayment or
+    application count once.
     """
-    per_loan = repayments.groupBy("loan_id").agg(
+    per_loan = current_repayments(repayments).groupBy("loan_id").agg(
         F.sum("amount_due").alias("_due"), F.sum("amount_paid").alias("_paid"),
         F.sum(F.when(F.col("days_past_due") >= 30, F.col("amount_due") - F.col("amount_paid"))).alias("_late"))
-    owners = approved_loans(apps).groupBy("application_id", "customer_id").agg(F.count(F.lit(1)).alias("_copies"))
+    owners = approved_loans(apps).select("application_id", "customer_id").distinct()
     joined = per_loan.join(owners, per_loan["loan_id"] == owners["application_id"])
     per_customer = joined.groupBy("customer_id").agg(
         F.count_distinct("application_id").alias("loans"),
-        F.sum(F.col("_due") * F.col("_copies")).cast(SUM_TYPE).alias("amount_due"),
-        F.sum(F.col("_paid") * F.col("_copies")).cast(SUM_TYPE).alias("amount_paid"),
-        F.coalesce(F.sum(F.col("_late") * F.col("_copies")), F.lit(0)).cast(SUM_TYPE).alias("late_outstanding"))
+        F.sum("_due").cast(SUM_TYPE).alias("amount_due"),
+        F.sum("_paid").cast(SUM_TYPE).alias("amount_paid"),
+        F.coalesce(F.sum("_late"), F.lit(0)).cast(SUM_TYPE).alias("late_outstanding"))
     outstanding = (F.col("amount_due") - F.col("amount_paid")).cast(SUM_TYPE)
     return per_customer.select("customer_id", "loans", "amount_due", "amount_paid", outstanding.alias("outstanding"),
                                "late_outstanding",
@@ -227,7 +238,7 @@ def early_payment_default(apps: DataFrame, repayments: DataFrame, installments:
     first = Window.partitionBy("loan_id").orderBy(
         F.col("repayment_date").asc_nulls_last(), F.col("repayment_id").asc_nulls_last(),
         F.col("payment_status").asc_nulls_last(), F.col("days_past_due").asc_nulls_last())
-    early = (repayments.select("loan_id", "repayment_date", "repayment_id", "payment_status", "days_past_due")
+    early = (current_repayments(repayments).select("loan_id", "repayment_date", "repayment_id", "payment_status", "days_past_due")
              .withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= installments)
              .groupBy("loan_id").agg(F.max(status_is("payment_status", "defaulted").cast("int")).alias("_epd")))
     loans = (approved_loans(apps).where(F.col("disbursement_date").isNotNull())
@@ -241,28 +252,26 @@ def early_payment_default(apps: DataFrame, repayments: DataFrame, installments:
                            percentage("early_defaults", "loans").alias("early_default_rate"))
 
 
-def collection_curve(apps: DataFrame, repayments: DataFrame, horizon: int = 24) -> DataFrame:
+def collection_curve(apps: DataFrame, repayments: DataFrame) -> DataFrame:
     """Cumulative share of money collected by months since disbursement, per vintage.
 
     Repayments of approved, disbursed loans are placed by the calendar
-    months between disbursement and due date (0 to ``horizon``; later ones
-    count in ``horizon``).  Due and paid amounts are summed per loan and
-    month first, weighted by the loan's application copies, then
-    accumulated over months within each vintage (a window over at most
-    ``horizon + 1`` rows per vintage).
+    months between disbursement and due date, negative if due before it.
+    Due and paid amounts are summed per loan and month first, then
+    accumulated over months within each vintage.  Repeated rows of a
+    repayment or application count once.
     """
     loans = (approved_loans(apps).where(F.col("disbursement_date").isNotNull())
-             .groupBy("application_id", "disbursement_date").agg(F.count(F.lit(1)).alias("_copies")))
-    per_loan_month = (repayments.where(F.col("repayment_date").isNotNull())
+             .select("application_id", "disbursement_date").distinct())
+    per_loan_month = (current_repayments(repayments).where(F.col("repayment_date").isNotNull())
                       .groupBy("loan_id", F.trunc("repayment_date", "month").alias("_due_month"))
                       .agg(F.sum("amount_due").alias("_due"), F.sum("amount_paid").alias("_paid")))
     joined = per_loan_month.join(loans, per_loan_month["loan_id"] == loans["application_id"])
     months = F.months_between("_due_month", F.trunc("disbursement_date", "month")).cast("int")
-    offset = F.least(F.greatest(months, F.lit(0)), F.lit(horizon))
     per_month = joined.groupBy(F.date_format("disbursement_date", "yyyy-MM").alias("vintage"),
-                               offset.alias("months_since_disbursement")).agg(
-        F.sum(F.col("_due") * F.col("_copies")).alias("_due"),
-        F.sum(F.col("_paid") * F.col("_copies")).alias("_paid"))
+                               months.alias("months_since_disbursement")).agg(
+        F.sum("_due").alias("_due"),
+        F.sum("_paid").alias("_paid"))
     running = Window.partitionBy("vintage").orderBy("months_since_disbursement").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     cum_due = F.sum("_due").over(running).cast(SUM_TYPE)
@@ -279,12 +288,12 @@ def portfolio_at_risk(apps: DataFrame, repayments: DataFrame, days: int = 30) ->
     (never below zero); it is at risk when any repayment is ``days`` or more
     past due.  ``par_rate`` is the at-risk share of the outstanding
     principal, exact and rounded half up.  Repayments are reduced per loan
-    first; each approved application row with the loan's id counts once.
+    first.  Repeated rows of a repayment or application count once.
     """
-    per_loan = repayments.groupBy("loan_id").agg(
+    per_loan = current_repayments(repayments).groupBy("loan_id").agg(
         F.sum("amount_paid").alias("_paid"),
         F.max(F.coalesce("days_past_due", F.lit(0))).alias("_worst"))
-    loans = approved_loans(apps).select("application_id", "product_type", "loan_amount")
+    loans = approved_loans(apps).select("application_id", "product_type", "loan_amount").distinct()
     joined = loans.join(per_loan, loans["application_id"] == per_loan["loan_id"], "left")
     outstanding = F.greatest(F.col("loan_amount") - F.coalesce(F.col("_paid"), F.lit(0)), F.lit(0))
     at_risk = F.coalesce(F.col("_worst"), F.lit(0)) >= days

@@ -1,11 +1,18 @@
--- Cumulative due and paid by months since disbursement (capped at 24), per vintage of approved loans.
-WITH pairs AS (
+-- Cumulative due and paid by months since disbursement, per vintage of approved loans.
+WITH current_repayments AS (
+    SELECT DISTINCT * FROM loan_repayments
+    QUALIFY repayment_id IS NULL OR row_number() OVER (
+        PARTITION BY repayment_id ORDER BY days_past_due DESC NULLS LAST, amount_paid DESC NULLS LAST,
+        amount_due DESC NULLS LAST, repayment_date DESC NULLS LAST, loan_id DESC NULLS LAST,
+        payment_status DESC NULLS LAST) = 1
+),
+pairs AS (
     SELECT strftime(a.disbursement_date, '%Y-%m') AS vintage,
-           least(greatest(date_diff('month', date_trunc('month', a.disbursement_date), date_trunc('month', r.repayment_date)), 0), 24) AS m,
+           date_diff('month', date_trunc('month', a.disbursement_date), date_trunc('month', r.repayment_date)) AS m,
            r.amount_due, r.amount_paid
-    FROM loan_repayments r
-    JOIN loan_applications a ON a.application_id = r.loan_id AND a.application_status = 'Approved'
-     AND a.disbursement_date IS NOT NULL
+    FROM current_repayments r
+    JOIN (SELECT DISTINCT application_id, disbursement_date FROM loan_applications
+          WHERE application_status = 'Approved' AND disbursement_date IS NOT NULL) a ON a.application_id = r.loan_id
     WHERE r.repayment_date IS NOT NULL
 ),
 per_month AS (

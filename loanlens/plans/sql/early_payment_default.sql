@@ -1,10 +1,17 @@
 -- Approved, disbursed loans with a default among their three earliest repayments, per vintage and channel.
-WITH firsts AS (
+WITH current_repayments AS (
+    SELECT DISTINCT * FROM loan_repayments
+    QUALIFY repayment_id IS NULL OR row_number() OVER (
+        PARTITION BY repayment_id ORDER BY days_past_due DESC NULLS LAST, amount_paid DESC NULLS LAST,
+        amount_due DESC NULLS LAST, repayment_date DESC NULLS LAST, loan_id DESC NULLS LAST,
+        payment_status DESC NULLS LAST) = 1
+),
+firsts AS (
     SELECT loan_id, max(CASE WHEN lower(regexp_replace(payment_status, '^\s+|\s+$', '', 'g')) = 'defaulted' THEN 1 ELSE 0 END) AS epd
     FROM (SELECT loan_id, payment_status,
                  row_number() OVER (PARTITION BY loan_id ORDER BY repayment_date ASC NULLS LAST, repayment_id ASC NULLS LAST,
                                             payment_status ASC NULLS LAST, days_past_due ASC NULLS LAST) AS n
-          FROM loan_repayments)
+          FROM current_repayments)
     WHERE n <= 3
     GROUP BY loan_id
 ),

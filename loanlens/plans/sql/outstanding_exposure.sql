@@ -1,8 +1,16 @@
 -- Per customer: due, paid and outstanding amounts on approved loans and the share outstanding 30+ days late.
-WITH pairs AS (
+WITH current_repayments AS (
+    SELECT DISTINCT * FROM loan_repayments
+    QUALIFY repayment_id IS NULL OR row_number() OVER (
+        PARTITION BY repayment_id ORDER BY days_past_due DESC NULLS LAST, amount_paid DESC NULLS LAST,
+        amount_due DESC NULLS LAST, repayment_date DESC NULLS LAST, loan_id DESC NULLS LAST,
+        payment_status DESC NULLS LAST) = 1
+),
+pairs AS (
     SELECT a.customer_id, a.application_id, r.amount_due, r.amount_paid, r.days_past_due
-    FROM loan_repayments r
-    JOIN loan_applications a ON a.application_id = r.loan_id AND a.application_status = 'Approved'
+    FROM current_repayments r
+    JOIN (SELECT DISTINCT application_id, customer_id FROM loan_applications WHERE application_status = 'Approved') a
+      ON a.application_id = r.loan_id
 ),
 per_customer AS (
     SELECT customer_id, COUNT(DISTINCT application_id) AS loans, SUM(amount_due) AS amount_due,

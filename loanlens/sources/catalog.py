@@ -65,11 +65,18 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 def create_empty_table(spark: SparkSession, table: str, schema: T.StructType,
                        path: str | None = None) -> None:
-    """Drop ``table`` if it exists and recreate it empty with ``schema``."""
+    """Drop ``table`` if it exists and recreate it empty with ``schema``.
+
+    Creates the database if missing.  The table is managed by the catalog
+    unless ``path`` is given.
+    """
+    if "." in table:
+        ensure_database(spark, table.split(".")[0])
     drop_table(spark, table)
-    location = path or table_location(spark, table)
-    spark.createDataFrame([], schema).write.mode("overwrite").format("parquet").option(
-        "path", location).saveAsTable(table)
+    writer = spark.createDataFrame([], schema).write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
 
 
 def list_columns(spark: SparkSession, tables: list[str]) -> DataFrame:

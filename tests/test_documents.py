@@ -140,3 +140,11 @@ def test_wrap_matches_python_on_random_texts(spark):
     got = {r["i"]: r["w"] for r in df.select("i", wrap_words("t").alias("w")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == py_wrap(text), repr(text)
+
+
+def test_wrapping_keeps_words_with_unicode_line_separators(spark):
+    from loanlens.functions.columns import wrap_words
+
+    text = "abc def ghi\x85 jkl  "
+    lines = spark.createDataFrame([(text,)], "t string").select(wrap_words("t", 8).alias("lines")).first().lines
+    assert lines == ["abc def", "ghi\x85 jkl", " "]

@@ -62,3 +62,13 @@ def test_table_and_parquet_sinks_overwrite(spark, tmp_path):
     catalog.write_parquet(source, path)
     back = spark.read.parquet(path)
     assert back.count() == source.count() and back.exceptAll(source).count() == 0
+
+
+def test_typed_copy_creates_its_database_and_is_managed(spark):
+    from loanlens.sources import catalog
+
+    spark.sql("DROP DATABASE IF EXISTS fresh_copies CASCADE")
+    rows = spark.range(3)
+    for _ in range(2):
+        assert catalog.copy_typed_table(rows, "fresh_copies.numbers", rows.schema).count() == 3
+    assert spark.catalog.getTable("fresh_copies.numbers").tableType == "MANAGED"
