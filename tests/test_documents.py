@@ -145,6 +145,6 @@ def test_wrap_matches_python_on_random_texts(spark):
 def test_wrapping_keeps_words_with_unicode_line_separators(spark):
     from loanlens.functions.columns import wrap_words
 
-    text = "abc def ghi\x85 jkl  "
+    text = "abc\u2028def ghi\x85 jkl \u2028"
     lines = spark.createDataFrame([(text,)], "t string").select(wrap_words("t", 8).alias("lines")).first().lines
-    assert lines == ["abc def", "ghi\x85 jkl", " "]
+    assert lines == ["abc\u2028def", "ghi\x85 jkl", "\u2028"]
