@@ -9,8 +9,8 @@ keys: similar sets differ in too few shingles to interrupt every pair.
 
 Documents with equal sets are joined as one.  Within a key, sets are compared
 with a pivot first, the one with the fewest shingles of its own; only sets left
-in different components are compared with each other.  Every candidate pair is
-verified on its whole sets.
+in different components are compared with each other.  Parity bits of the sets
+rule out most pairs by proof; the others are verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ SHINGLES_AT_ONCE = 4_000_000
 SETS_REMEMBERED = 1_000_000
 #: Keys of frequent shingles are split by set, to spread large groups of near copies.
 SALTS = 32
+#: Parity bits of a set, as 64-bit integers.
+PARITY_WORDS = 4
 
 
 def shingle_set(text: bytes | None, size: int = SHINGLE) -> np.ndarray:
@@ -52,6 +54,26 @@ def set_number(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def parity_bits(shingles: np.ndarray) -> list[int]:
+    """For each of the bits, whether an odd number of shingles falls on it.
+
+    A shingle that only one of two sets has changes one bit, so the sets
+    differ in at least as many shingles as their bits do.
+    """
+    size = PARITY_WORDS * 64
+    odd = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def may_be_similar(one: str, other: str, similarity: int = SIMILARITY) -> F.Column:
+    """False if sizes or parity bits, in the structs of these names, prove two sets too different."""
+    size, beyond = F.col(f"{one}.size"), F.col(f"{other}.size")
+    differing = sum((F.bit_count(F.col(f"{one}.parity")[at].bitwiseXOR(F.col(f"{other}.parity")[at]))
+                     for at in range(PARITY_WORDS)), F.lit(0))
+    return ((F.least(size, beyond) * 100 >= F.greatest(size, beyond) * similarity)
+            & (differing * (100 + similarity) <= (size + beyond) * (100 - similarity)))
+
+
 def _sets_of(batches):
     """``doc_id``, set number and shingles of each document."""
     for batch in batches:
@@ -156,27 +178,26 @@ def _pairs(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` (sorted 64-bit hashes) for each ``set_id`` in ``wanted``."""
+    """``set_id``, ``shingles`` (sorted 64-bit hashes) and ``traits`` for each ``set_id`` in ``wanted``."""
     sources = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = id_and_text(docs).join(sources.select("doc_id"), "doc_id", "left_semi")
 
     def rows_of(batches):
         for _, set_id, shingles in _sets_of(batches):
-            yield set_id, shingles.tobytes()
+            yield set_id, shingles.tobytes(), {"size": len(shingles), "parity": parity_bits(shingles)}
 
-    found = map_tuples(texts, StructType.fromDDL("set_id long, shingles binary"), rows_of)
+    columns = "set_id long, shingles binary, traits struct<size: long, parity: array<long>>"
+    found = map_tuples(texts, StructType.fromDDL(columns), rows_of)
     return stored(found, "whole-sets")
 
 
 def similar_pairs(pairs: DataFrame, shingles: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets reach the similarity."""
-    sized = shingles.withColumn("size", F.length("shingles"))
-    left = sized.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sized.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    sizes = sized.select("set_id", "size")
-    fitting = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-               .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * similarity)
-               .select("a", "b"))
+    left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
+    right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
+    traits = shingles.select("set_id", "traits")
+    fitting = (pairs.join(traits.toDF("a", "one"), "a").join(traits.toDF("b", "other"), "b")
+               .where(may_be_similar("one", "other", similarity)).select("a", "b"))
 
     def rows_of(batches):
         for batch in batches:
@@ -190,13 +211,13 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame, similarity: int = SIMIL
     return map_tuples(joined, StructType.fromDDL("a long, b long"), rows_of)
 
 
-def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of keys whose sets lie in several components, with their component."""
+def _apart(members: DataFrame, components: DataFrame, traits: DataFrame) -> DataFrame:
+    """Members of keys whose sets lie in several components, with their component and traits."""
     placed = members.join(components, members.set_id == components.node, "left").select(
         "key", "set_id", F.coalesce("component", "set_id").alias("component"))
     split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("key"))
-    return stored(placed.join(split, "key"), "apart")
+    return stored(placed.join(split, "key").join(traits, "set_id"), "apart")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -214,7 +235,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(similar_pairs(candidates, shingles), "similar")
     components = connected_components(links)
     for pairs_of in (_component_pivots, _all_across):
-        members = _apart(members, components)
+        members = _apart(members, components, shingles.select("set_id", "traits"))
         more = stored(pairs_of(members).join(candidates, ["a", "b"], "left_anti"), "candidates")
         candidates = candidates.union(more)
         links = links.union(stored(similar_pairs(more, shingles), "similar"))
@@ -229,17 +250,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _component_pivots(members: DataFrame) -> DataFrame:
-    """Links of every set to one set of each other component that has its key."""
-    chosen = members.groupBy("key", "component").agg(F.min_by("set_id", F.xxhash64("set_id")).alias("pivot"))
-    first = chosen.groupBy("key").agg(F.min(F.struct("component", "pivot")).alias("first"))
-    crossing = members.join(first, "key").where(F.col("component") != F.col("first.component"))
-    return _pairs(crossing.select("set_id", F.col("first.pivot").alias("pivot")), "set_id", "pivot")
+    """Possible links of every set to one set of another component that has its key."""
+    chosen = members.groupBy("key", "component").agg(
+        F.min_by(F.struct("set_id", "traits"), F.xxhash64("set_id")).alias("pivot"))
+    first = chosen.groupBy("key").agg(F.min_by(F.struct("component", "pivot"), "component").alias("first"))
+    first = first.select("key", F.col("first.component").alias("beyond"), F.col("first.pivot.set_id").alias("other"),
+                         F.col("first.pivot.traits").alias("traits_beyond"))
+    crossing = members.join(first, "key").where((F.col("component") != F.col("beyond"))
+                                                & may_be_similar("traits", "traits_beyond"))
+    return _pairs(crossing, "set_id", "other")
 
 
 def _all_across(members: DataFrame) -> DataFrame:
-    """All pairs of sets that share a key and lie in different components."""
-    others = members.select("key", F.col("set_id").alias("other"), F.col("component").alias("beyond"))
-    return _pairs(members.join(others, "key").where("component < beyond"), "set_id", "other")
+    """All pairs of sets that share a key, lie in different components and may be similar."""
+    others = members.select("key", F.col("set_id").alias("other"), F.col("component").alias("beyond"),
+                            F.col("traits").alias("traits_beyond"))
+    crossing = members.join(others, "key").where((F.col("component") < F.col("beyond"))
+                                                 & may_be_similar("traits", "traits_beyond"))
+    return _pairs(crossing, "set_id", "other")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
