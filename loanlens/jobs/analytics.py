@@ -17,13 +17,9 @@ def _core(spark: SparkSession, tables_dir: str):
             tables.repayments(spark, tables_dir))
 
 
-def _hot_loans(repayments: DataFrame) -> list:
-    return joins.hot_keys_of(repayments, "loan_id")
-
-
 def _scorecard(spark: SparkSession, tables_dir: str, exact_status: bool = False) -> DataFrame:
     c, a, r = _core(spark, tables_dir)
-    return scorecard.customer_scorecard(c, a, r, exact_status=exact_status, hot_keys=_hot_loans(r))
+    return scorecard.customer_scorecard(c, a, r, exact_status=exact_status)
 
 
 # Scorecard family -----------------------------------------------------------
@@ -51,7 +47,7 @@ def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repayment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, a, r = _core(spark, tables_dir)
-    return scorecard.repayment_metrics(a, r, hot_keys=_hot_loans(r))
+    return scorecard.repayment_metrics(a, r)
 
 
 def customer_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +69,7 @@ def customers_with_applications(spark: SparkSession, tables_dir: str) -> DataFra
 
 def applications_with_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, a, r = _core(spark, tables_dir)
-    return joins.applications_with_repayments(a, r, hot_keys=_hot_loans(r))
+    return joins.applications_with_repayments(a, r)
 
 
 # Delinquency family ---------------------------------------------------------
@@ -115,7 +111,7 @@ def delinquency_input_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repayment_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     c, a, r = _core(spark, tables_dir)
-    return joins.repayment_facts(r, a, c, hot_keys=_hot_loans(r))
+    return joins.repayment_facts(r, a, c)
 
 
 def approved_loans(spark: SparkSession, tables_dir: str) -> DataFrame:

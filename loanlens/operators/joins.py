@@ -1,166 +1,39 @@
-"""Joins of the lending tables, with skew handling for hot keys.
-
-Repayments are joined to applications on ``loan_id = application_id``.  One
-loan (a revolving business line) may hold a large share of all repayments,
-so a plain shuffle join would send that share to one task.  Hot keys are
-found with a frequent-items sketch and an exact count of the candidates;
-``salted_join`` spreads each one over as many tasks as its share of the rows
-calls for, replicating only the matching rows of the other side.  Adaptive
-query execution's skew-join splitting stays on as a second line of defence.
+"""Joins of the lending tables.
+
+One loan (a revolving business line) may hold a large share of all
+repayments, and one broker many applications.  These are inner joins without
+a later step on the same key, so adaptive execution splits the oversized
+shuffle partitions of such keys, whatever the size of the input.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import status_is
 
-# Keys holding at least this share of a side's rows are treated as hot.
-HOT_KEY_SHARE = 0.002
-# At most this many hot keys are collected; a bounded list by construction.
-MAX_HOT_KEYS = 500
-# Salts per hot key when only the list of hot keys is known, not their shares.
-SALT_BUCKETS = 32
-
-
-def frequent_values(df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE,
-                    max_keys: int = MAX_HOT_KEYS) -> dict:
-    """Values of ``key`` that hold at least ``min_share`` of the rows, with their shares.
-
-    Two passes over the key column only, each with bounded memory:
-
-    1. Spark's frequent-items sketch returns every value above the share,
-       plus some false candidates (at most ``1 / min_share`` in all).
-    2. One aggregation counts the candidates exactly; every other row maps
-       to a NULL group, so the same pass yields the total row count.
-
-    The result steers salting only, so it never changes results.
-    """
-    keys = df.select(key).where(F.col(key).isNotNull())
-    found = keys.stat.freqItems([key], support=min_share).first()
-    candidates = list(found[0]) if found and found[0] else []
-    if not candidates:
-        return {}
-    tagged = keys.select(F.when(F.col(key).isin(candidates), F.col(key)).alias("_k"))
-    counts = tagged.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).collect()
-    total = sum(row["_n"] for row in counts)
-    hot = sorted(((row["_n"], row["_k"]) for row in counts
-                  if row["_k"] is not None and row["_n"] >= max(2, total * min_share)), reverse=True)
-    return {k: n / total for n, k in hot[:max_keys]}
-
-
-# Below this many scan partitions a single key cannot outgrow one task by much,
-# and adaptive execution still splits skewed shuffle partitions.
-SALTING_MIN_PARTITIONS = 64
-
 
-def hot_keys_of(df: DataFrame, key: str, min_partitions: int = SALTING_MIN_PARTITIONS) -> dict:
-    """Hot values of ``key`` worth salting, with their shares of the rows.
+def customers_with_applications(customers: DataFrame, apps: DataFrame) -> DataFrame:
+    """Each customer row with each of its applications, keeping customers who have none.
 
-    None for small inputs, judged by the number of scan partitions Spark
-    plans for ``df`` (no job runs to find it); else ``frequent_values``.
-    """
-    if df.rdd.getNumPartitions() < min_partitions:
-        return {}
-    return frequent_values(df, key)
-
-
-def salt_counts(hot_keys, partitions: int, default: int = SALT_BUCKETS) -> dict:
-    """Salts per hot key: enough that each slice is about one partition's share.
-
-    ``hot_keys`` maps keys to their share of the rows (a plain list gets
-    ``default`` salts each).  A key holding a third of the rows on a
-    3,000-partition shuffle gets 1,000 salts; every key gets at least 2.
-    """
-    if not isinstance(hot_keys, dict):
-        return {k: default for k in hot_keys}
-    return {k: max(2, min(partitions, math.ceil(share * partitions))) for k, share in hot_keys.items()}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The count is an explicit size check, so a side is only shipped to every
-    executor when it is proven small; beyond the bound the join shuffles.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
-def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                how: str = "inner", hot_keys=None, buckets: int = SALT_BUCKETS,
-                spread_by: Column | None = None) -> DataFrame:
-    """Equi-join ``big.big_key = small.small_key`` that splits hot keys.
-
-    ``hot_keys`` is a list of keys (each split ``buckets`` ways) or a map of
-    keys to their share of ``big``'s rows (each split in proportion to its
-    share of the session's shuffle partitions).  Rows of ``big`` with a hot
-    key get a salt taken from a hash of ``spread_by`` (default: the whole
-    row) and the rows of ``small`` with that key are replicated once per
-    salt.  Other keys use salt 0.  The result equals the plain join row for
-    row; both salt columns are dropped.  ``how`` may be ``inner`` or
-    ``left`` (``big`` is the preserved side).
-    """
-    if hot_keys is None:
-        hot_keys = hot_keys_of(big, big_key)
-    if not hot_keys:
-        return big.join(small, big[big_key] == small[small_key], how)
-    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = salt_counts(hot_keys, partitions, buckets)
-    spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(c) for c in big.columns])
-    salt_of = F.create_map(*[x for k, n in salts.items() for x in (F.lit(k), F.lit(n))])
-    big_salts = F.element_at(salt_of, F.col(big_key))
-    small_salts = F.element_at(salt_of, F.col(small_key))
-    # ``isin`` with many literals becomes a hash-set lookup (InSet) per row.
-    big_s = big.withColumn(
-        "_salt_b", F.when(F.col(big_key).isin(list(salts)), F.pmod(spread, big_salts)).otherwise(0))
-    small_s = small.withColumn(
-        "_salt_s", F.explode(F.when(F.col(small_key).isin(list(salts)),
-                                    F.sequence(F.lit(0), small_salts - 1)).otherwise(F.array(F.lit(0)))))
-    cond = (big_s[big_key] == small_s[small_key]) & (big_s["_salt_b"] == small_s["_salt_s"])
-    return big_s.join(small_s, cond, how).drop("_salt_b", "_salt_s")
-
-
-def skewed_left_join(kept: DataFrame, other: DataFrame, kept_key: str, other_key: str,
-                     hot_keys) -> DataFrame:
-    """``kept LEFT JOIN other`` when ``other`` has hot keys.
-
-    Rows of hot keys always find a match, so they take a salted inner join
-    (spreading the hot key of ``other`` over many tasks) and the remaining
-    keys a plain left join; the union equals the left join row for row.
+    Customers without applications are added to an inner join, because only
+    that lets Spark split the applications of a busy customer.
     """
-    if not hot_keys:
-        return kept.join(other, kept[kept_key] == other[other_key], "left")
-    kept_hot = F.col(kept_key).isin(list(hot_keys))
-    other_hot = F.col(other_key).isin(list(hot_keys))
-    cold = kept.where(~kept_hot | F.col(kept_key).isNull()).join(
-        other.where(~other_hot), F.col(kept_key) == F.col(other_key), "left")
-    hot = salted_join(other.where(other_hot), kept.where(kept_hot), other_key, kept_key, hot_keys=hot_keys)
-    return cold.unionByName(hot.select(*cold.columns))
-
-
-def customers_with_applications(customers: DataFrame, apps: DataFrame, hot_keys=None) -> DataFrame:
-    """Each customer row with each of its applications, keeping customers who have none."""
     c = customers.select("customer_id", "first_name", "last_name", "life_event")
-    a = apps.select(F.col("customer_id").alias("_app_customer_id"), "application_id",
+    a = apps.select(F.col("customer_id").alias("_applicant"), "application_id",
                     "application_status", "loan_amount", "marketing_cost")
-    if hot_keys is None:
-        hot_keys = hot_keys_of(apps, "customer_id")
-    return (skewed_left_join(c, a, "customer_id", "_app_customer_id", hot_keys)
-            .select("customer_id", "first_name", "last_name", "life_event", "application_id",
-                    "application_status", "loan_amount", "marketing_cost"))
+    applicants = a.select("_applicant").distinct()
+    having = c.join(a, F.col("customer_id") == F.col("_applicant")).drop("_applicant")
+    without = c.join(applicants, F.col("customer_id") == F.col("_applicant"), "left_anti")
+    return having.unionByName(without, allowMissingColumns=True)
 
 
-def applications_with_repayments(apps: DataFrame, repayments: DataFrame,
-                                 hot_keys=None) -> DataFrame:
+def applications_with_repayments(apps: DataFrame, repayments: DataFrame) -> DataFrame:
     """Each application row paired with each of its repayment rows, any status."""
     a = apps.select("application_id", "customer_id", "application_status")
     r = repayments.select("repayment_id", "loan_id", "amount_paid", "payment_status", "days_past_due")
-    return (salted_join(r, a, "loan_id", "application_id", hot_keys=hot_keys,
-                        spread_by=F.xxhash64("repayment_id", "amount_paid", "days_past_due"))
+    return (r.join(a, F.col("loan_id") == F.col("application_id"))
             .select("customer_id", "application_id", "application_status", "repayment_id",
                     "amount_paid", "payment_status", "days_past_due"))
 
@@ -175,7 +48,7 @@ def past_due(repayments: DataFrame) -> DataFrame:
     return repayments.where(F.col("days_past_due") > 0)
 
 
-def approved_loan_owners(apps: DataFrame, customers: DataFrame, hot_keys=None) -> DataFrame:
+def approved_loan_owners(apps: DataFrame, customers: DataFrame) -> DataFrame:
     """Approved applications joined to their customers: one row per pair.
 
     Columns ``application_id``, ``product_type``, ``application_channel``,
@@ -186,34 +59,28 @@ def approved_loan_owners(apps: DataFrame, customers: DataFrame, hot_keys=None) -
     a = approved_loans(apps).select("application_id", F.col("customer_id").alias("_cust"),
                                     "product_type", "application_channel")
     c = customers.select("customer_id", "first_name", "last_name")
-    if hot_keys is None:
-        hot_keys = hot_keys_of(apps, "customer_id")
-    return (salted_join(a, c, "_cust", "customer_id", hot_keys=hot_keys)
+    return (a.join(c, F.col("_cust") == F.col("customer_id"))
             .select("application_id", "product_type", "application_channel", "first_name",
                     "last_name", "customer_id"))
 
 
-def repayment_facts(repayments: DataFrame, apps: DataFrame, customers: DataFrame,
-                    hot_keys=None) -> DataFrame:
+def repayment_facts(repayments: DataFrame, apps: DataFrame, customers: DataFrame) -> DataFrame:
     """Repayments of approved loans with product, customer name and customer id.
 
     Inner joins, so repeated rows multiply and orphans drop out.  The
     application side is joined to customers first; repayments then take a
-    single salted join on ``loan_id``.
+    single join on ``loan_id``.
     """
     owners = approved_loan_owners(apps, customers)
     r_cols = repayments.columns
-    facts = salted_join(repayments, owners, "loan_id", "application_id", hot_keys=hot_keys,
-                        spread_by=F.xxhash64("repayment_id", "amount_paid", "days_past_due"))
+    facts = repayments.join(owners, F.col("loan_id") == F.col("application_id"))
     return facts.select(*r_cols, "product_type", "first_name", "last_name", "customer_id")
 
 
-def application_details(apps: DataFrame, customers: DataFrame, hot_keys=None) -> DataFrame:
+def application_details(apps: DataFrame, customers: DataFrame) -> DataFrame:
     """Each application with the applicant's name, email and phone (inner join)."""
     c = customers.select(F.col("customer_id").alias("_cust"), "first_name", "last_name", "email", "phone_number")
-    if hot_keys is None:
-        hot_keys = hot_keys_of(apps, "customer_id")
-    return (salted_join(apps, c, "customer_id", "_cust", hot_keys=hot_keys)
+    return (apps.join(c, F.col("customer_id") == F.col("_cust"))
             .select("application_id", "customer_id", "first_name", "last_name", "email", "phone_number",
                     "application_date", "product_type", "sub_product", "loan_amount", "description",
                     "application_status", "approval_date", "disbursement_date", "application_channel",
@@ -228,4 +95,4 @@ def channel_product_grid(costs: DataFrame) -> DataFrame:
     """
     channels = costs.select("channel").distinct()
     products = costs.select("product_type").distinct()
-    return channels.crossJoin(F.broadcast(products))
+    return channels.crossJoin(products)

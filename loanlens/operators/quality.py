@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import canonical_status
-from loanlens.operators.joins import SALTING_MIN_PARTITIONS, bounded_broadcast
-from loanlens.session import cut_lineage
 
 # Domain lists taken from a dimension table are collected to the driver only
 # below this size, which a cost grid of channels times products never nears.
@@ -79,35 +77,16 @@ def repayment_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def rows_with_repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once, plus rows with a NULL key.
-
-    Repeated keys are found by a key-only aggregation, materialized once in
-    the checkpoint folder; the rows of those keys are then picked with a
-    semi join that broadcasts the keys when a count proves them few.  Only
-    the key column is shuffled in full, never whole rows.  Inputs planned as
-    few scan partitions skip the extra passes and return all rows, which the
-    callers' occurrence filters reduce to the same result.
-    """
-    if df.rdd.getNumPartitions() < SALTING_MIN_PARTITIONS:
-        return df
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_occ"))
-                .where(F.col("_occ") > 1).select(key))
-    repeated = cut_lineage(repeated)
-    picked = df.join(bounded_broadcast(repeated), key, "left_semi")
-    return picked.unionByName(df.where(F.col(key).isNull()))
-
-
 def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values held by more than one row, plus the NULL key if present.
 
     ``occurrences`` counts rows and ``distinct_rows`` distinct whole rows
-    (NULL fields compare equal), computed over the repeated keys' rows only.
+    (NULL fields compare equal).
     Spark plans the distinct count as an aggregate over (key, row) first, so
     a hot key spreads over many tasks.
     """
     whole_row = F.struct(*[F.col(c) for c in df.columns])
-    counts = rows_with_repeated_keys(df, key).groupBy(key).agg(
+    counts = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct(whole_row).alias("distinct_rows"))
     return (counts.where((F.col("occurrences") > 1) | F.col(key).isNull())
             .select(F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
@@ -120,17 +99,11 @@ def check_foreign_key(child: DataFrame, child_id: str, reference: str, parent: D
 
     The anti join runs on distinct reference values, which partial
     aggregation shrinks before the shuffle, so a hot reference costs one row.
-    The (usually few) missing values are then matched back to the child
-    rows; on large inputs they are materialized and broadcast when a count
-    proves them small, else the semi join shuffles.
+    The (usually few) missing values are then matched back to the child rows.
     """
     keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
     refs = child.select(F.col(reference).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     missing_refs = refs.join(keys, F.col("_ref") == F.col("_parent_key"), "left_anti")
-    if child.rdd.getNumPartitions() >= SALTING_MIN_PARTITIONS:
-        # Materialize the (usually few) missing values once, so the size check
-        # and the semi join read them instead of recomputing the anti join.
-        missing_refs = bounded_broadcast(cut_lineage(missing_refs))
     missing = child.join(missing_refs, F.col(reference) == F.col("_ref"), "left_semi")
     return missing.select(F.lit(relation).alias("relation"), F.col(child_id).alias("child_id"),
                           F.col(reference).alias("missing_value"))
@@ -139,7 +112,7 @@ def check_foreign_key(child: DataFrame, child_id: str, reference: str, parent: D
 def repeated_ids(df: DataFrame, key: str, max_col: str, min_col: str) -> DataFrame:
     """Ids recorded more than once, separating exact repeats from conflicting versions."""
     whole_row = F.struct(*[F.col(c) for c in df.columns])
-    repeated = rows_with_repeated_keys(df, key).where(F.col(key).isNotNull())
+    repeated = df.where(F.col(key).isNotNull())
     counts = repeated.groupBy(key).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct(whole_row).alias("versions"),

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import customer_rating, exact_percentage, percentage, status_is
-from loanlens.operators.joins import salted_join
 
 SUMMARY_KEYS = ["customer_id", "first_name", "last_name", "life_event"]
 SUM_TYPE = "decimal(20,2)"
@@ -66,48 +65,18 @@ def active_customers(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("total_applications") > 0)
 
 
-def distinct_repayments_per_customer(owners: DataFrame, repayments: DataFrame, hot_keys=None) -> DataFrame:
+def distinct_repayments_per_customer(owners: DataFrame, repayments: DataFrame) -> DataFrame:
     """``(customer_id, total_repayments)``: distinct repayment ids over (application, repayment) pairs.
 
-    Repayment ids are first grouped by id (the only shuffle of repayment
-    rows).  An id whose rows all name one loan counts once for each distinct
-    customer owning that loan, so those ids are simply counted per loan.
-    Ids spread over several loans, rare in practice, take the exact route:
-    their (loan, id) pairs are joined to the owners and de-duplicated per
-    customer; that rare set is materialized and broadcast behind a size
-    check.  Inputs planned as few scan partitions use a direct join and
-    distinct count instead, which has fewer stages.
+    Only ids are shuffled.  Spark removes repeats by customer and repayment id
+    together before it counts, so a busy customer is spread over many tasks.
     """
-    from loanlens.operators import joins
-    from loanlens.session import cut_lineage
-
-    owner_pairs = owners.select("application_id", "customer_id").distinct()
-    large = repayments.rdd.getNumPartitions() >= joins.SALTING_MIN_PARTITIONS
-    if not large:
-        # Few scan partitions: a direct join and distinct count has fewer stages.
-        pairs = salted_join(repayments.select("loan_id", "repayment_id"), owner_pairs, "loan_id",
-                            "application_id", hot_keys=hot_keys, spread_by=F.xxhash64("repayment_id"))
-        return pairs.groupBy("customer_id").agg(F.count_distinct("repayment_id").alias("total_repayments"))
-    by_id = (repayments.where(F.col("repayment_id").isNotNull() & F.col("loan_id").isNotNull())
-             .groupBy("repayment_id").agg(F.min("loan_id").alias("_lo"), F.max("loan_id").alias("_hi")))
-    single = (by_id.where(F.col("_lo") == F.col("_hi")).groupBy(F.col("_lo").alias("loan_id"))
-              .agg(F.count(F.lit(1)).alias("_ids")))
-    single_per_customer = (single.join(owner_pairs, single["loan_id"] == owner_pairs["application_id"])
-                           .groupBy("customer_id").agg(F.sum("_ids").alias("_single")))
-    shared = joins.bounded_broadcast(cut_lineage(by_id.where(F.col("_lo") != F.col("_hi")).select("repayment_id")))
-    shared_pairs = repayments.select("loan_id", "repayment_id").join(shared, "repayment_id", "left_semi")
-    shared_per_customer = (salted_join(shared_pairs, owner_pairs, "loan_id", "application_id", hot_keys=hot_keys,
-                                       spread_by=F.xxhash64("repayment_id"))
-                           .groupBy("customer_id").agg(F.count_distinct("repayment_id").alias("_shared")))
-    one, two = single_per_customer.alias("one"), shared_per_customer.alias("two")
-    both = one.join(two, F.col("one.customer_id").eqNullSafe(F.col("two.customer_id")), "full")
-    return both.select(F.coalesce(F.col("one.customer_id"), F.col("two.customer_id")).alias("customer_id"),
-                       (F.coalesce(F.col("_single"), F.lit(0))
-                        + F.coalesce(F.col("_shared"), F.lit(0))).alias("total_repayments"))
-
-
-def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool = False,
-                      hot_keys=None) -> DataFrame:
+    pairs = repayments.select("loan_id", "repayment_id").join(
+        owners.select("application_id", "customer_id"), F.col("loan_id") == F.col("application_id"))
+    return pairs.groupBy("customer_id").agg(F.count_distinct("repayment_id").alias("total_repayments"))
+
+
+def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool = False) -> DataFrame:
     """Per application customer id with at least one repayment pair.
 
     Pairs are (application row, repayment row) with ``loan_id =
@@ -129,7 +98,7 @@ def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool
                 F.sum(F.col("_days") * F.col("_copies")).alias("_days"),
                 F.sum(F.col("_days_n") * F.col("_copies")).alias("_days_n"),
                 F.sum(F.col("_late") * F.col("_copies")).alias("_late")))
-    ids = distinct_repayments_per_customer(owners, repayments, hot_keys)
+    ids = distinct_repayments_per_customer(owners, repayments)
     joined = sums.join(ids, sums["customer_id"].eqNullSafe(ids["customer_id"]), "left")
     return (joined
             .select(sums["customer_id"],
@@ -140,7 +109,7 @@ def repayment_metrics(apps: DataFrame, repayments: DataFrame, exact_status: bool
 
 
 def customer_scorecard(customers: DataFrame, apps: DataFrame, repayments: DataFrame,
-                       exact_status: bool = False, hot_keys=None) -> DataFrame:
+                       exact_status: bool = False) -> DataFrame:
     """One row per customer row group that applied at least once.
 
     R1's nine columns, R2's four measures, ``marketing_cost_percentage``
@@ -151,7 +120,7 @@ def customer_scorecard(customers: DataFrame, apps: DataFrame, repayments: DataFr
     ``sort_scorecard``.
     """
     summary = active_customers(customer_loan_summary(customers, apps, exact_status))
-    metrics = repayment_metrics(apps, repayments, exact_status, hot_keys)
+    metrics = repayment_metrics(apps, repayments, exact_status)
     joined = summary.join(metrics, "customer_id", "left")
     return joined.select(
         *SUMMARY_KEYS, "total_applications", "approved_applications", "total_loan_amount",

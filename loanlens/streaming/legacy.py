@@ -88,7 +88,8 @@ def on_time_records(lines: DataFrame) -> DataFrame:
         lines.where(F.col("file_name").startswith(legacy_lines.PREFIXES["loan_repayments"])), "loan_repayments")
     bound = legacy_lines.bind(split, "loan_repayments", keep=["file_name", "line_number", "arrived_at"])
     due = strict_date("repayment_date")
-    deadline = F.to_timestamp(F.add_months(F.trunc(due, "month"), 2))
+    # Midnight in UTC, whatever the session's time zone.
+    deadline = F.timestamp_seconds(F.unix_date(F.add_months(F.trunc(due, "month"), 2)).cast("long") * 86_400)
     return (bound.withColumn("_due", due)
             .where(F.col("_due").isNotNull() & (F.col("arrived_at") < deadline)))
 

@@ -111,11 +111,10 @@ def test_percentages_round_half_up(spark):
     assert rates[(0, 5)] == 0.0 and rates[(5, 0)] is None
 
 
-def test_number_copies_and_left_salted_join_properties(spark):
+def test_number_copies_properties(spark):
     from collections import Counter
 
     from loanlens.operators.copies import number_copies
-    from loanlens.operators.joins import salted_join
 
     # Made-up rows: random groups of identical rows, numbered with tiny chunks.
     rng = random.Random(13)
@@ -124,8 +123,3 @@ def test_number_copies_and_left_salted_join_properties(spark):
     counts = Counter(rows)
     assert sorted(tuple(r) for r in numbered) == sorted((k, v, i) for (k, v), n in counts.items()
                                                         for i in range(1, n + 1))
-    big = spark.createDataFrame([(rng.choice(["h", "g", "x", None]), i) for i in range(300)], "k string, i int")
-    small = spark.createDataFrame([("h", 1), ("h", 2), ("x", 3)], "k2 string, s int")
-    plain = big.join(small, big["k"] == small["k2"], "left")
-    salted = salted_join(big, small, "k", "k2", how="left", hot_keys={"h": 0.5, "g": 0.3})
-    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

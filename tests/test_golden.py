@@ -121,46 +121,41 @@ def test_edge_cases_negative_days_and_duplicates(spark, golden):
     assert scorecard.customer_scorecard(c, a, empty).where(F.col("total_repayments").isNotNull()).count() == 0
 
 
-def test_salted_join_equals_plain_join(golden):
-    c, a, r = golden
-    plain = joins.repayment_facts(r, a, c, hot_keys=[])
-    salted = joins.repayment_facts(r, a, c, hot_keys=["a3", "a7"])
-    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
-
-
-def test_hot_keys_found_when_salting_is_forced(spark):
-    # Made-up repayments where one loan holds most rows.
-    rows = [("hot", i) for i in range(900)] + [(f"l{i}", i) for i in range(100)]
-    df = spark.createDataFrame(rows, "loan_id string, n int").repartition(4)
-    shares = joins.hot_keys_of(df, "loan_id", min_partitions=1)
-    assert list(shares) == ["hot"] and abs(shares["hot"] - 0.9) < 1e-9
-    assert joins.hot_keys_of(df, "loan_id", min_partitions=1000) == {}
-    assert joins.salt_counts({"hot": 1 / 3, "warm": 0.001}, 3000) == {"hot": 1000, "warm": 3}
-    assert joins.salt_counts(["a"], 3000) == {"a": joins.SALT_BUCKETS}
-
-
-def test_salted_metrics_equal_plain_metrics(golden):
-    c, a, r = golden
-    plain = scorecard.customer_scorecard(c, a, r, hot_keys=[])
-    salted = scorecard.customer_scorecard(c, a, r, hot_keys={"a1": 0.3, "a3": 0.5, "a7": 0.01})
-    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
-    pairs_plain = joins.applications_with_repayments(a, r, hot_keys=[])
-    pairs_salted = joins.applications_with_repayments(a, r, hot_keys=["a3"])
-    assert pairs_plain.exceptAll(pairs_salted).count() == 0 and pairs_salted.exceptAll(pairs_plain).count() == 0
-
-
-def test_hot_customer_joins_equal_plain_joins(golden):
-    c, a, r = golden
-    for hot in (["c1"], ["c1", "c7", "c9"]):
-        plain = joins.customers_with_applications(c, a, hot_keys=[])
-        split = joins.customers_with_applications(c, a, hot_keys=hot)
-        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-        plain = joins.application_details(a, c, hot_keys=[])
-        salted = joins.application_details(a, c, hot_keys=hot)
-        assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
-        plain = joins.approved_loan_owners(a, c, hot_keys=[])
-        salted = joins.approved_loan_owners(a, c, hot_keys=hot)
-        assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+def test_results_hold_when_spark_splits_a_busy_key(spark):
+    # Made-up rows: one customer and one of its loans hold most rows, spread over many input partitions.
+    owners = ["busy"] * 300 + [f"c{i}" for i in range(40)] + [None, "unknown"]
+    a = spark.createDataFrame([(f"a{i}", c, D, "Auto Loan", "x", Decimal("1.00"), None, "Approved", None, None, None,
+                                Decimal("1.00")) for i, c in enumerate(owners)], schemas.LOAN_APPLICATIONS).repartition(70)
+    c = spark.createDataFrame([(i, "F", "L", None, None, None, None, None)
+                               for i in ["busy", "busy", None, "idle", *(f"c{i}" for i in range(40))]], schemas.CUSTOMERS)
+    loans = ["a0"] * 2_000 + [f"a{i}" for i in range(300, 342)] + ["a999", None]
+    r = spark.createDataFrame([(f"r{i}", loan, D, Decimal("1.00"), Decimal("1.00"), "Paid", 0)
+                               for i, loan in enumerate(loans)], schemas.LOAN_REPAYMENTS).repartition(70)
+    splitting = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {key: spark.conf.get(key) for key in splitting}
+    try:
+        for key, value in splitting.items():
+            spark.conf.set(key, value)
+        held = joins.customers_with_applications(c, a).groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.count("application_id").alias("applications")).collect()
+        facts = joins.repayment_facts(r, a, c).groupBy("customer_id").count().collect()
+        metrics = {x.customer_id: x.total_repayments for x in scorecard.repayment_metrics(a, r).collect()}
+        keys = {x.key_value: (x.occurrences, x.distinct_rows)
+                for x in quality.check_primary_key(c, "customer_id", "customers").collect()}
+        orphans = {(x.child_id, x.missing_value) for x in quality.check_foreign_key(
+            r, "repayment_id", "loan_id", a, "application_id", "repayments_applications").collect()}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    each = {f"c{i}": 1 for i in range(40)}
+    assert {x.customer_id: (x.rows, x.applications) for x in held} == {
+        "busy": (600, 600), None: (1, 0), "idle": (1, 0), **{key: (1, 1) for key in each}}
+    assert {x.customer_id: x["count"] for x in facts} == {"busy": 4_000, **each}
+    assert metrics == {"busy": 2_000, None: 1, "unknown": 1, **each}
+    assert keys == {"busy": (2, 1), None: (1, 1)}
+    assert orphans == {("r2042", "a999")}
 
 
 def test_number_copies_counts_each_group(spark):
@@ -172,48 +167,24 @@ def test_number_copies_counts_each_group(spark):
     assert rows == [("a", 1, i) for i in range(1, 8)] + [("b", 2, 1)]
 
 
-def test_repeated_key_rows_route_matches_direct_route(spark, golden):
-    from loanlens.operators.quality import rows_with_repeated_keys
-
+def test_primary_key_check_tells_copies_from_versions(spark, golden):
     _, _, r = golden
     # Made-up repeats: an exact copy, a conflicting version and a NULL key.
     extra = spark.createDataFrame([("r01", "a1", D, Decimal("100.00"), Decimal("100.00"), "Paid", 0),
                                    ("r02", "a1", D, Decimal("100.00"), Decimal("0.00"), "Late", 3),
                                    (None, "a1", D, Decimal("1.00"), Decimal("1.00"), "Paid", 0)],
                                   schemas.LOAN_REPAYMENTS)
-    df = r.unionByName(extra).repartition(3)
-    import loanlens.operators.quality as q
-    saved = q.SALTING_MIN_PARTITIONS
-    try:
-        q.SALTING_MIN_PARTITIONS = 1
-        picked = sorted(str(x.repayment_id) for x in rows_with_repeated_keys(df, "repayment_id").collect())
-        keyed = {x.key_value: (x.occurrences, x.distinct_rows)
-                 for x in quality.check_primary_key(df, "repayment_id", "t").collect()}
-    finally:
-        q.SALTING_MIN_PARTITIONS = saved
-    assert picked == ["None", "r01", "r01", "r02", "r02"]
-    assert keyed == {"r01": (2, 1), "r02": (2, 2), None: (1, 1)}
-    direct = {x.key_value: (x.occurrences, x.distinct_rows)
-              for x in quality.check_primary_key(df, "repayment_id", "t").collect()}
-    assert direct == keyed
-
+    found = quality.check_primary_key(r.unionByName(extra).repartition(3), "repayment_id", "t").collect()
+    assert {x.key_value: (x.occurrences, x.distinct_rows) for x in found} == {"r01": (2, 1), "r02": (2, 2), None: (1, 1)}
 
-def test_foreign_key_check_large_input_route(spark, golden):
-    import loanlens.operators.quality as q
 
-    c, a, r = golden
-    saved = q.SALTING_MIN_PARTITIONS
-    try:
-        q.SALTING_MIN_PARTITIONS = 1
-        rows = q.check_foreign_key(r, "repayment_id", "loan_id", a, "application_id", "repayments_applications").collect()
-    finally:
-        q.SALTING_MIN_PARTITIONS = saved
+def test_foreign_key_check_names_the_missing_value(golden):
+    _, a, r = golden
+    rows = quality.check_foreign_key(r, "repayment_id", "loan_id", a, "application_id", "repayments_applications").collect()
     assert [(x.child_id, x.missing_value) for x in rows] == [("r16", "a9")]
 
 
 def test_distinct_repayment_count_with_shared_ids(spark):
-    import loanlens.operators.joins as j
-
     # Made-up rows: ids shared by loans, a loan shared by two customers, a repeated application row.
     apps = [("a1", "c1"), ("a2", "c1"), ("a3", "c2"), ("a3", "c2"), ("a4", "c1"), ("a4", "c2"), ("a5", None),
             ("a6", None)]
@@ -231,12 +202,5 @@ def test_distinct_repayment_count_with_shared_ids(spark):
                 if rid is not None:
                     expected[cust].add(rid)
     expected = {c: len(ids) for c, ids in expected.items()}
-    for threshold in (j.SALTING_MIN_PARTITIONS, 1):
-        saved = j.SALTING_MIN_PARTITIONS
-        try:
-            j.SALTING_MIN_PARTITIONS = threshold
-            got = {x.customer_id: x.total_repayments for x in scorecard.repayment_metrics(a, r, hot_keys=[]).collect()}
-        finally:
-            j.SALTING_MIN_PARTITIONS = saved
-        assert got == expected
+    assert {x.customer_id: x.total_repayments for x in scorecard.repayment_metrics(a, r).collect()} == expected
     assert expected == {"c1": 4, "c2": 3, None: 2}
