@@ -92,8 +92,8 @@ def top_delinquents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delinquency_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Overwrite the delinquency results folder with the wide report; return it read back.
 
-    ``output`` defaults to ``delinquency_results`` beside this application's
-    tables, so a rerun replaces the previous report.
+    ``output`` defaults to ``delinquency_results`` beside the tables that
+    these jobs write, so any later run replaces the report.
     """
     path = output or catalog.table_location(spark, "lending.delinquency_results")
     catalog.write_parquet(delinquency.delinquency_report(*_core(spark, tables_dir)), path)

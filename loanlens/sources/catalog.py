@@ -26,12 +26,10 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> No
 def table_location(spark: SparkSession, table: str) -> str:
     """Default location of a table written by these jobs.
 
-    Scoped by the application id, so concurrent applications sharing the
-    work folder never write into each other's tables; the catalog records
-    the location, so readers find tables by name.
+    The same in every application, so a nightly run replaces the files of the
+    one before it instead of leaving another copy behind.
     """
-    app = spark.sparkContext.applicationId
-    return f"{work_root(spark)}/warehouse/{app}/{table.replace('.', '/')}"
+    return f"{work_root(spark)}/tables/{table.replace('.', '/')}"
 
 
 def write_table(df: DataFrame, table: str, path: str | None = None, fmt: str = "parquet",

@@ -15,16 +15,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet dataset; the schema comes from the file footers."""
-    return spark.read.parquet(path)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by (optionally qualified) name."""
-    return spark.table(name)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one lending table from a table folder.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from loanlens.jobs import migration
-from loanlens.sources import tables
+from loanlens.sources import catalog, tables
 from tests.conftest import data_root, tables_folder
 
 
@@ -72,3 +72,9 @@ def test_typed_copy_creates_its_database_and_is_managed(spark):
     for _ in range(2):
         assert catalog.copy_typed_table(rows, "fresh_copies.numbers", rows.schema).count() == 3
     assert spark.catalog.getTable("fresh_copies.numbers").tableType == "MANAGED"
+
+
+def test_table_location_does_not_depend_on_the_application(spark):
+    location = catalog.table_location(spark, "lending.delinquency_results")
+    assert spark.sparkContext.applicationId not in location
+    assert location.endswith("/lending/delinquency_results")
