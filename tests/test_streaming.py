@@ -8,6 +8,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens import schemas
 from loanlens.jobs import analytics, exports, legacy
@@ -166,3 +167,17 @@ def test_registered_stream_jobs_match_batch(spark, job):
     batch = {"streaming_delinquency_rates": analytics.delinquency_rates,
              "incremental_repayment_load": legacy.load_legacy_repayments}[job](spark, tables_dir)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_monthly_deadline_ignores_the_session_time_zone(spark):
+    lines = tables.legacy_export_lines(spark, tables_folder(FOLDER))
+    # Made-up arrival: five hours after the deadline of January 2024 in UTC, before it in Los Angeles.
+    lines = lines.withColumn("arrived_at", F.timestamp_seconds(F.lit(1_709_269_200)))
+    before, earliest = spark.conf.get("spark.sql.session.timeZone"), {}
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            earliest[zone] = legacy_streams.on_time_records(lines).agg(F.date_format(F.min("_due"), "yyyy-MM")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert earliest == {"UTC": "2024-02", "America/Los_Angeles": "2024-02"}
