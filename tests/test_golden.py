@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens import schemas
 from loanlens.operators import joins, quality
-from loanlens.plans import delinquency, scorecard
+from loanlens.plans import delinquency, portfolio, scorecard
 
 D = dt.date(2024, 1, 1)
 
@@ -204,3 +204,16 @@ def test_distinct_repayment_count_with_shared_ids(spark):
     expected = {c: len(ids) for c, ids in expected.items()}
     assert {x.customer_id: x.total_repayments for x in scorecard.repayment_metrics(a, r).collect()} == expected
     assert expected == {"c1": 4, "c2": 3, None: 2}
+
+
+@pytest.mark.parametrize("view, sums", [
+    (portfolio.collection_rate_by_product, ["repayments", "amount_due", "amount_paid"]),
+    (portfolio.vintage_delinquency, ["repayments", "seriously_late", "amount_due"]),
+])
+def test_repeated_applications_multiply_repayments(golden, view, sums):
+    _, a, r = golden
+    a = a.withColumn("disbursement_date", F.lit(D))
+    once, twice = (view(apps, r).orderBy(F.col("amount_due")).collect() for apps in (a, a.union(a)))
+    assert once and [[2 * row[name] for name in sums] for row in once] == [[row[name] for name in sums] for row in twice]
+    rate = next(name for name in once[0].asDict() if name.endswith("_rate"))
+    assert [row[rate] for row in once] == [row[rate] for row in twice]
