@@ -6,8 +6,8 @@ an earlier part (smaller ``doc_id``, or the same document and a smaller number)
 has the same key.
 
 Each task first settles what repeats within its own documents and sends on only
-the earliest part of every key.  However often a part occurs, a key therefore
-arrives at most once per block of documents.  Keys travel in packed arrays, one
+the earliest part of every key and tag.  However often a part occurs, a key and
+tag therefore arrive at most once per block of documents.  Keys travel in packed arrays, one
 row per block and bin, because single rows would take several times the space.
 """
 
@@ -41,16 +41,18 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return np.sort(by_key[np.append(equal, False) | np.append(False, equal)]) if len(keys) else by_key
 
 
-def superseded(keys: np.ndarray, tags: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Which entries have an earlier match; ``order`` is smaller for earlier parts.
+def superseded(keys: np.ndarray, tags: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries have an earlier match, and which can supersede what no earlier entry does.
 
-    Entries match if key and tag are equal, or if the keys are equal and one
-    of the two stands for a whole part.
+    ``order`` is smaller for earlier parts.  Entries match if key and tag are
+    equal, or if the keys are equal and one of the two stands for a whole part.
+    The earliest whole part of a key matches every tag, so it can supersede
+    others even if it has an earlier match itself.
     """
-    result = np.zeros(len(keys), bool)
+    late, needed = np.zeros(len(keys), bool), np.ones(len(keys), bool)
     shared = repeated(keys)
     if not len(shared):
-        return result
+        return late, needed
     shared = shared[np.lexsort((order[shared], tags[shared], keys[shared]))]
     keys, tags, order = keys[shared], tags[shared], order[shared]
     firsts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (tags[1:] != tags[:-1])))
@@ -61,8 +63,9 @@ def superseded(keys: np.ndarray, tags: np.ndarray, order: np.ndarray) -> np.ndar
     first_whole = np.minimum.reduceat(np.where(whole, earliest, _NEVER), starts)
     first_other = np.minimum.reduceat(np.where(whole, _NEVER, earliest), starts)
     across = np.where(whole, np.repeat(first_other, groups), np.repeat(first_whole, groups))
-    result[shared] = np.repeat(np.minimum(earliest, across), sizes) < order
-    return result
+    late[shared] = np.repeat(np.minimum(earliest, across), sizes) < order
+    needed[shared] = ~late[shared] | (tags == WHOLE) & (np.repeat(earliest, sizes) == order)
+    return late, needed
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -109,17 +112,16 @@ def _entries(table: pa.Table, settled: bool) -> list[np.ndarray]:
 
 
 def _settle(keys, tags, rows, parts, places, versions, bins: int, send: bool) -> Iterator[tuple]:
-    """Messages about the superseded parts and, with ``send``, the keys of the others."""
+    """Messages about the superseded parts and, with ``send``, the keys that can supersede parts elsewhere."""
     ranks = np.unique(places, return_inverse=True)[1].astype(np.int64)
-    late = superseded(keys, tags, ranks[rows] << 32 | parts)
+    late, needed = superseded(keys, tags, ranks[rows] << 32 | parts)
     if late.any():
         # All findings about a document meet in the bin of its identifier.
         yield from _messages((places[rows[late]] % bins).astype(np.int32), True, None, None,
                              rows[late], parts[late], places, versions)
-    if send and not late.all():
-        rest = ~late
-        yield from _messages((keys[rest] % np.uint64(bins)).astype(np.int32), False, keys[rest], tags[rest],
-                             rows[rest], parts[rest], places, versions)
+    if send and needed.any():
+        yield from _messages((keys[needed] % np.uint64(bins)).astype(np.int32), False, keys[needed], tags[needed],
+                             rows[needed], parts[needed], places, versions)
 
 
 def with_superseded_parts(docs: DataFrame, keys_of: KeysOf) -> DataFrame:

@@ -50,5 +50,15 @@ def test_matches_brute_force_on_a_table(spark, sf0001):
     assert found == expected(stored_texts(spark, sf0001))
 
 
+def test_a_removed_line_removes_lines_of_other_partitions(spark):
+    words = "all of these words stand in every line".split()
+    texts = [" ".join(words[:at] + ["more"] + words[at:]) for at in (2, 6)]
+    texts.insert(1, " ".join(words))
+    docs = documents(spark, texts, 1)
+    apart = docs.where("doc_id < 2").union(docs.where("doc_id = 2"))
+    found = results(remove_repeated_lines(apart))
+    assert found == expected(list(enumerate(texts))) and [found[n][0] for n in range(3)] == [0, 1, 1]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, ["a"]).limit(0)).count() == 0
