@@ -27,54 +27,103 @@ BASE_PHRASES = {
 #: Above all other rules; nothing suppresses these.
 BASE_PRIORITY = 5
 
+def _version(number: str) -> str:
+    """A version as it follows a name: ``2 0``, ``v2``, ``v 2 0`` or ``version 2``; a final 0 may be missing."""
+    major, minor = number.split()
+    return f"(?: version)? ?v? ?{major}" + ("(?: 0|(?! 1 ))" if minor == "0" else f" {minor}")
+
+
+def _gnu(names: str, number: str) -> list[str]:
+    """A GNU license with its version behind it, before it, or later in the sentence."""
+    digits = number.removesuffix(" 0")
+    between = "(?: gpl| lgpl| agpl| license)?(?: as)?(?: published by the free software foundation(?: inc)?| published by the fsf)?"
+    return [f"gnu {names}{between}(?: either| only| under| in| at)?{_version(number)}",
+            f"version {digits}(?: 0)?(?: only| or later| or any later version)? of the gnu {names}{between}"]
+
+
 #: Names under which licenses are mentioned, as patterns over normalised words, by label.
 LICENSE_NAMES = {
     "mit": ["mit", "expat"],
-    "apache-2": ["apache 2( 0)?", "apache license( version)? 2( 0)?", "apache software license 2( 0)?"],
-    "apache-1.1": ["apache 1 1", "apache software license( version)? 1 1"],
-    "bsd-2-clause": ["bsd 2 clause", "simplified bsd", "freebsd"],
-    "bsd-3-clause": ["bsd 3 clause", "new bsd", "modified bsd"],
-    "bsd-4-clause": ["bsd 4 clause", "original bsd"],
-    "gpl-2": ["gpl( version)? 2( 0)?", "gplv2", "gnu general public license( version)? 2( 0)?"],
-    "gpl-3": ["gpl( version)? 3( 0)?", "gplv3", "gnu general public license( version)? 3( 0)?"],
-    "lgpl-2.1": ["lgpl( version)? 2 1", "lgplv2 1", "gnu lesser general public license( version)? 2 1"],
-    "lgpl-3": ["lgpl( version)? 3( 0)?", "lgplv3", "gnu lesser general public license( version)? 3( 0)?"],
-    "agpl-3": ["agpl( version)? 3( 0)?", "agplv3", "gnu affero general public license( version)? 3( 0)?"],
-    "mpl-1.1": ["mpl 1 1", "mozilla public license( version)? 1 1"],
-    "mpl-2": ["mpl 2( 0)?", "mozilla public license( version)? 2( 0)?"],
-    "epl-1": ["epl 1 0", "eclipse public license( version)? 1 0"],
-    "epl-2": ["epl 2 0", "eclipse public license( version)? 2 0"],
-    "cddl-1": ["cddl( 1 0)?", "common development and distribution license"],
+    "apache-2": [f"apache{_version('2 0')}", f"apache license{_version('2 0')}", f"apache software license{_version('2 0')}",
+                 f"apache public license{_version('2 0')}"],
+    "apache-1.1": [f"apache{_version('1 1')}", f"apache license{_version('1 1')}", f"apache software license{_version('1 1')}"],
+    "bsd": ["bsd", "bsd style"],
+    "bsd-2-clause": ["bsd 2 clause", "2 clause bsd", "two clause bsd", "simplified bsd", "freebsd"],
+    "bsd-3-clause": ["bsd 3 clause", "3 clause bsd", "three clause bsd", "new bsd", "modified bsd", "revised bsd"],
+    "bsd-4-clause": ["bsd 4 clause", "4 clause bsd", "four clause bsd", "original bsd"],
+    "gpl": ["gpl", "gnu gpl", "gnu general public license"],
+    "gpl-2": [f"gpl{_version('2 0')}", *_gnu("(?:general public license|gpl)", "2 0")],
+    "gpl-3": [f"gpl{_version('3 0')}", *_gnu("(?:general public license|gpl)", "3 0")],
+    "lgpl": ["lgpl", "gnu lgpl", "gnu lesser general public license", "gnu library general public license"],
+    "lgpl-2": [f"lgpl{_version('2 0')}", *_gnu("(?:(?:lesser|library) general public license|lgpl)", "2 0")],
+    "lgpl-2.1": [f"lgpl{_version('2 1')}", *_gnu("(?:(?:lesser|library) general public license|lgpl)", "2 1")],
+    "lgpl-3": [f"lgpl{_version('3 0')}", *_gnu("(?:lesser general public license|lgpl)", "3 0")],
+    "agpl": ["agpl", "gnu agpl", "gnu affero general public license"],
+    "agpl-3": [f"agpl{_version('3 0')}", *_gnu("(?:affero general public license|agpl)", "3 0")],
+    "mpl": ["mpl", "mozilla public license"],
+    "mpl-1.1": [f"mpl{_version('1 1')}", f"mozilla public license{_version('1 1')}"],
+    "mpl-2": [f"mpl{_version('2 0')}", f"mozilla public license{_version('2 0')}"],
+    "epl": ["epl", "eclipse public license"],
+    "epl-1": [f"epl{_version('1 0')}", f"eclipse public license{_version('1 0')}"],
+    "epl-2": [f"epl{_version('2 0')}", f"eclipse public license{_version('2 0')}"],
+    "cddl-1": ["cddl( 1 [01])?", "common development and distribution license"],
     "isc": ["isc"],
-    "zlib": ["zlib"],
-    "boost-1": ["boost software license( version)?( 1 0)?", "bsl 1 0"],
-    "artistic-2": ["artistic license( version)? 2( 0)?", "artistic 2 0"],
-    "python-2": ["python software foundation license", "psf license( version)? 2"],
+    "zlib": ["zlib", "zlib libpng"],
+    "boost-1": [f"boost software license(?:{_version('1 0')})?", "bsl 1 0"],
+    "artistic-2": [f"artistic license{_version('2 0')}", "artistic 2 0"],
+    "python-2": ["python software foundation license", f"psf license(?:{_version('2 0')})?"],
     "ofl-1.1": ["sil open font license", "ofl 1 1"],
     "unlicense": ["unlicense"],
     "wtfpl": ["wtfpl"],
     "cc0-1": ["cc0( 1 0)?", "creative commons zero"],
-    "cc-by": ["cc by( \\d 0)?", "creative commons attribution( \\d 0)?"],
-    "cc-by-sa": ["cc by sa( \\d 0)?", "creative commons attribution share ?alike( \\d 0)?"],
-    "cc-by-nd": ["cc by nd( \\d 0)?", "creative commons attribution no ?deriv\\w*( \\d 0)?"],
-    "cc-by-nc": ["cc by nc( \\d 0)?", "creative commons attribution non ?commercial( \\d 0)?"],
-    "cc-by-nc-sa": ["cc by nc sa( \\d 0)?", "creative commons attribution non ?commercial share ?alike( \\d 0)?"],
-    "cc-by-nc-nd": ["cc by nc nd( \\d 0)?", "creative commons attribution non ?commercial no ?deriv\\w*( \\d 0)?"],
+    "cc-by": ["cc by( \\d \\d)?", "creative commons attribution( \\d \\d)?"],
+    "cc-by-sa": ["cc by sa( \\d \\d)?", "creative commons attribution share ?alike( \\d \\d)?"],
+    "cc-by-nd": ["cc by nd( \\d \\d)?", "creative commons attribution no ?deriv\\w*( \\d \\d)?"],
+    "cc-by-nc": ["cc by nc( \\d \\d)?", "creative commons attribution non ?commercial( \\d \\d)?"],
+    "cc-by-nc-sa": ["cc by nc sa( \\d \\d)?", "creative commons attribution non ?commercial share ?alike( \\d \\d)?"],
+    "cc-by-nc-nd": ["cc by nc nd( \\d \\d)?", "creative commons attribution non ?commercial no ?deriv\\w*( \\d \\d)?"],
 }
 
 #: How a name is used, with priority and confidence; the first is the most telling.
 MENTIONS = [
     ("spdx license identifier {name}", 4, 1.0),
-    ("(licensed|released|distributed|available|published) under (the )?(terms of )?(the )?{name}( license)?", 3, 0.95),
-    ("(under|see|by) the {name} license", 2, 0.9),
+    ("(licensed|released|distributed|available|published) under (a |the )?(terms of )?(the )?{name}( license)?", 3, 0.95),
+    ("(under|subject to|governed by|covered by) (the )?(terms( and conditions)? of )(the |a )?{name}( license)?", 3, 0.95),
+    ("(under|see|by|subject to) the {name} license", 2, 0.9),
     ("{name} license(d)?", 1, 0.7),
 ]
 
-#: Sentences of license texts that name no license.
+#: The rest of a license text, up to the next one that starts alike.
+_BSD_START = "redistribution and use in source and binary forms"
+_BSD_REST = f"(?:(?! {_BSD_START}).){{0,1500}}?"
+_BSD_NAMES = f"{_BSD_REST} (?:neither the names? of|may not be used to endorse|may be used to endorse)"
+_BSD_ADVERTISING = f"{_BSD_REST} all advertising materials mentioning"
+
+#: Sentences and titles of the license texts themselves.
 SENTENCES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 3, 0.95),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", 3, 0.95),
+    ("isc", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee", 3, 0.95),
+    ("bsd-2-clause", f"{_BSD_START}(?!{_BSD_NAMES})(?!{_BSD_ADVERTISING})", 3, 0.9),
+    ("bsd-3-clause", f"{_BSD_START}(?={_BSD_NAMES})(?!{_BSD_ADVERTISING})", 3, 0.9),
+    ("bsd-4-clause", f"{_BSD_START}(?={_BSD_ADVERTISING})", 3, 0.9),
     ("bsd-3-clause", "neither the name of [^|]{1,80} nor the names of its contributors may be used to endorse", 3, 0.9),
+    ("apache-2", "apache license version 2 0 january 2004", 3, 1.0),
+    ("gpl-2", "gnu general public license version 2 june 1991", 3, 1.0),
+    ("gpl-3", "gnu general public license version 3 29 june 2007", 3, 1.0),
+    ("lgpl-2", "gnu library general public license version 2 june 1991", 3, 1.0),
+    ("lgpl-2.1", "gnu lesser general public license version 2 1 february 1999", 3, 1.0),
+    ("lgpl-3", "gnu lesser general public license version 3 29 june 2007", 3, 1.0),
+    ("agpl-3", "gnu affero general public license version 3 19 november 2007", 3, 1.0),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", 3, 1.0),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1", 3, 1.0),
+    ("epl", "the accompanying program is provided under the terms of this eclipse public license", 3, 0.9),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be "
+             "held liable for any damages arising from the use of this software", 3, 0.95),
+    ("boost-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license", 3, 0.95),
+    ("wtfpl", "do what the fuck you want to public license", 3, 1.0),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1", 3, 1.0),
+    ("cc0-1", "cc0 1 0 universal", 3, 0.95),
     ("unlicense", "this is free and unencumbered software released into the public domain", 3, 0.95),
     ("all-rights-reserved", "all rights reserved", 1, 0.4),
 ]

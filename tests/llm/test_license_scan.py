@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from loanlens.llm import jobs, license_scan
 from tests.llm.rows import documents, stored_texts
 
@@ -50,6 +52,45 @@ def test_overlapping_detections_are_resolved():
     assert labels_of("a limit licensed to nobody") == []
 
 
+GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation, either version {} of the License, or (at your option) any "
+              "later version.")
+BSD_NOTICE = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+              "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
+              "notice, this list of conditions and the following disclaimer. ")
+
+
+@pytest.mark.parametrize("label, notice", [
+    ("gpl-3", GNU_NOTICE.format("General Public License", "3")),
+    ("gpl-2", GNU_NOTICE.format("General Public License", "2")),
+    ("lgpl-2.1", GNU_NOTICE.format("Lesser General Public License", "2.1")),
+    ("lgpl-2", GNU_NOTICE.format("Library General Public License", "2")),
+    ("lgpl-3", GNU_NOTICE.format("Lesser General Public License", "3")),
+    ("agpl-3", GNU_NOTICE.format("Affero General Public License", "3")),
+    ("gpl-2", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("gpl-2", "under the terms of version 2 of the GNU General Public License as published by the Free Software Foundation"),
+    ("gpl-2", "under the terms of the GNU General Public License as published by the Free Software Foundation; version 2."),
+    ("gpl", "distributed under the terms of the GNU General Public License."),
+    ("gpl-3", "Licensed under the GNU GPL v3.0"),
+    ("gpl-2", "licensed under GPLv2"),
+    ("lgpl-2.1", "licensed under the LGPLv2.1"),
+    ("apache-2", "released under the Apache License 2.0 1 file"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL"),
+    ("mpl-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\");"),
+    ("epl-2", "are made available under the terms of the Eclipse Public License v. 2.0 which is available at"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except"),
+    ("bsd-2-clause", BSD_NOTICE),
+    ("bsd-3-clause", BSD_NOTICE + "Neither the name of the copyright holder nor the names of its contributors may be used "
+                     "to endorse or promote products derived from this software"),
+    ("bsd-4-clause", BSD_NOTICE + "All advertising materials mentioning features or use of this software must display"),
+    ("boost-1", "Distributed under the Boost Software License, Version 1.0."),
+    ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"),
+    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+])
+def test_standard_notices(label, notice):
+    assert set(labels_of(notice)) == {label}
+
+
 def test_there_are_hundreds_of_gated_rules():
     rules = license_scan.signature_rules()
     assert len(rules) > 200 and all(rule.keyword for rule in rules)
