@@ -22,8 +22,10 @@ from pyspark.sql.types import StructType
 from loanlens.llm.texts import id_and_text, map_tuples
 
 UNDETERMINED = "und"
-#: Labelled documents that the models are fitted on, at most about this many.
+#: Distinct labelled texts that the models are fitted on, about this many at most, shared out among the languages.
 TRAINING_DOCUMENTS = 4_000
+#: Every language has about this many of its texts in the training sample, or all if it has fewer.
+LEAST_PER_LANGUAGE = 200
 #: Rounds of expectation maximisation.
 ROUNDS = 3
 #: Longer runs of letters are scored in parts of this length.
@@ -136,18 +138,43 @@ class LanguageModel:
     vocabulary_path: str
 
 
+def texts_per_language(present: Iterable[int], documents: int) -> float:
+    """The bound per language at which ``documents`` texts are used; what small languages leave goes to the others."""
+    left, counts = documents, sorted(present)
+    for number, count in enumerate(counts):
+        share = left / (len(counts) - number)
+        if count > share:
+            return max(share, LEAST_PER_LANGUAGE)
+        left -= count
+    return float("inf")
+
+
+def training_sample(labelled: DataFrame, documents: int) -> DataFrame:
+    """Distinct ``text`` and ``lang``, chosen by a hash of the text, with some of every language.
+
+    The text with the smallest hash of a language is always chosen, so no
+    language is left out by chance.
+    """
+    hashed = labelled.withColumn("_hash", F.shiftrightunsigned(F.xxhash64("text"), 11))
+    present = hashed.groupBy("lang").agg(F.approx_count_distinct("_hash").alias("n"), F.min("_hash").alias("first")).collect()
+    bound = texts_per_language([row.n for row in present], documents)
+    limits = labelled.sparkSession.createDataFrame(
+        [(row.lang, max(row.first, int(min(1.0, bound / row.n) * (1 << 53)))) for row in present],
+        "lang string, _limit long")
+    chosen = hashed.join(F.broadcast(limits), "lang").where("_hash <= _limit")
+    return chosen.groupBy("lang", "_hash").agg(F.first("text").alias("text")).select("text", "lang")
+
+
 def fit_language_model(labelled: DataFrame, vocabulary_path: str,
                        documents: int = TRAINING_DOCUMENTS, rounds: int = ROUNDS) -> LanguageModel:
     """Learn piece probabilities from ``text`` and ``lang``; rows lacking either are ignored.
 
-    About ``documents`` rows, chosen by a hash of the text, are used.  Only
-    sums per language and piece reach the driver.
+    About ``documents`` texts are used, but at least ``LEAST_PER_LANGUAGE`` of
+    every language that has so many.  Only sums per language and piece reach
+    the driver.
     """
     usable = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    total = usable.count()
-    if total > documents:
-        threshold = int(documents / total * 1_000_000)
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < threshold)
+    usable = training_sample(usable, documents)
 
     def count_words(batches: Iterable[pa.RecordBatch]):
         from collections import Counter
