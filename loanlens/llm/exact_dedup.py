@@ -25,13 +25,18 @@ from loanlens.session import cut_lineage
 FAN_IN = 16
 
 
+def text_digest(text: bytes | None) -> tuple[bytes, int]:
+    """SHA-256 and length of a text in lower case."""
+    lowered = (text or b"").lower()  # bytes.lower() changes A-Z only
+    return hashlib.sha256(lowered).digest(), len(lowered)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``digest`` (SHA-256 of the lower-cased text) and ``n_bytes`` per row."""
     def rows_of(batches):
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1))):
-                lowered = (text or b"").lower()  # bytes.lower() changes A-Z only
-                yield doc_id, hashlib.sha256(lowered).digest(), len(lowered)
+                yield doc_id, *text_digest(text)
 
     return map_tuples(id_and_text(docs), schema_with_id(docs, "digest binary, n_bytes long"), rows_of)
 
@@ -92,6 +97,23 @@ def find_copies(docs: DataFrame, keep: str = "max", fan_in: int = FAN_IN) -> Dat
 
 
 def without_copies(docs: DataFrame, keep: str = "max") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    dropped = find_copies(docs, keep).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    Rows are told apart by identifier and text, so repeated or missing
+    identifiers neither keep a copy nor cost another text.
+    """
+    found = (find_copies(docs, keep).where("group_size > 1").groupBy("doc_id", "digest")
+             .agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("NOT kept OR rows > 1"))
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"), "kept")
+
+    @F.arrow_udf("binary")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([text_digest(text)[0] for text in byte_texts(texts)], pa.binary())
+
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", digest(F.col("text").cast("string")).alias("digest"))
+    judged = rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")),
+                       "left")
+    # Rows that share the kept identifier and text are merged apart, so that all others need no grouping.
+    repeated = (judged.where("kept").groupBy("doc_id", "digest")
+                .agg(F.min_by("row", F.xxhash64("row.text")).alias("row")))
+    return judged.where("kept IS NULL").select("row.*").union(repeated.select("row.*"))

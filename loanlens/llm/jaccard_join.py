@@ -271,6 +271,11 @@ def _all_across(members: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest ``doc_id``, all columns unchanged."""
-    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one document of each group, the one with the smallest ``doc_id``, all columns unchanged.
+
+    Documents that share a ``doc_id``, or have none, are told apart by their text.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    dropped = (near_duplicates(docs.select(key.alias("doc_id"), "text")).where("doc_id != component_id")
+               .select(F.col("doc_id").alias("_dropped")))
+    return docs.join(dropped, key == F.col("_dropped"), "left_anti")

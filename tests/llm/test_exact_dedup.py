@@ -49,3 +49,10 @@ def test_clashing_columns_survive_the_removal_of_copies(spark):
     left = exact_dedup.without_copies(docs)
     assert left.columns == docs.columns
     assert {row.doc_id for row in left.collect()} == {1, 2}
+
+
+def test_rows_are_removed_by_identifier_and_text(spark):
+    rows = [(1, "a"), (1, "a"), (1, "A"), (None, "b"), (None, "b"), (2, "c"), (3, "C"), (2, "only here"), (None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [(row.doc_id, row.text.lower()) for row in exact_dedup.without_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, "a"), (None, "b"), (3, "c"), (2, "only here")], key=str)

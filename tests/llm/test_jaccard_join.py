@@ -47,3 +47,10 @@ def test_matches_brute_force_on_edited_copies(spark, monkeypatch, frequent):
 def test_matches_brute_force_on_a_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert results(jaccard_join.near_duplicates(docs)) == expected(stored_texts(spark, sf0001))
+
+
+def test_near_duplicates_are_removed_by_identifier_and_text(spark):
+    text = " ".join(f"word{n}" for n in range(100))
+    rows = [(1, text), (2, text + " more"), (2, "a text that only this row has"), (None, "x " + text)]
+    left = jaccard_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(left) == 2 and (2, "a text that only this row has") in [tuple(row) for row in left]
