@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that source, language and topic meet their shares of tokens."""
-    return source_mixing.sample_mix(docs).select(*[f"`{name}`" for name in docs.columns])
+    return source_mixing.sample_mix(docs, repeat=False).select(*[f"`{name}`" for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

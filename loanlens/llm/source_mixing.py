@@ -2,9 +2,10 @@
 
 Tokens are summed per cell of source, language and topic.  The cells' weights
 are then raked: scaled in turn so that each marginal meets its target shares,
-until all of them hold together.  A document is sampled with the probability
-its cell's weight calls for, so the expected token shares of the sample are the
-targets on every marginal.
+until all of them hold together.  A document is sampled as often as its cell's
+weight calls for within a budget of tokens, so the expected token shares of the
+sample are the targets on every marginal.  Documents of a cell that has fewer
+tokens than it is to contribute are repeated.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from loanlens.llm.storage import stored
 DIMENSIONS = ("source", "lang", "topic")
 #: Shares are drawn towards equality by this power when no targets are given.
 TEMPERATURE = 0.9
+#: Tokens of the sample as a part of those present, unless a budget is given.
+SAMPLED_PART = 0.6
 #: Raking ends when no share is off its target by more than this part of it.
 TOLERANCE = 2e-3
 MOST_SWEEPS = 12
@@ -87,12 +90,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return weighted
 
 
-def sampling_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = None) -> DataFrame:
-    """``docs`` with ``_topic``, ``_tokens`` and ``_probability``, the calibrated chance to be sampled.
+def sampling_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
+                           budget: int | None = None) -> DataFrame:
+    """``docs`` with ``_topic``, ``_tokens``, ``_times`` and ``_probability``.
 
-    The cell that needs the most weight for its tokens is kept whole; all
-    others are thinned in proportion.  Without ``targets``, the present shares
-    are tempered.  Null sources and languages are values like any other.
+    ``_times`` is how often a document is expected in a sample of ``budget``
+    tokens (``SAMPLED_PART`` of those present by default), ``_probability`` its
+    chance to be sampled at all.  A rare cell is kept whole and does not change
+    what is sampled of the others.  Without ``targets``, the present shares are
+    tempered.  Null sources and languages are values like any other.
     """
     described = docs.withColumns({"_topic": topic_of(F.coalesce("text", F.lit(""))), "_tokens": token_count(F.col("text"))})
     keys = {"source": "source", "lang": "lang", "topic": "_topic"}
@@ -101,21 +107,32 @@ def sampling_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None
     weighted = rake(cells, targets or {name: tempered_targets(cells, name) for name in DIMENSIONS})
     density = weighted.select(*[F.col(name).alias(f"_cell_{name}") for name in DIMENSIONS],
                               (F.col("weight") / F.col("tokens")).alias("_density"))
-    highest = density.agg(F.max("_density")).first()[0] or 1.0
+    weight, tokens = weighted.agg(F.sum("weight"), F.sum("tokens")).first()
+    scale = (SAMPLED_PART * (tokens or 0) if budget is None else budget) / (weight or 1.0)
     if cells.count() <= MOST_BROADCAST_CELLS:
         density = F.broadcast(density)
     matches = reduce(lambda a, b: a & b, [F.col(column).eqNullSafe(F.col(f"_cell_{name}"))
                                           for name, column in keys.items()])
-    return (described.join(density, matches).withColumn("_probability", F.col("_density") / highest)
+    times = F.col("_density") * scale
+    return (described.join(density, matches).withColumns({"_times": times, "_probability": F.least(times, F.lit(1.0))})
             .drop("_density", *[f"_cell_{name}" for name in DIMENSIONS]))
 
 
-def sample_mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
+def sample_mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0,
+               budget: int | None = None, repeat: bool = True) -> DataFrame:
     """Sample ``docs`` so that its expected token shares meet the targets.
 
+    The sample has about ``budget`` tokens.  Documents that are needed more
+    than once are repeated; without ``repeat`` they are taken once, and their
+    cells fall short of their targets by the rest.
+
     The draw depends on ``doc_id`` and ``seed`` only, so a rerun takes the same
     documents, and rows that repeat a ``doc_id`` are taken or left together.
     An empty table gives an empty sample.
     """
-    drawn = sampling_probabilities(docs, targets)
-    return drawn.where(uniform(seed, "mix", F.col("doc_id")) < F.col("_probability"))
+    draw = uniform(seed, "mix", F.col("doc_id"))
+    drawn = sampling_probabilities(docs, targets, budget).where(draw < F.col("_probability"))
+    if repeat:
+        copies = F.sequence(F.lit(1), F.greatest(F.ceil(F.col("_times") - draw), F.lit(1)).cast("int"))
+        drawn = drawn.withColumn("_copy", F.explode(copies)).drop("_copy")
+    return drawn.drop("_times")

@@ -42,3 +42,14 @@ def test_odd_rows(spark):
     drawn = source_mixing.sampling_probabilities(docs)
     assert drawn.count() == 5 and drawn.where("_probability > 0 AND _probability <= 1.0000001").count() == 5
     assert source_mixing.sample_mix(docs.limit(0)).count() == 0
+
+
+def test_a_rare_source_does_not_thin_the_others(spark):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "'some plain words' AS text", "'en' AS lang",
+                                         "CASE WHEN id = 0 THEN 'rare' ELSE 'usual' END AS source")
+    shares = spark.createDataFrame([("rare", 0.01), ("usual", 0.99)], "source string, share double")
+    counts = {row.source: row["count"] for row in source_mixing.sample_mix(docs, {"source": shares})
+              .groupBy("source").count().collect()}
+    assert 2_200 < counts["usual"] < 2_550 and counts["rare"] in (23, 24, 25)
+    once = source_mixing.sample_mix(docs, {"source": shares}, repeat=False)
+    assert once.where("source = 'rare'").count() == 1 and 2_200 < once.count() < 2_550
