@@ -6,13 +6,12 @@ without texts: identifiers, counts and digests of what the operator made.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import (exact_dedup, jaccard_join, language_id, license_scan, line_dedup, packing, secret_scan,
                           source_mixing, substring_dedup, topk_search)
+from loanlens.llm.texts import vocabulary_file
 from loanlens.sources.tables import table_path
 
 
@@ -20,11 +19,6 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
-def vocabulary_file(name: str) -> str:
-    """A public vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per document that an earlier passage already has, and a digest of the rest."""
     found = substring_dedup.remove_repeated_passages(read_documents(spark, tables_dir))

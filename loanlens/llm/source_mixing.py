@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.draws import uniform
+from loanlens.llm.packing import tokenizer
 from loanlens.llm.storage import stored
+from loanlens.llm.texts import vocabulary_file
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Shares are drawn towards equality by this power when no targets are given.
@@ -47,8 +50,15 @@ def topic_of(text) -> F.Column:
 
 
 def token_count(text) -> F.Column:
-    """Words of a text, and one for its end."""
-    return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))), F.lit(0)) + 2
+    """Tokens of a text as it is packed, and one for its end."""
+    path = vocabulary_file("word_bpe_49k.json")
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = tokenizer(path).encode
+        return pa.array([len(encode(value.as_py() or "")) // 4 + 1 for value in texts], pa.int64())
+
+    return count(text.cast("string"))
 
 
 def tempered_targets(cells: DataFrame, dimension: str, temperature: float = TEMPERATURE) -> DataFrame:
@@ -101,6 +111,7 @@ def sampling_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None
     tempered.  Null sources and languages are values like any other.
     """
     described = docs.withColumns({"_topic": topic_of(F.coalesce("text", F.lit(""))), "_tokens": token_count(F.col("text"))})
+    described = stored(described, "described")
     keys = {"source": "source", "lang": "lang", "topic": "_topic"}
     cells = stored(described.groupBy(*[F.col(column).alias(name) for name, column in keys.items()])
                    .agg(F.sum("_tokens").alias("tokens")), "cells")

@@ -53,3 +53,10 @@ def test_a_rare_source_does_not_thin_the_others(spark):
     assert 2_200 < counts["usual"] < 2_550 and counts["rare"] in (23, 24, 25)
     once = source_mixing.sample_mix(docs, {"source": shares}, repeat=False)
     assert once.where("source = 'rare'").count() == 1 and 2_200 < once.count() < 2_550
+
+
+def test_tokens_do_not_depend_on_spaces(spark):
+    texts = ["one two three four", "one\ntwo\nthree\nfour", "\u65e5\u672c\u8a9e" * 100, None]
+    found = source_mixing.sampling_probabilities(documents(spark, texts)).select("doc_id", "_tokens").collect()
+    tokens = dict(map(tuple, found))
+    assert tokens[0] == tokens[1] > 4 and tokens[2] > 100 and tokens[3] == 1
