@@ -1,4 +1,4 @@
-"""The operators applied to the ``documents`` and ``embeddings`` tables of a folder.
+"""The operators applied to the ``documents``, ``embeddings`` and ``pages`` tables of a folder.
 
 Each job takes a Spark session and a table folder and returns its result
 without texts: identifiers, counts and digests of what the operator made.
@@ -6,11 +6,13 @@ without texts: identifiers, counts and digests of what the operator made.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import (exact_dedup, jaccard_join, language_id, license_scan, line_dedup, packing, secret_scan,
-                          source_mixing, substring_dedup, topk_search)
+from loanlens.llm import (exact_dedup, jaccard_join, language_id, license_scan, line_dedup, main_text, packing,
+                          secret_scan, source_mixing, substring_dedup, topk_search, vector_codes, whitening)
 from loanlens.llm.texts import vocabulary_file
 from loanlens.sources.tables import table_path
 
@@ -110,3 +112,34 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles reach a Jaccard similarity of 0.8."""
     return jaccard_join.near_duplicates(read_documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 directions of largest variance, one row per component."""
+    levels, width = whitening.vector_levels(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    model = whitening.fit_whitening(levels, width, components=16)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return (whitening.whiten(levels, width, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight entries of learned codebooks, with what that loses per vector and per label."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    coded, codebooks = vector_codes.compress_vectors(vectors, keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda entry: F.lpad(F.lower(F.hex(entry.cast("long"))), 2, "0")), "")
+    found = coded.select("vec_id", "label", code.alias("code"),
+                         F.aggregate("errors", F.lit(0).cast("long"), lambda total, error: total + error).alias("error"))
+    per_label = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return (found.join(per_label, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_main_text(spark.read.parquet(table_path(tables_dir, "pages")))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.session import new_work_path
 
@@ -14,6 +14,37 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     use, which iterative jobs need: estimates would otherwise multiply with
     every join of every round.
     """
-    path = new_work_path(df.sparkSession, name)
+    return _write(df, new_work_path(df.sparkSession, name))
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class ScratchTables:
+    """Stored tables that are deleted at the end of a ``with`` block, or earlier by ``drop``."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_work_path(self._spark, name)
+        table = _write(df, path)
+        self._written.append((table, path))
+        return table
+
+    def drop(self, table: DataFrame | None) -> None:
+        """Delete the files of a table that this object has stored."""
+        for entry in [entry for entry in self._written if entry[0] is table]:
+            self._written.remove(entry)
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(entry[1])
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def __enter__(self) -> ScratchTables:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for table, _ in list(self._written):
+            self.drop(table)
