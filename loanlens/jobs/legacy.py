@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.merge import upsert_latest
-from loanlens.sources import catalog, legacy_lines, tables
+from loanlens.sources import catalog, legacy_lines, tables, versions
 
 DATABASE = "lending_legacy"
 LEGACY_NAMES = ["customers", "loan_applications", "loan_repayments"]
@@ -100,14 +100,16 @@ def merge_batch(spark: SparkSession, records: DataFrame, table: str = CURRENT_RE
 
 
 def merge_legacy_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every legacy repayment record into a fresh current table; return its rows.
+    """Upsert every legacy repayment record into the current table; return its rows.
 
-    The table is dropped first so the result depends only on the given
-    lines; merging more batches later keeps the latest version of each id.
+    The table lasts from call to call, and each merge switches it to a
+    finished new version.  A table filled from another folder is replaced.
     """
     lines = tables.legacy_export_lines(spark, tables_dir)
-    catalog.drop_table(spark, CURRENT_REPAYMENTS)
+    if versions.source_of(spark, CURRENT_REPAYMENTS) != tables_dir:
+        catalog.drop_table(spark, CURRENT_REPAYMENTS)
     merged = merge_batch(spark, legacy_lines.repayment_records(lines))
+    versions.note_source(spark, CURRENT_REPAYMENTS, tables_dir)
     data_cols = [c for c in merged.columns if c not in ("arrived_at", "file_name", "line_number")]
     return merged.select(*data_cols)
 

@@ -1,12 +1,10 @@
-"""Keyed upsert into a bucketed table: only the incoming batch is shuffled.
+"""Keyed merges of new records into an existing table.
 
-The current table is stored bucketed (and sorted) by its key.  A merge
-hash-partitions the batch into the same number of buckets, keeps the latest
-version of each key within the batch, and full-outer-joins it to the
-table's buckets, which Spark reads already partitioned and sorted; the
-winner of each key is then written back with the same bucketing.  The
-merged rows are checkpointed first, so the table's own files are never
-read while being replaced.
+``upsert_latest`` keeps one row per key in a bucketed table: a merge
+hash-partitions the batch into the table's buckets and full-outer-joins it to
+them, so only the batch is shuffled.  ``replace_by_key`` works on tables
+whose other rows must stay as they are, repeated ones included.  Both write
+a finished new version before the table changes.
 """
 
 from __future__ import annotations
@@ -14,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.session import cut_lineage
-from loanlens.sources.catalog import table_location
-
+from loanlens.sources.versions import publish
 
 
 def table_buckets(spark: SparkSession, table: str) -> int | None:
@@ -27,17 +23,16 @@ def table_buckets(spark: SparkSession, table: str) -> int | None:
     return None
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str], buckets: int) -> DataFrame:
-    """One row per non-null key: the greatest ``order`` tuple wins; hash-partitioned into ``buckets``."""
+def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per non-null ``key``: the greatest ``order`` tuple wins, then the greatest row."""
     values = [c for c in df.columns if c != key]
     ranked = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values if c not in order]))
-    return (df.where(F.col(key).isNotNull()).repartition(buckets, key)
-            .groupBy(key).agg(ranked.alias("_v"))
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(ranked.alias("_v"))
             .select(key, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
 
 def upsert_latest(spark: SparkSession, table: str, records: DataFrame, key: str, order: list[str],
-                  buckets: int | None = None, path: str | None = None) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Insert new keys and replace existing ones when the record's ``order`` tuple is greater.
 
     A new table gets ``buckets`` buckets (default: the session's shuffle
@@ -49,7 +44,7 @@ def upsert_latest(spark: SparkSession, table: str, records: DataFrame, key: str,
     exists = spark.catalog.tableExists(table)
     buckets = (table_buckets(spark, table) if exists else None) or buckets or int(
         spark.conf.get("spark.sql.shuffle.partitions"))
-    incoming = latest_per_key(records, key, order, buckets)
+    incoming = latest_per_key(records.repartition(buckets, key), key, order)
     if exists:
         current = spark.table(table).select(*columns)
         joined = current.alias("cur").join(incoming.alias("new"), key, "full_outer")
@@ -61,8 +56,17 @@ def upsert_latest(spark: SparkSession, table: str, records: DataFrame, key: str,
                                       for c in columns if c != key])
     else:
         merged = incoming
-    merged = cut_lineage(merged.select(*columns))
-    location = path or table_location(spark, table)
-    (merged.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
-     .option("path", location).saveAsTable(table))
-    return spark.table(table)
+    return publish(merged.select(*columns), table, key, buckets)
+
+
+def replace_by_key(current: DataFrame, records: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """``current`` with all rows of every ``key`` found in ``records`` replaced by one record.
+
+    Of several records with one key, the greatest ``order`` tuple counts; it
+    replaces the rows whole, nulls included, and new keys are added.  Records
+    without a key are dropped.  All other rows stay, repeated ones too.
+    Merging the same records again changes nothing.
+    """
+    latest = latest_per_key(records, key, order).select(*current.columns)
+    untouched = current.join(latest.select(key), key, "left_anti").select(*current.columns)
+    return untouched.unionByName(latest)
