@@ -57,12 +57,15 @@ def run_delinquency_rates(spark: SparkSession, repayments_stream: DataFrame, cus
     """Process all available repayments into ``rates_table``; return the table.
 
     ``state_root`` holds the checkpoint and the per-batch counts; reuse it to
-    resume after a stop.
+    resume after a stop.  The table is set to the latest counts even when
+    nothing new has arrived, as another application may not know it yet.
     """
     weights_path = f"{state_root}/owner_weights"
     owner_weights(apps, customers, "product_type").write.mode("overwrite").parquet(weights_path)
     sink = RatesSink(weights_path, f"{state_root}/counts", rates_table)
     run_to_end(repayments_stream, sink, f"{state_root}/checkpoint")
-    # The sink wrote through the stream's own session; drop this session's cached listing.
-    spark.catalog.refreshTable(rates_table)
+    latest = latest_batch_before(spark, sink.counts_root)
+    counts = (spark.createDataFrame([], "product_type string, delinquency_bucket string, count bigint") if latest is None
+              else spark.read.parquet(f"{sink.counts_root}/batch_id={latest}"))
+    catalog.write_table(rates_from_counts(counts), rates_table)
     return spark.table(rates_table)

@@ -1,7 +1,7 @@
 """Streaming loads of legacy export lines and newer export files.
 
-* ``run_repayment_load`` appends newly arrived repayment lines to the legacy
-  repayments folder.  Lines already loaded by an earlier batch (a file
+* ``run_repayment_load`` appends newly arrived repayment lines to a legacy
+  repayments table, and lines it cannot bind to a table beside it.  Lines already loaded by an earlier batch (a file
   delivered again) are removed by an anti join against the keys the earlier
   batches wrote, so a redelivery any time later adds nothing.
 * ``run_monthly_collections`` keeps monthly totals of on-time repayment
@@ -9,7 +9,7 @@
   the month following the due month), applied before de-duplication against
   the keys earlier batches counted, so it does not depend on how lines fall
   into batches or on the order files are processed.
-* ``run_export_load`` loads whole quoted CSV export files; file names are
+* ``run_export_load`` appends whole quoted CSV export files to a table; file names are
   de-duplicated in the state store (one small entry per file).
 """
 
@@ -17,10 +17,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.functions.columns import strict_date
-from loanlens.sources import legacy_lines, quoted_csv
-from loanlens.streaming.runner import batch_folders, latest_batch_before, run_to_end
+from loanlens.schemas import LEGACY_TABLES, LOAN_APPLICATIONS
+from loanlens.sources import catalog, legacy_lines, quoted_csv
+from loanlens.streaming.runner import batch_folders, latest_batch_before, run_to_end, table_over_batches
+
+QUARANTINE = ("file_name string, line_number bigint, line string, expected_fields int, found_fields int, "
+              "reason string")
+MONTHLY_TOTALS = "month string, records bigint, amount_due decimal(20,2), amount_paid decimal(20,2)"
+
 
 def _month_folder(file_name):
     """The export month of a file name, or ``unknown`` when the name carries none."""
@@ -67,15 +74,16 @@ class RepaymentLoadSink:
          .write.mode("overwrite").partitionBy("file_month").parquet(f"{self.quarantine_root}/batch_id={batch_id}"))
 
 
-def run_repayment_load(spark: SparkSession, lines_stream: DataFrame, state_root: str) -> DataFrame:
-    """Load all available lines; return the legacy repayments loaded so far (7 columns)."""
+def run_repayment_load(spark: SparkSession, lines_stream: DataFrame, table: str, state_root: str) -> DataFrame:
+    """Append all new lines to ``table`` and, where they don't fit, to ``<table>_quarantine``; return the table.
+
+    ``state_root`` holds the checkpoint and the files of both tables; reuse it
+    to load only what has arrived since.
+    """
     sink = RepaymentLoadSink(f"{state_root}/loan_repayments", f"{state_root}/quarantine")
     run_to_end(lines_stream, sink, f"{state_root}/checkpoint")
-    loaded = batch_folders(spark, sink.target_root)
-    cols = [f.name for f in legacy_lines.LEGACY_TABLES["loan_repayments"].fields]
-    if loaded is None:
-        return spark.createDataFrame([], legacy_lines.LEGACY_TABLES["loan_repayments"])
-    return loaded.select(*cols)
+    table_over_batches(spark, f"{table}_quarantine", sink.quarantine_root, StructType.fromDDL(QUARANTINE))
+    return table_over_batches(spark, table, sink.target_root, LEGACY_TABLES["loan_repayments"])
 
 
 def on_time_records(lines: DataFrame) -> DataFrame:
@@ -109,8 +117,6 @@ class MonthlyCollectionsSink:
         self.keys_root, self.totals_root, self.table = keys_root, totals_root, table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from loanlens.sources import catalog
-
         spark = batch.sparkSession
         records = (on_time_records(batch).withColumn("file_month", _month_folder(F.col("file_name")))
                    .dropDuplicates(["file_name", "line_number"]))
@@ -145,8 +151,10 @@ def run_monthly_collections(spark: SparkSession, lines_stream: DataFrame, table:
     """Process all available export lines into the monthly totals ``table``; return it."""
     sink = MonthlyCollectionsSink(f"{state_root}/keys", f"{state_root}/totals", table)
     run_to_end(lines_stream, sink, f"{state_root}/checkpoint")
-    # The sink wrote through the stream's own session; drop this session's cached listing.
-    spark.catalog.refreshTable(table)
+    latest = latest_batch_before(spark, sink.totals_root)
+    totals = (spark.createDataFrame([], MONTHLY_TOTALS) if latest is None
+              else spark.read.parquet(f"{sink.totals_root}/batch_id={latest}"))
+    catalog.write_table(totals, table)
     return spark.table(table)
 
 
@@ -161,14 +169,9 @@ class ExportLoadSink:
          .write.mode("overwrite").parquet(f"{self.target_root}/batch_id={batch_id}"))
 
 
-def run_export_load(spark: SparkSession, files_stream: DataFrame, state_root: str) -> DataFrame:
-    """Load every export file not loaded before; return all applications loaded so far."""
-    from loanlens.schemas import LOAN_APPLICATIONS
-
+def run_export_load(spark: SparkSession, files_stream: DataFrame, table: str, state_root: str) -> DataFrame:
+    """Append the records of every export file not loaded before to ``table``; return the table."""
     new_files = files_stream.dropDuplicates(["file_name"])
     sink = ExportLoadSink(f"{state_root}/loan_applications")
     run_to_end(new_files, sink, f"{state_root}/checkpoint")
-    loaded = batch_folders(spark, sink.target_root)
-    if loaded is None:
-        return spark.createDataFrame([], LOAN_APPLICATIONS)
-    return loaded.select(*[f.name for f in LOAN_APPLICATIONS.fields])
+    return table_over_batches(spark, table, sink.target_root, LOAN_APPLICATIONS)

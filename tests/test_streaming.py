@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens import schemas
-from loanlens.jobs import analytics, exports, legacy
+from loanlens.jobs import analytics, exports, legacy, streams
 from loanlens.plans.reference import reference_sql
 from loanlens.sources import tables
 from loanlens.streaming import delinquency, legacy as legacy_streams
+from loanlens.streaming.runner import state_folder
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_root, tables_folder
 
@@ -99,7 +100,7 @@ def test_repayment_load_resume_replay_and_redelivery(spark, tmp_path):
 
     def run():
         stream = tables.stream_parquet(spark, landing, schemas.LEGACY_EXPORT_LINES, max_files_per_trigger=2)
-        return legacy_streams.run_repayment_load(spark, stream, state)
+        return legacy_streams.run_repayment_load(spark, stream, "lending_legacy.load_test", state)
 
     _move(files[:3], landing)
     run()
@@ -142,7 +143,7 @@ def test_export_load_resume_and_no_double_load(spark, tmp_path):
 
     def run():
         stream = tables.stream_parquet(spark, landing, schemas.APPLICATION_EXPORT_FILES, max_files_per_trigger=1)
-        return legacy_streams.run_export_load(spark, stream, state)
+        return legacy_streams.run_export_load(spark, stream, "lending.load_test", state)
 
     _move(files[:1], landing)
     run()
@@ -161,7 +162,6 @@ def test_export_load_resume_and_no_double_load(spark, tmp_path):
 
 @pytest.mark.parametrize("job", ["streaming_delinquency_rates", "incremental_repayment_load"])
 def test_registered_stream_jobs_match_batch(spark, job):
-    from loanlens.jobs import streams
     tables_dir = os.path.join(data_root(), "sf0.01")
     got = getattr(streams, job)(spark, tables_dir)
     batch = {"streaming_delinquency_rates": analytics.delinquency_rates,
@@ -181,3 +181,43 @@ def test_monthly_deadline_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert earliest == {"UTC": "2024-02", "America/Los_Angeles": "2024-02"}
+
+
+BATCH_JOBS = {"streaming_delinquency_rates": ("loan_repayments", analytics.delinquency_rates),
+              "streaming_monthly_collections": ("legacy_export_lines", None),
+              "incremental_repayment_load": ("legacy_export_lines", legacy.load_legacy_repayments),
+              "incremental_export_load": ("application_export_files", exports.load_application_exports)}
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS)
+def test_a_second_call_takes_in_only_new_files(spark, tmp_path, job):
+    """The job of a folder is called, gets new files, is called again, and once more with nothing new."""
+    name, batch_job = BATCH_JOBS[job]
+    source = tables_folder("sf0.1" if name == "application_export_files" else "odd")
+    for other in ("customers", "loan_applications"):
+        os.symlink(f"{source}/{other}.parquet", tmp_path / f"{other}.parquet")
+    landing, files = _staged(tmp_path, name, 3, folder=os.path.basename(source))
+    os.rename(landing, tables.table_path(str(tmp_path), name))
+    landing = tables.table_path(str(tmp_path), name)
+    run = getattr(streams, job)
+
+    def read_files():
+        """Input files per finished batch, from the checkpoint's source log."""
+        state = state_folder(spark, {"incremental_repayment_load": "repayment_load", "incremental_export_load": "export_load"}
+                             .get(job, job.removeprefix("streaming_")), landing)
+        logs = [path for path in glob.glob(f"{state}/checkpoint/sources/0/[0-9]*") if not path.endswith(".compact")]
+        return [open(path).read().count('"path"') for path in sorted(logs, key=lambda path: int(os.path.basename(path)))]
+
+    _move(files[:1], landing)
+    first = run(spark, str(tmp_path)).count()
+    assert read_files() == [1]
+    _move(files[1:], landing)
+    whole = run(spark, str(tmp_path)).collect()
+    assert read_files() == [1, 2]
+    again = run(spark, str(tmp_path))
+    assert read_files() == [1, 2] and first > 0
+    assert sorted(map(str, again.collect())) == sorted(map(str, whole))
+    if batch_job:
+        assert sorted(map(str, batch_job(spark, str(tmp_path)).collect())) == sorted(map(str, whole))
+    else:
+        _same(again, job, str(source))
