@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import joins
-from loanlens.plans import delinquency, portfolio, scorecard
+from loanlens.plans import delinquency, loan_history, portfolio, scorecard
 from loanlens.sources import catalog, tables
 
 SCORECARD_TABLE = "lending.customer_scorecard"
@@ -191,3 +191,25 @@ def collection_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def portfolio_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, a, r = _core(spark, tables_dir)
     return portfolio.portfolio_at_risk(a, r)
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return portfolio.customer_lifetime_value(a, r)
+
+
+# Single loans ---------------------------------------------------------------
+
+def arrears_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return loan_history.arrears_episodes(a, r)
+
+
+def schedule_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return loan_history.schedule_reconciliation(a, r)
+
+
+def monthly_loan_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return loan_history.monthly_loan_positions(a, r)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.operators import joins
 from loanlens.plans import documents
 from loanlens.session import new_work_path
-from loanlens.sources import tables
+from loanlens.sources import catalog, tables
+
+UNREAD_FORMS = "lending.unread_application_forms"
 
 
 def _apps_customers(spark: SparkSession, tables_dir: str):
@@ -39,6 +41,13 @@ def scan_stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.scan_documents(spark.read.parquet(path))
 
 
+def extract_application_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the forms, then read their fields back; other documents go to a table of their own."""
+    docs, _ = _store(spark, tables_dir)
+    catalog.write_table(docs.where(~documents.follows_form()).select("name", "body"), UNREAD_FORMS)
+    return documents.read_forms(docs.select("name", "body"))
+
+
 def wrap_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.wrap_descriptions(tables.applications(spark, tables_dir))
 

@@ -12,9 +12,9 @@ from loanlens.sources import tables
 
 def check_application_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     costs = tables.marketing_costs(spark, tables_dir)
-    rules = quality.application_rules(quality.domain_values(costs, "product_type"),
-                                      quality.domain_values(costs, "channel"))
-    return quality.check_rules(tables.applications(spark, tables_dir), rules)
+    apps = quality.with_domain_check(tables.applications(spark, tables_dir), "product_type", costs, "product_type")
+    apps = quality.with_domain_check(apps, "application_channel", costs, "channel")
+    return quality.check_rules(apps, quality.application_rules())
 
 
 def check_repayment_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

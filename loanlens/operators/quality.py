@@ -11,17 +11,10 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import canonical_status
 
-# Domain lists taken from a dimension table are collected to the driver only
-# below this size, which a cost grid of channels times products never nears.
-MAX_DOMAIN_VALUES = 10_000
-
-
-def domain_values(df: DataFrame, column: str) -> list:
-    """Distinct non-null values of a dimension column, with a size check."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct().limit(MAX_DOMAIN_VALUES + 1).collect()
-    if len(values) > MAX_DOMAIN_VALUES:
-        raise ValueError(f"{column} has more than {MAX_DOMAIN_VALUES} distinct values; not a domain list")
-    return [row[0] for row in values]
+def with_domain_check(df: DataFrame, column: str, domain: DataFrame, domain_column: str) -> DataFrame:
+    """``df`` with ``<column>_known``: true where ``domain`` has the value, else null."""
+    known = domain.select(F.col(domain_column).alias(column)).distinct().withColumn(f"{column}_known", F.lit(True))
+    return df.join(known, column, "left")
 
 
 def check_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
@@ -36,8 +29,8 @@ def check_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def application_rules(products: list[str], channels: list[str]) -> list[tuple[str, Column]]:
-    """Quality rules of the loan applications table."""
+def application_rules() -> list[tuple[str, Column]]:
+    """Quality rules of the loan applications table, with its products and channels checked against their domains."""
     c = F.col
     approved = c("application_status") == "Approved"
     both_set = c("approval_date").isNotNull() & c("disbursement_date").isNotNull()
@@ -46,8 +39,8 @@ def application_rules(products: list[str], channels: list[str]) -> list[tuple[st
         ("application_id_not_null", c("application_id").isNotNull()),
         ("customer_id_not_null", c("customer_id").isNotNull()),
         ("status_allowed", c("application_status").isin("Approved", "Rejected", "Pending")),
-        ("product_allowed", c("product_type").isin(*products)),
-        ("channel_allowed", c("application_channel").isin(*channels)),
+        ("product_allowed", c("product_type_known")),
+        ("channel_allowed", c("application_channel_known")),
         ("amount_range", c("loan_amount").between(F.lit(1000).cast("decimal(10,2)"),
                                                   F.lit(100000).cast("decimal(10,2)"))),
         ("cost_range", c("marketing_cost").between(F.lit(50).cast("decimal(10,2)"),

@@ -9,15 +9,24 @@ billions of small files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import format_currency, loan_description, wrap_words
+from loanlens.functions.columns import format_currency, loan_description, strict_date, wrap_words
 from loanlens.operators.joins import application_details
+from loanlens.schemas import MONEY
 
 TITLE = "LOAN APPLICATION FORM"
 FOOTER = "INTERNAL USE ONLY - CONFIDENTIAL"
 WRAP_WIDTH = 80
+NAME_PREFIX = "loan_application_"
+#: How the lines of a form begin: those before the description, and those after it.
+HEAD_LABELS = [TITLE, "Personal Information", "Full Name: ", "Email: ", "Phone Number: ", "Application Details",
+               "Application Date: ", "Product Type: ", "Sub-product: ", "Requested Amount: $", "Loan Description:"]
+TAIL_LABELS = ["Application Channel: ", FOOTER]
 
 
 def _text(c):
@@ -88,3 +97,38 @@ def store_documents(docs: DataFrame, path: str) -> str:
 def scan_documents(store: DataFrame) -> DataFrame:
     """One metadata row per stored document: its name and body size in UTF-8 bytes."""
     return store.select("name", F.octet_length("body").cast("bigint").alias("length"))
+
+
+def follows_form(body="body") -> Column:
+    """Whether a document has all the lines of an application form, in order."""
+    lines = F.split(body, "\n", -1)
+    checks = [F.get(lines, F.lit(place)).startswith(label) for place, label in enumerate(HEAD_LABELS)]
+    checks += [F.try_element_at(lines, F.lit(place - len(TAIL_LABELS))).startswith(label)
+               for place, label in enumerate(TAIL_LABELS)]
+    long_enough = F.size(lines) >= len(HEAD_LABELS) + len(TAIL_LABELS)
+    return F.coalesce(reduce(and_, checks, long_enough), F.lit(False))
+
+
+def read_forms(docs: DataFrame) -> DataFrame:
+    """The fields of every document that follows the form, from its name and text alone.
+
+    Fields are read as printed; empty ones are null.  A date or amount that
+    isn't one is null, too.
+    """
+    lines = F.split("body", "\n", -1)
+
+    def field(place: int, labels: list[str]) -> Column:
+        line = F.try_element_at("lines", F.lit(place + 1 if labels is HEAD_LABELS else place - len(labels)))
+        return F.nullif(F.substr(line, F.lit(len(labels[place]) + 1)), F.lit(""))
+
+    head = {label: field(place, HEAD_LABELS) for place, label in enumerate(HEAD_LABELS)}
+    described = F.size("lines") - len(HEAD_LABELS) - len(TAIL_LABELS)
+    description = F.array_join(F.slice("lines", F.lit(len(HEAD_LABELS) + 1), described), " ")
+    return docs.where(follows_form()).select("name", lines.alias("lines")).select(
+        F.regexp_replace("name", f"^{NAME_PREFIX}", "").alias("application_id"),
+        head["Full Name: "].alias("full_name"), head["Email: "].alias("email"),
+        head["Phone Number: "].alias("phone_number"), strict_date(head["Application Date: "]).alias("application_date"),
+        head["Product Type: "].alias("product_type"), head["Sub-product: "].alias("sub_product"),
+        F.regexp_replace(head["Requested Amount: $"], ",", "").try_cast(MONEY).alias("requested_amount"),
+        F.when(described > 0, description).alias("description"),
+        field(0, TAIL_LABELS).alias("application_channel"))

@@ -195,12 +195,31 @@ def channel_acquisition_cost(apps: DataFrame) -> DataFrame:
 def current_repayments(repayments: DataFrame) -> DataFrame:
     """One row per repayment: exact repeats count once, and of corrected ones the version furthest past due.
 
-    Rows without a ``repayment_id`` are told apart by their values.
+    Between versions equally late, the least amount paid wins, then the latest
+    date, the greatest amount due and the greatest loan.  Rows without a
+    ``repayment_id`` are told apart by their values.
     """
-    columns = ["days_past_due", "amount_paid", "amount_due", "repayment_date", "loan_id", "payment_status"]
-    unnamed = F.when(F.col("repayment_id").isNull(), F.xxhash64(*columns))
-    latest = repayments.groupBy("repayment_id", unnamed.alias("_unnamed")).agg(F.max(F.struct(*columns)).alias("_row"))
-    return latest.select("repayment_id", "_row.*")
+    values = ["days_past_due", "amount_paid", "repayment_date", "amount_due", "loan_id", "payment_status"]
+    unnamed = F.when(F.col("repayment_id").isNull(), F.xxhash64(*values))
+    worst = F.struct("days_past_due", (-F.col("amount_paid")).alias("unpaid"), *values[1:])
+    latest = repayments.groupBy("repayment_id", unnamed.alias("_unnamed")).agg(F.max(worst).alias("_row"))
+    return latest.select("repayment_id", *[f"_row.{name}" for name in values])
+
+
+def customer_lifetime_value(apps: DataFrame, repayments: DataFrame) -> DataFrame:
+    """What each customer has repaid less the marketing spent on their applications, per acquisition channel.
+
+    Repeated applications count once, and a repayment counts once per row
+    even if several of its applications lead to it.
+    """
+    per_loan = current_repayments(repayments).groupBy(F.col("loan_id").alias("application_id")).agg(
+        F.sum("amount_paid").alias("paid"))
+    owners = apps.distinct().groupBy("customer_id", "application_channel", "application_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("marketing_cost").alias("cost"))
+    value = owners.join(per_loan, "application_id", "left").groupBy("customer_id", "application_channel").agg(
+        F.sum("rows").alias("applications"), F.coalesce(F.sum("paid"), F.lit(0)).cast(SUM_TYPE).alias("amount_paid"),
+        F.sum("cost").cast(SUM_TYPE).alias("marketing_cost"))
+    return value.withColumn("margin", (F.col("amount_paid") - F.col("marketing_cost")).cast(SUM_TYPE))
 
 
 def outstanding_exposure(apps: DataFrame, repayments: DataFrame) -> DataFrame:

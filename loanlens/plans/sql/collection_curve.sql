@@ -2,8 +2,8 @@
 WITH current_repayments AS (
     SELECT DISTINCT * FROM loan_repayments
     QUALIFY repayment_id IS NULL OR row_number() OVER (
-        PARTITION BY repayment_id ORDER BY days_past_due DESC NULLS LAST, amount_paid DESC NULLS LAST,
-        amount_due DESC NULLS LAST, repayment_date DESC NULLS LAST, loan_id DESC NULLS LAST,
+        PARTITION BY repayment_id ORDER BY days_past_due DESC NULLS LAST, amount_paid,
+        repayment_date DESC NULLS LAST, amount_due DESC NULLS LAST, loan_id DESC NULLS LAST,
         payment_status DESC NULLS LAST) = 1
 ),
 pairs AS (

@@ -132,3 +132,12 @@ def test_random_quoted_files_parse_like_python_csv(spark):
     got = sorted((tuple(r) for r in quoted_csv.parse_export_files(df).collect()), key=_text_key)
     expected = sorted((row for _, body in files for row in _python_parse(body)), key=_text_key)
     assert got == expected
+
+
+def test_raw_file_quotes_only_what_needs_it(spark, tmp_path):
+    # Made-up values: outer spaces, an empty text, a quote, a comma, a line break and a NULL.
+    values = ["plain", " Approved", "tab\t", "", 'say "yes"', "a,b", "one\ntwo", None]
+    frame = spark.createDataFrame([(n, value) for n, value in enumerate(values)], "id int, `a,b` string").coalesce(1)
+    quoted_csv.export_csv(frame, str(tmp_path / "out"))
+    [file] = (tmp_path / "out").glob("part-*")
+    assert file.read_text() == ('id,"a,b"\n0,plain\n1," Approved"\n2,"tab\t"\n3,""\n4,"say ""yes"""\n5,"a,b"\n6,"one\ntwo"\n7,\n')
