@@ -13,7 +13,9 @@ are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -24,37 +26,50 @@ from loanlens.llm.texts import id_and_text, map_tuples, schema_with_id
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
-#: Distinct words whose token ids a Python worker remembers.
-CACHED_WORDS = 300_000
 #: Sequence numbers of a partition start at its number times this.
 SEQUENCES_PER_PARTITION = 1 << 36
 
 
+#: Latin letters, numbers and signs, whose case and classes are the same in every Unicode version.
+_PLAIN = re.compile(r"[\t\n\r -~\u00a1-\u012f\u0131-\u017f]*+\Z")
+_LETTERS, _NUMBERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u017f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_NUMBERS}]|[^\\s{_LETTERS}{_NUMBERS}]+")
+
+
+def _token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Tokens as the bytes they stand for, the mark of a word's end as a space, in the order of their merges."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    return {bytes(byte_of[c] for c in token.removesuffix("</w>")) + b" " * token.endswith("</w>"): number
+            for token, number in vocabulary.items()}
+
+
 class WordTokenizer:
-    """Token ids of whole texts, remembered by word.
+    """Token ids of whole texts by a lower-case vocabulary that marks the ends of words.
 
-    The vocabulary's pre-tokenizer never joins characters across white space,
-    so the ids of a text are the ids of its space-separated parts in order.
+    Latin texts are cut into words here and merged by a byte-pair encoder in
+    which a space is the end mark.  It gives the ids of the vocabulary's own
+    tokenizer at a fraction of the cost.  All other texts go to that tokenizer.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        self._merger = tiktoken.Encoding(os.path.basename(path), pat_str="[^ ]+ ", special_tokens={},
+                                         mergeable_ranks=_token_bytes(vocabulary))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self._known))
-        if new:
-            if len(self._known) + len(new) > CACHED_WORDS:
-                self._known = {"": b""}
-                new = [word for word in set(words) if word]
-            for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self._known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self._known.__getitem__, words))
+        if "<|" in text or not _PLAIN.match(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        words = _PARTS.findall(text.lower())
+        return self._merger.encode_to_numpy(" ".join(words) + " ").astype("<u4").tobytes() if words else b""
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}

@@ -57,6 +57,18 @@ def test_words_are_tokenized_as_in_the_whole_text(vocabulary):
     assert [encoder.encode(text) for text in texts] == [expected[number][:-4] for number in range(len(texts))]
 
 
+def test_latin_texts_are_merged_like_the_vocabularys_tokenizer(vocabulary):
+    """Every character up to the Latin extensions, random texts and very long words."""
+    rng = np.random.default_rng(8)
+    signs = list("aabcdeeghilmnorstuvwxyzABCÄß'' \n\t0123.,;!?-_²¼ªº×÷¿«łÿ")
+    texts = [f"a{chr(code)}b {chr(code)}{chr(code)}" for code in range(0x300)]
+    texts += ["".join(rng.choice(signs, rng.integers(0, 60))) for _ in range(5_000)]
+    texts += ["".join(rng.choice(list("abcdeghinorst"), 50_000))]
+    expected = whole_ids(vocabulary, enumerate(texts))
+    encoder = packing.WordTokenizer(vocabulary)
+    assert [text for number, text in enumerate(texts) if encoder.encode(text) != expected[number][:-4]] == []
+
+
 def test_null_empty_and_long_texts(spark, vocabulary):
     texts = [None, "", "word " * 9_000, "a", "a"]
     pieces = packing.pack_documents(documents(spark, texts), vocabulary, window=64).collect()
