@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.storage import stored
 from loanlens.llm.texts import byte_texts, map_tuples
 
 #: Keys that a task sorts at a time.
@@ -185,4 +186,6 @@ def with_superseded_parts(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
 
     found = (packed.groupBy("bin").applyInArrow(settle_bin, schema)
              .groupBy("bin").applyInArrow(by_document, "place long, version int, found binary"))
+    # Stored first, so that whole texts are shuffled only if the findings are too large to be sent to them.
+    found = stored(found, "repeated-parts")
     return named.join(found, ["place", "version"], "left").select("doc_id", "text", "found")
