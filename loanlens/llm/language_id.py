@@ -38,6 +38,8 @@ TEXTS_AT_ONCE = 500
 #: Longest piece looked up.
 LONGEST_PIECE = 12
 _START = "▁"
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_BITS = 21
 _WORD = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_WORD)
 
 
@@ -59,6 +61,47 @@ def text_words(text: str | None) -> list[str]:
     return words if any(map(str.isalpha, words)) or any(c.isalpha() for word in words for c in word) else []
 
 
+class PieceTable:
+    """Numbers of pieces by a hash of their characters, which grows by one character at a time."""
+
+    def __init__(self, pieces: dict[str, int]):
+        self.unknown = len(pieces)
+        numbers, starts = {}, set()
+        for piece, number in pieces.items():
+            value = 0
+            for character in piece:
+                value = (value * int(_FACTOR) + ord(character)) % (1 << 64)
+                starts.add(value)
+            numbers[value] = number
+        self._hashes = np.array(sorted(numbers), np.uint64)
+        self._numbers = np.array([numbers[value] for value in sorted(numbers)], np.int64)
+        #: Slots that a piece, or the start of one, falls into; most other strings fall beside them.
+        self._whole, self._started = (np.zeros(1 << _SLOT_BITS, bool) for _ in range(2))
+        self._whole[self._slot(self._hashes)] = True
+        self._started[self._slot(np.array(sorted(starts), np.uint64))] = True
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes ^ hashes >> np.uint64(29)) * _FACTOR >> np.uint64(64 - _SLOT_BITS)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece of each hash, -1 if there is none, and whether a longer piece may start with it."""
+        slots = self._slot(hashes)
+        number = np.full(len(hashes), -1)
+        if len(self._hashes):
+            likely = np.flatnonzero(self._whole[slots])
+            at = np.minimum(np.searchsorted(self._hashes, hashes[likely]), len(self._hashes) - 1)
+            same = self._hashes[at] == hashes[likely]
+            number[likely[same]] = self._numbers[at[same]]
+        return number, self._started[slots]
+
+
+@cache
+def piece_table(path: str) -> PieceTable:
+    """The Python worker's table for a vocabulary file."""
+    return PieceTable(vocabulary(path))
+
+
 @dataclass
 class Lattice:
     """All ways to cut a list of words into pieces.
@@ -75,30 +118,30 @@ class Lattice:
     depth: np.ndarray
 
     @classmethod
-    def of(cls, words: list[str], pieces: dict[str, int]) -> Lattice:
-        unknown = len(pieces)
-        source, target, piece, first, last, depth = [], [], [], [], [], []
-        node = 0
-        for word in words:
-            marked = _START + word
-            length = len(marked)
-            first.append(node)
-            for end in range(1, length + 1):
-                for begin in range(max(0, end - LONGEST_PIECE), end):
-                    number = pieces.get(marked[begin:end])
-                    if number is None:
-                        if end - begin > 1:
-                            continue
-                        number = unknown
-                    source.append(node + begin)
-                    target.append(node + end)
-                    piece.append(number)
-                    depth.append(end)
-            last.append(node + length)
-            node += length + 1
-        order = np.argsort(np.array(depth, np.int32), kind="stable")
-        arrays = (np.array(x, np.int64)[order] for x in (source, target, piece))
-        return cls(*arrays, np.array(first, np.int64), np.array(last, np.int64), np.array(depth, np.int64)[order])
+    def of(cls, words: list[str], pieces: PieceTable) -> Lattice:
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        letters = np.frombuffer("".join(_START + word for word in words).encode("utf-32-le"), np.uint32)
+        word = np.repeat(np.arange(len(words)), lengths)
+        first = np.cumsum(lengths + 1) - lengths - 1
+        node = np.arange(len(letters)) + word  # every word has one node more than letters
+        last = first + lengths
+        edges = []
+        begin = np.arange(len(letters))
+        hashes = np.zeros(len(letters), np.uint64)
+        for length in range(1, LONGEST_PIECE + 1):
+            inside = node[begin] + length <= last[word[begin]]
+            begin = begin[inside]
+            hashes = hashes[inside] * _FACTOR + letters[begin + length - 1]
+            number, continues = pieces.find(hashes)
+            if length == 1:
+                number[number < 0] = pieces.unknown
+            found = number >= 0
+            source = node[begin[found]]
+            edges.append((source, source + length, number[found], source + length - first[word[begin[found]]]))
+            begin, hashes = begin[continues], hashes[continues]
+        source, target, piece, depth = map(np.concatenate, zip(*edges))
+        order = np.argsort(depth.astype(np.int16), kind="stable")
+        return cls(source[order], target[order], piece[order], first, last, depth[order])
 
     def _steps(self) -> list[slice]:
         bounds = np.flatnonzero(np.diff(self.depth, prepend=-1, append=-1))
@@ -213,7 +256,7 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> DataFrame:
                 chosen = np.flatnonzero(langs == lang)
                 if not len(chosen):
                     continue
-                lattice = Lattice.of([found["word"][i] for i in chosen], vocabulary(path))
+                lattice = Lattice.of([found["word"][i] for i in chosen], piece_table(path))
                 counts = np.array(found["n"], float)[chosen]
                 used = lattice.expected_pieces(weights[:, column:column + 1], counts)
                 yield from ((lang, int(piece), float(used[piece])) for piece in np.flatnonzero(used))
@@ -227,7 +270,7 @@ class WordScores:
 
     def __init__(self, model: LanguageModel):
         self._model = model
-        self._pieces = vocabulary(model.vocabulary_path)
+        self._pieces = piece_table(model.vocabulary_path)
         self._clear()
 
     def _clear(self) -> None:
