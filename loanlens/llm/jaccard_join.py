@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.storage import stored
+from loanlens.llm.storage import free_shuffle_files, stored
 from loanlens.llm.texts import byte_texts, id_and_text, map_columns, map_tuples, schema_with_id
 from loanlens.llm.word_hashes import hash_runs, hash_words, spread
 
@@ -34,7 +34,7 @@ FREQUENT = 16
 #: The most frequent ones are sent to every executor, 8 bytes each.  Any list gives right results.
 MOST_FREQUENT = 1_000_000
 #: Shingles of a partition among which repeats are looked for at a time.
-SHINGLES_AT_ONCE = 4_000_000
+SHINGLES_AT_ONCE = 1_000_000
 #: Distinct sets of a partition that are indexed once; later repeats only cost time.
 SETS_REMEMBERED = 1_000_000
 #: Keys of frequent shingles are split by set, to spread large groups of near copies.
@@ -178,9 +178,15 @@ def _pairs(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id``, ``shingles`` (sorted 64-bit hashes) and ``traits`` for each ``set_id`` in ``wanted``."""
-    sources = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = id_and_text(docs).join(sources.select("doc_id"), "doc_id", "left_semi")
+    """``set_id``, ``shingles`` (sorted 64-bit hashes) and ``traits`` for each ``set_id`` in ``wanted``.
+
+    Documents are found by identifier.  Those that share one, or have none,
+    bring sets that nobody asked for, which do no harm.
+    """
+    sources = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("source"))
+    # Stored first, so that texts are not shuffled to meet a list of identifiers that fits every executor.
+    sources = stored(sources.select("source").distinct(), "set-sources")
+    texts = id_and_text(docs).join(sources, F.col("doc_id").eqNullSafe(F.col("source")), "left_semi")
 
     def rows_of(batches):
         for _, set_id, shingles in _sets_of(batches):
@@ -193,11 +199,15 @@ def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame
 
 def similar_pairs(pairs: DataFrame, shingles: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets reach the similarity."""
-    left = shingles.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = shingles.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     traits = shingles.select("set_id", "traits")
-    fitting = (pairs.join(traits.toDF("a", "one"), "a").join(traits.toDF("b", "other"), "b")
-               .where(may_be_similar("one", "other", similarity)).select("a", "b"))
+    fitting = stored(pairs.join(traits.toDF("a", "one"), "a").join(traits.toDF("b", "other"), "b")
+                     .where(may_be_similar("one", "other", similarity)).select("a", "b"), "fitting-pairs")
+
+    def whole(side: str, name: str) -> DataFrame:
+        """The sets on one side of the pairs; all others stay out of the shuffle."""
+        used = stored(fitting.select(side).distinct(), "fitting-sets")
+        return (shingles.join(used, F.col("set_id") == F.col(side), "left_semi")
+                .select(F.col("set_id").alias(side), F.col("shingles").alias(name)))
 
     def rows_of(batches):
         for batch in batches:
@@ -207,7 +217,7 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame, similarity: int = SIMIL
                 if 100 * both >= similarity * (len(one) + len(other) - both):
                     yield a, b
 
-    joined = fitting.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    joined = fitting.join(whole("a", "left"), "a").join(whole("b", "right"), "b").select("a", "b", "left", "right")
     return map_tuples(joined, StructType.fromDDL("a long, b long"), rows_of)
 
 
@@ -230,15 +240,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sets, frequent = document_sets(docs)
     members, candidates = shared_keys(index_postings(docs, frequent))
+    free_shuffle_files(docs.sparkSession)
     shingles = whole_sets(docs, sets, members.select("set_id").distinct())
+    free_shuffle_files(docs.sparkSession)
     candidates = stored(candidates, "candidates")
     links = stored(similar_pairs(candidates, shingles), "similar")
+    free_shuffle_files(docs.sparkSession)
     components = connected_components(links)
     for pairs_of in (_component_pivots, _all_across):
         members = _apart(members, components, shingles.select("set_id", "traits"))
         more = stored(pairs_of(members).join(candidates, ["a", "b"], "left_anti"), "candidates")
         candidates = candidates.union(more)
         links = links.union(stored(similar_pairs(more, shingles), "similar"))
+        free_shuffle_files(docs.sparkSession)
         components = connected_components(links)
         members = members.select("key", "set_id")
     grouped = (sets.join(components, sets.set_id == components.node, "left")

@@ -31,7 +31,7 @@ ROUNDS = 3
 #: Longer runs of letters are scored in parts of this length.
 LONGEST_WORD = 32
 #: Distinct words whose scores a Python worker remembers.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 120_000
 #: Words and texts scored together.
 WORDS_AT_ONCE = 100_000
 TEXTS_AT_ONCE = 500

@@ -22,6 +22,15 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps.
+
+    Spark does so when the driver collects garbage.  A driver with little to
+    do may not for hours, while the files of every step pile up.
+    """
+    spark._jvm.System.gc()
+
+
 class ScratchTables:
     """Stored tables that are deleted at the end of a ``with`` block, or earlier by ``drop``."""
 

@@ -49,6 +49,15 @@ def test_matches_brute_force_on_a_table(spark, sf0001):
     assert results(jaccard_join.near_duplicates(docs)) == expected(stored_texts(spark, sf0001))
 
 
+def test_similar_texts_are_linked_without_identifiers(spark):
+    text = " ".join(f"word{n}" for n in range(100))
+    rows = [(None, text), (4, text + " more"), (None, "another text of more than five words"), (None, text + " and more"),
+            (7, text), (7, "other words under an identifier used before")]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (None, 96, 4), (4, 97, 4), (None, 3, None), (None, 98, 4), (7, 96, 4), (7, 3, 7)]))
+
+
 def test_near_duplicates_are_removed_by_identifier_and_text(spark):
     text = " ".join(f"word{n}" for n in range(100))
     rows = [(1, text), (2, text + " more"), (2, "a text that only this row has"), (None, "x " + text)]
