@@ -51,9 +51,13 @@ class ImpactIndex:
         """Which vectors are in the posting list of each dimension at this bit."""
         return (self._raised >> bit & 1).astype(np.float32)
 
-    def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, positions and exact scores of all possible members of its best ``k``."""
+    def search(self, queries: np.ndarray, k: int, barred: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, positions and exact scores of all possible members of its best ``k``.
+
+        ``barred`` tells per query which vectors take no part.
+        """
         scores = np.repeat(queries.sum(axis=1, keepdims=True) * float(self.lowest), len(self.levels), axis=1)
+        scores[barred] = -np.inf
         gain = np.maximum(queries, 0).sum(axis=1).astype(float)
         loss = np.minimum(queries, 0).sum(axis=1).astype(float)
         k = min(k, len(self.levels))
@@ -67,7 +71,7 @@ class ImpactIndex:
         else:
             possible = scores >= np.partition(scores, -k, axis=1)[:, -k][:, None]
         return [(members, self.levels[members] @ query)
-                for query, members in zip(queries, map(np.flatnonzero, possible))]
+                for query, members in zip(queries, map(np.flatnonzero, possible & ~barred))]
 
 
 def search_top_k(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -77,33 +81,37 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
     ``vec_id``; ties go to the smaller one.  Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``.  Vectors shorter than others count as
     padded with zeros; rows repeated in ``index`` count as often as they occur.
+    Repeated queries are answered once; different vectors under one
+    ``query_id`` are answered apart, each with ranks from 1.
     """
+    queries = queries.dropDuplicates(["vec_id", "levels"])
     blocks = _block_count(index, INDEX_BLOCK)
     query_blocks = _block_count(queries, QUERY_BLOCK)
     held = _blocked(index, blocks, "block").withColumn(
         "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    asked = _blocked(queries, query_blocks, "query_block").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = _blocked(queries, query_blocks, "query_block").withColumns({
+        "query": F.xxhash64("levels"), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
 
     def best_of_block(vectors: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        columns = {"query_id": [], "vec_id": [], "score": []}
+        columns = {"query_id": [], "query": [], "vec_id": [], "score": []}
         if len(vectors) and len(asking):
             width = max(vectors["levels"].map(len).max(), asking["levels"].map(len).max())
             ids = vectors["vec_id"].to_numpy()
-            found = ImpactIndex(_matrix(vectors["levels"], width)).search(_matrix(asking["levels"], width), k + 1)
-            for query_id, (members, scores) in zip(asking["vec_id"], found):
-                others = ids[members] != query_id
-                members, scores = ids[members][others], scores[others]
+            own = asking["vec_id"].to_numpy()[:, None] == ids
+            found = ImpactIndex(_matrix(vectors["levels"], width)).search(_matrix(asking["levels"], width), k, own)
+            for query_id, query, (members, scores) in zip(asking["vec_id"], asking["query"], found):
+                members = ids[members]
                 best = np.lexsort((members, -scores))[:k]
                 columns["query_id"].append(np.full(len(best), query_id))
+                columns["query"].append(np.full(len(best), query))
                 columns["vec_id"].append(members[best])
                 columns["score"].append(scores[best])
         return pd.DataFrame({name: np.concatenate(parts) if parts else np.array([], np.int64)
                              for name, parts in columns.items()})
 
     candidates = (held.groupBy("block", "query_block").cogroup(asked.groupBy("block", "query_block"))
-                  .applyInPandas(best_of_block, "query_id long, vec_id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+                  .applyInPandas(best_of_block, "query_id long, query long, vec_id long, score long"))
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return (candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

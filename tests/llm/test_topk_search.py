@@ -40,3 +40,19 @@ def test_few_or_no_vectors(spark):
     assert [tuple(row) for row in topk_search.search_top_k(frame, frame.where("vec_id = 1")).collect()] == [(1, 1, 2, 512)]
     assert topk_search.search_top_k(frame, frame.limit(0)).count() == 0
     assert topk_search.search_top_k(frame.limit(0), frame).count() == 0
+
+
+def test_repeated_rows(spark):
+    vectors = [(n % 6, [float(n % 6), 1.0]) for n in range(18)]
+    frame = topk_search.quantise(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
+    found = sorted(tuple(row) for row in topk_search.search_top_k(frame, frame.where("vec_id IN (0, 5)"), 4).collect())
+    top = 64 * 64 * 5 * 4 + 64 * 64
+    assert found == [(0, rank, vec_id, 4096) for rank, vec_id in enumerate([1, 1, 1, 2], 1)] + [
+        (5, rank, vec_id, score) for rank, (vec_id, score) in enumerate([(4, top)] * 3 + [(3, top - 5 * 4096)], 1)]
+
+
+def test_different_queries_under_one_id(spark):
+    frame = topk_search.quantise(spark.createDataFrame([(1, [1.0]), (1, [-1.0]), (2, [1.0]), (3, [2.0])],
+                                                       "vec_id long, embedding array<float>"))
+    found = topk_search.search_top_k(frame, frame.where("vec_id = 1"), 1).collect()
+    assert sorted(tuple(row) for row in found) == [(1, 1, 2, -4096), (1, 1, 3, 8192)]
