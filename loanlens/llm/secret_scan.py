@@ -8,14 +8,13 @@ scans only what it has not seen.  Findings are joined back to all paths.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.texts import byte_texts, id_and_text, map_tuples, schema_with_id
+from loanlens.llm.texts import id_and_text, map_tuples
 from loanlens.session import cut_lineage
 
 #: One row per blob and scan: the rule versions run over it, and what they found.
@@ -66,12 +65,11 @@ def find_spans(text: str, lowered: str, rule: Rule) -> list[tuple[int, int]]:
 
 def address_blobs(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``blob``, the SHA-256 digest of its text (null: empty)."""
-    def rows_of(batches):
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1))):
-                yield doc_id, hashlib.sha256(text or b"").digest()
+    return id_and_text(docs).select("doc_id", _address(F.col("text")).alias("blob"))
+
 
-    return map_tuples(id_and_text(docs), schema_with_id(docs, "blob binary"), rows_of)
+def _address(text) -> F.Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
@@ -82,7 +80,7 @@ def scan_unseen(docs: DataFrame, paths: DataFrame, ledger: DataFrame, rules: tup
     """New ledger entries for the blob and rule-version pairs that ``ledger`` lacks.
 
     ``paths`` are the addressed blobs of ``docs``.  The text of a blob is read
-    from one of its paths.
+    from one of its paths.  Paths may be null or hold several texts.
     """
     current = F.array(*[F.lit(rule.name) for rule in rules])
     seen = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
@@ -91,15 +89,14 @@ def scan_unseen(docs: DataFrame, paths: DataFrame, ledger: DataFrame, rules: tup
               .select("blob", "path", F.array_except(current, F.coalesce("seen", F.array().cast("array<string>")))
                       .alias("missing"))
               .where(F.size("missing") > 0))
-    texts = id_and_text(docs)
-    todo = unseen.join(texts, F.col("path").eqNullSafe(F.col("doc_id"))).select("blob", "text", "missing")
+    texts = id_and_text(docs).withColumn("address", _address(F.col("text")))
+    same_text = (F.col("blob") == F.col("address")) & F.col("path").eqNullSafe(F.col("doc_id"))
+    todo = unseen.join(texts, same_text).select("blob", "text", "missing")
 
     def rows_of(batches):
         for batch in batches:
             for blob, text, missing in zip(*batch.columns):
                 text, missing = text.as_py() or "", missing.as_py()
-                if hashlib.sha256(text.encode()).digest() != blob.as_py():
-                    continue  # another version stored under the same path
                 lowered = text.lower()
                 yield blob.as_py(), missing, [
                     {"rule": rule.name, "start": start, "end": end}
@@ -115,6 +112,7 @@ def scan_secrets(docs: DataFrame, ledger: DataFrame | None = None,
     The first frame has one row per input row: ``doc_id`` and ``spans`` (array
     of rule, start, end; code points, end exclusive), ordered by start and then
     as the rules are listed.  Null texts equal empty ones and have no spans.
+    Rows without ``doc_id``, or sharing one, each get the spans of their own text.
     Append the new ledger rows to storage to make the next scan incremental.
     """
     paths = cut_lineage(address_blobs(docs))
