@@ -10,8 +10,10 @@ is suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 
@@ -95,7 +97,7 @@ MENTIONS = [
 
 #: The rest of a license text, up to the next one that starts alike.
 _BSD_START = "redistribution and use in source and binary forms"
-_BSD_REST = f"(?:(?! {_BSD_START}).){{0,1500}}?"
+_BSD_REST = f"(?:(?! {_BSD_START}).)*?"
 _BSD_NAMES = f"{_BSD_REST} (?:neither the names? of|may not be used to endorse|may be used to endorse)"
 _BSD_ADVERTISING = f"{_BSD_REST} all advertising materials mentioning"
 
@@ -172,15 +174,42 @@ def detections(words: list[bytes]) -> list[tuple[int, int, Rule]]:
     for keyword, rules in _rules_by_keyword().items():
         if keyword in text:
             found += [(*match.span(), rule) for rule in rules for match in rule.pattern.finditer(text)]
-    found.sort(key=lambda span: (-span[2].priority, span[0] - span[1], span[0], span[2].label))
+    if not found:
+        return []
+    starts = list(accumulate((len(word) + 1 for word in words), initial=1))
+    return [(bisect_right(starts, start) - 1, bisect_left(starts, end), rule) for start, end, rule in _resolved(found)]
+
+
+def _resolved(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
+    """Spans that no span of higher priority touches and no other of their own priority contains, in order.
+
+    Spans of ``BASE_PRIORITY`` all stay.  Each priority takes one sweep over
+    its sorted spans, so thousands of mentions in a text cost no more than sorting them.
+    """
+    found.sort(key=lambda span: (-span[2].priority, span[0], -span[1], span[2].label))
     kept: list[tuple[int, int, Rule]] = []
-    for start, end, rule in found:
-        contained = any(a <= start and end <= b for a, b, _ in kept)
-        outranked = any(a < end and start < b and other.priority > rule.priority for a, b, other in kept)
-        if rule.priority == BASE_PRIORITY or not (contained or outranked):
-            kept.append((start, end, rule))
-    return sorted(((text.count(b" ", 0, start) - 1, text.count(b" ", 0, end), rule) for start, end, rule in kept),
-                  key=lambda span: span[:2])
+    for priority, spans in groupby(found, key=lambda span: span[2].priority):
+        taken = _union(kept)
+        begins = [start for start, _ in taken]
+        reached = 0
+        for start, end, rule in spans:
+            before = bisect_left(begins, end) - 1
+            outranked = before >= 0 and taken[before][1] > start
+            if priority == BASE_PRIORITY or not (outranked or end <= reached):
+                kept.append((start, end, rule))
+                reached = max(reached, end)
+    return sorted(kept, key=lambda span: span[:2])
+
+
+def _union(spans: list[tuple[int, int, Rule]]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` cover together, in order."""
+    covered: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans, key=lambda span: span[:2]):
+        if covered and start <= covered[-1][1]:
+            covered[-1] = covered[-1][0], max(covered[-1][1], end)
+        else:
+            covered.append((start, end))
+    return covered
 
 
 @cache

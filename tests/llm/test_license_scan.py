@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -94,3 +95,26 @@ def test_standard_notices(label, notice):
 def test_there_are_hundreds_of_gated_rules():
     rules = license_scan.signature_rules()
     assert len(rules) > 200 and all(rule.keyword for rule in rules)
+
+
+def test_overlaps_match_pairwise_comparison():
+    rules = [license_scan.Rule(label, b"", None, priority, 1.0) for priority in (5, 3, 2, 1) for label in "ab"]
+    rng = random.Random(3)
+    for _ in range(300):
+        spans = [(start, start + rng.randint(1, 9), rng.choice(rules)) for start in rng.choices(range(40), k=rng.randint(1, 14))]
+        kept = []
+        for start, end, rule in sorted(spans, key=lambda span: (-span[2].priority, span[0] - span[1], span[0], span[2].label)):
+            if rule.priority == license_scan.BASE_PRIORITY or not any(
+                    a <= start and end <= b or a < end and start < b and other.priority > rule.priority for a, b, other in kept):
+                kept.append((start, end, rule))
+
+        def order(span):
+            return span[0], span[1], span[2].priority, span[2].label
+
+        assert sorted(license_scan._resolved(spans), key=order) == sorted(kept, key=order)
+
+
+def test_a_text_with_very_many_mentions():
+    words = license_scan.normalised_words(b"under the MIT license, " * 100_000)
+    found = license_scan.detections(words)
+    assert len(found) == 100_000 and found[-1][:2] == (399_996, 400_000)
