@@ -10,6 +10,7 @@ tokens than it is to contribute are repeated.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 import pyarrow as pa
@@ -29,8 +30,6 @@ SAMPLED_PART = 0.6
 #: Raking ends when no share is off its target by more than this part of it.
 TOLERANCE = 2e-3
 MOST_SWEEPS = 12
-#: Cells are sent to every executor up to this many; beyond it they are joined by shuffling.
-MOST_BROADCAST_CELLS = 200_000
 
 #: What a document is about, by the first pattern that its text contains; others are prose.
 TOPICS = {
@@ -73,8 +72,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     """Scale ``tokens`` per cell to ``weight`` so that every marginal has its target shares.
 
     ``targets`` holds a frame of value and ``share`` per dimension.  Values
-    without a target get weight 0.  If the targets contradict each other, the
-    weights of the last sweep are returned.
+    without a target get weight 0.  Targets that contradict each other cannot
+    all be met: the weights of the last sweep are then returned with a warning.
     """
     weighted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(most_sweeps):
@@ -97,6 +96,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         weighted = weighted.drop(*gaps)
         if worst is None or worst <= tolerance:
             break
+    else:
+        warnings.warn(f"shares are up to {worst:.1%} off their targets after {most_sweeps} sweeps", stacklevel=2)
     return weighted
 
 
@@ -120,8 +121,6 @@ def sampling_probabilities(docs: DataFrame, targets: dict[str, DataFrame] | None
                               (F.col("weight") / F.col("tokens")).alias("_density"))
     weight, tokens = weighted.agg(F.sum("weight"), F.sum("tokens")).first()
     scale = (SAMPLED_PART * (tokens or 0) if budget is None else budget) / (weight or 1.0)
-    if cells.count() <= MOST_BROADCAST_CELLS:
-        density = F.broadcast(density)
     matches = reduce(lambda a, b: a & b, [F.col(column).eqNullSafe(F.col(f"_cell_{name}"))
                                           for name, column in keys.items()])
     times = F.col("_density") * scale
@@ -139,9 +138,11 @@ def sample_mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, see
 
     The draw depends on ``doc_id`` and ``seed`` only, so a rerun takes the same
     documents, and rows that repeat a ``doc_id`` are taken or left together.
-    An empty table gives an empty sample.
+    Rows without ``doc_id`` are drawn by their text instead.  An empty table
+    gives an empty sample.
     """
-    draw = uniform(seed, "mix", F.col("doc_id"))
+    draw = uniform(seed, "mix", F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("string"), 256),
+                                           F.lit("")))
     drawn = sampling_probabilities(docs, targets, budget).where(draw < F.col("_probability"))
     if repeat:
         copies = F.sequence(F.lit(1), F.greatest(F.ceil(F.col("_times") - draw), F.lit(1)).cast("int"))

@@ -60,3 +60,17 @@ def test_tokens_do_not_depend_on_spaces(spark):
     found = source_mixing.sampling_probabilities(documents(spark, texts)).select("doc_id", "_tokens").collect()
     tokens = dict(map(tuple, found))
     assert tokens[0] == tokens[1] > 4 and tokens[2] > 100 and tokens[3] == 1
+
+
+def test_rows_without_identifier_are_drawn_apart(spark):
+    docs = spark.range(400).selectExpr("CAST(NULL AS long) AS doc_id", "'word ' || (id + 1000) AS text", "'en' AS lang",
+                                       "'web' AS source")
+    assert 180 < source_mixing.sample_mix(docs).count() < 300
+
+
+def test_contradictory_targets_warn(spark):
+    cells = cells_of(spark, {("a", "en", "prose"): 10, ("b", "de", "prose"): 10})
+    targets = {"source": spark.createDataFrame([("a", 0.9), ("b", 0.1)], "source string, share double"),
+               "lang": spark.createDataFrame([("en", 0.5), ("de", 0.5)], "lang string, share double")}
+    with pytest.warns(UserWarning, match="off their targets"):
+        source_mixing.rake(cells, targets, most_sweeps=2)
