@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import joins
-from loanlens.plans import delinquency, loan_history, portfolio, scorecard
+from loanlens.plans import borrowers, credit_loss, delinquency, loan_history, portfolio, scorecard
 from loanlens.sources import catalog, tables
 
 SCORECARD_TABLE = "lending.customer_scorecard"
@@ -213,3 +213,15 @@ def schedule_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_loan_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, a, r = _core(spark, tables_dir)
     return loan_history.monthly_loan_positions(a, r)
+
+
+# Risk ------------------------------------------------------------------------
+
+def expected_credit_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, a, r = _core(spark, tables_dir)
+    return credit_loss.expected_credit_loss(a, r)
+
+
+def connected_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c, a, _ = _core(spark, tables_dir)
+    return borrowers.connected_borrowers(c, a)

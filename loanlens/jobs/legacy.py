@@ -11,12 +11,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators.merge import upsert_latest
+from loanlens.operators.merge import append_unseen, upsert_latest
 from loanlens.sources import catalog, legacy_lines, tables, versions
 
 DATABASE = "lending_legacy"
 LEGACY_NAMES = ["customers", "loan_applications", "loan_repayments"]
 CURRENT_REPAYMENTS = f"{DATABASE}.current_repayments"
+REPAYMENT_LOG = f"{DATABASE}.repayment_log"
+UNREAD_LOG_LINES = f"{DATABASE}.repayment_log_quarantine"
 
 
 def _load(spark: SparkSession, lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
@@ -114,6 +116,33 @@ def merge_legacy_repayments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select(*data_cols)
 
 
+def log_repayment_lines(spark: SparkSession, lines: DataFrame, log: str = REPAYMENT_LOG,
+                        unread: str = UNREAD_LOG_LINES) -> DataFrame:
+    """Add the repayment records of ``lines`` to the lasting log; return every version that it holds.
+
+    The log keeps all records, so batches may come late, twice or in any
+    order.  Lines with a wrong field count go to the table ``unread``.
+    """
+    set_aside = legacy_lines.quarantine(legacy_lines.table_lines(lines, "loan_repayments"), "loan_repayments")
+    append_unseen(spark, unread, set_aside, key="file_name", source="file_name")
+    records = legacy_lines.repayment_records(lines).select(*legacy_lines.MERGE_COLUMNS).where("repayment_id IS NOT NULL")
+    return legacy_lines.record_versions(append_unseen(spark, log, records, key="repayment_id", source="file_name"))
+
+
+def legacy_repayment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the older system's repayment records, with the period in which it was current.
+
+    The log lasts from call to call and takes in only new lines.  A log filled
+    from another folder is begun anew.
+    """
+    if versions.source_of(spark, REPAYMENT_LOG) != tables_dir:
+        for table in (REPAYMENT_LOG, UNREAD_LOG_LINES):
+            catalog.drop_table(spark, table)
+    history = log_repayment_lines(spark, tables.legacy_export_lines(spark, tables_dir))
+    versions.note_source(spark, REPAYMENT_LOG, tables_dir)
+    return history
+
+
 def ingest_legacy_files(spark: SparkSession, path: str, database: str = DATABASE) -> DataFrame:
     """Load raw legacy export files from ``path`` into the three legacy tables.
 

@@ -4,14 +4,18 @@
 hash-partitions the batch into the table's buckets and full-outer-joins it to
 them, so only the batch is shuffled.  ``replace_by_key`` works on tables
 whose other rows must stay as they are, repeated ones included.  Both write
-a finished new version before the table changes.
+a finished new version before the table changes.  ``append_unseen`` adds the
+rows that a log lacks and rewrites nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.sources.catalog import ensure_database, table_location
 from loanlens.sources.versions import publish
 
 
@@ -59,6 +63,35 @@ def upsert_latest(spark: SparkSession, table: str, records: DataFrame, key: str,
     return publish(merged.select(*columns), table, key, buckets)
 
 
+def append_unseen(spark: SparkSession, table: str, rows: DataFrame, key: str, source: str,
+                  buckets: int | None = None) -> DataFrame:
+    """Add the rows of ``rows`` that the bucketed ``table`` lacks, each once; returns the table.
+
+    Rows are the same when all columns are, nulls included.  ``source`` is a
+    never-null column that tells where a row came from: only held rows of the
+    same sources are compared with the new ones, so the work grows with the
+    batch.  A first call creates the table with ``buckets`` buckets by ``key``
+    (default: the session's shuffle partition count).  A run repeated after a
+    stop adds what is still missing.
+    """
+    exists = spark.catalog.tableExists(table)
+    buckets = (table_buckets(spark, table) if exists else None) or buckets or int(
+        spark.conf.get("spark.sql.shuffle.partitions"))
+    unseen = rows.distinct()
+    if exists:
+        held = spark.table(table).join(rows.select(source).distinct(), source, "left_semi")
+        held = held.select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
+        unseen = unseen.join(held, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns], "left_anti")
+    elif "." in table:
+        ensure_database(spark, table.split(".")[0])
+    writer = unseen.repartition(buckets, key).write.mode("append").format("parquet").bucketBy(buckets, key).sortBy(key)
+    if not exists:
+        # A folder of its own, as a dropped table leaves its files behind.
+        writer = writer.option("path", f"{table_location(spark, table)}/versions/{uuid.uuid4().hex}")
+    writer.saveAsTable(table)
+    return spark.table(table)
+
+
 def replace_by_key(current: DataFrame, records: DataFrame, key: str, order: list[str]) -> DataFrame:
     """``current`` with all rows of every ``key`` found in ``records`` replaced by one record.
 

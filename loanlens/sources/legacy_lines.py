@@ -10,7 +10,7 @@ becomes NULL.  Everything here is a column expression; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,4 +132,21 @@ def repayment_records(lines: DataFrame) -> DataFrame:
                 keep=["arrived_at", "file_name", "line_number"])
 
 
+def record_versions(records: DataFrame) -> DataFrame:
+    """Every version of a repayment record with the period in which it was current.
+
+    ``records`` are those of ``repayment_records``.  In order of arrival, a
+    record that differs from the one before it starts a new version.  The last
+    version has no ``valid_to``.  Records without ``repayment_id`` are dropped.
+    """
+    values = [f.name for f in LEGACY_TABLES["loan_repayments"].fields]
+    order = Window.partitionBy("repayment_id").orderBy("arrived_at", "file_name", "line_number", *values[1:])
+    content = F.struct(*values)
+    starts = records.where("repayment_id IS NOT NULL").select(
+        *values, "arrived_at", "file_name", "line_number",
+        (~content.eqNullSafe(F.lag(content).over(order))).alias("starts")).where("starts")
+    return starts.select("repayment_id", F.row_number().over(order).alias("version"), *values[1:],
+                         F.col("arrived_at").alias("valid_from"), F.lead("arrived_at").over(order).alias("valid_to"))
+
+
 MERGE_COLUMNS = [f.name for f in LEGACY_TABLES["loan_repayments"].fields] + ["arrived_at", "file_name", "line_number"]
