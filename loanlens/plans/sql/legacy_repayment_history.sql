@@ -28,6 +28,7 @@ starts AS (
     WHERE b.place IS NULL OR b.content IS DISTINCT FROM a.content
 )
 SELECT repayment_id, (row_number() OVER versions)::INTEGER AS version, loan_id, repayment_date, amount_due, amount_paid,
-       payment_status, days_past_due, arrived_at AS valid_from, lead(arrived_at) OVER versions AS valid_to
+       payment_status, days_past_due, arrived_at AT TIME ZONE 'UTC' AS valid_from,
+       lead(arrived_at AT TIME ZONE 'UTC') OVER versions AS valid_to
 FROM starts
 WINDOW versions AS (PARTITION BY repayment_id ORDER BY place)
