@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from loanlens.plans import loan_history
 from loanlens.schemas import LOAN_APPLICATIONS, LOAN_REPAYMENTS
 
@@ -67,3 +69,23 @@ def test_positions_carry_over_months_without_repayments(spark):
     assert sorted(tuple(row) for row in found.collect()) == [
         ("L1", day("01-31"), *money[:4], None), ("L1", day("02-29"), *money[4:8], day("02-10")),
         ("L1", day("03-31"), *money[8:12], day("02-10")), ("L1", day("04-30"), *money[12:], day("02-10"))]
+
+
+def in_pieces(spark, path, pieces=5):
+    """Made-up repayments stored in several files, each too large to be read with another."""
+    rows = [(f"r{n}", f"L{n % 7}", "01-31", 100, 50, n % 3) for n in range(50)]
+    repayments(spark, *rows).repartition(pieces).write.parquet(str(path))
+    return spark.read.parquet(str(path))
+
+
+@pytest.fixture
+def file_per_task(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_reconciliation_takes_more_tasks_for_a_larger_table(spark, tmp_path, file_per_task):
+    rows = in_pieces(spark, tmp_path / "repayments")
+    found = loan_history.schedule_reconciliation(applications(spark, ("L1", "Approved", day("01-01"), 100)), rows)
+    assert found.rdd.getNumPartitions() >= 4 * 5 and found.count() == 7 + 12 - 1
