@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from loanlens.plans import loan_history
+from loanlens.plans import loan_history, portfolio
 from loanlens.schemas import LOAN_APPLICATIONS, LOAN_REPAYMENTS
 
 
@@ -89,3 +89,9 @@ def test_reconciliation_takes_more_tasks_for_a_larger_table(spark, tmp_path, fil
     rows = in_pieces(spark, tmp_path / "repayments")
     found = loan_history.schedule_reconciliation(applications(spark, ("L1", "Approved", day("01-01"), 100)), rows)
     assert found.rdd.getNumPartitions() >= 4 * 5 and found.count() == 7 + 12 - 1
+
+
+def test_versions_are_compared_in_more_tasks_for_a_larger_table(spark, tmp_path, file_per_task):
+    rows = in_pieces(spark, tmp_path / "repayments")
+    found = portfolio.current_repayments(rows)
+    assert found.rdd.getNumPartitions() >= 4 * 5 and found.count() == 50
