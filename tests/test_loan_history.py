@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -95,3 +96,10 @@ def test_versions_are_compared_in_more_tasks_for_a_larger_table(spark, tmp_path,
     rows = in_pieces(spark, tmp_path / "repayments")
     found = portfolio.current_repayments(rows)
     assert found.rdd.getNumPartitions() >= 4 * 5 and found.count() == 50
+
+
+def test_months_are_summed_in_more_tasks_for_a_larger_table(spark, tmp_path, file_per_task):
+    rows = in_pieces(spark, tmp_path / "repayments")
+    found = loan_history.monthly_loan_positions(applications(spark, ("L1", "Approved", None, 100)), rows)
+    shuffles = re.findall(r"hashpartitioning\(loan_id#\d+, month#\d+, (\d+)\)", found._jdf.queryExecution().toString())
+    assert shuffles and min(map(int, shuffles)) >= 4 * 5
