@@ -10,7 +10,8 @@ keys: similar sets differ in too few shingles to interrupt every pair.
 Documents with equal sets are joined as one.  Within a key, sets are compared
 with a pivot first, the one with the fewest shingles of its own; only sets left
 in different components are compared with each other.  Parity bits of the sets
-rule out most pairs by proof; the others are verified on their whole sets.
+rule out nearly all dissimilar pairs by proof.  Only for the rest are texts read
+again, to verify the pairs on their whole sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.storage import free_shuffle_files, stored
+from loanlens.llm.storage import ScratchTables, free_shuffle_files, stored
 from loanlens.llm.texts import byte_texts, id_and_text, map_columns, map_tuples, schema_with_id
 from loanlens.llm.word_hashes import hash_runs, hash_words, spread
 
@@ -39,7 +40,7 @@ SHINGLES_AT_ONCE = 1_000_000
 SETS_REMEMBERED = 1_000_000
 #: Keys of frequent shingles are split by set, to spread large groups of near copies.
 SALTS = 32
-#: Parity bits of a set, as 64-bit integers.
+#: Parity bits that every set has, as 64-bit integers.
 PARITY_WORDS = 4
 
 
@@ -54,15 +55,32 @@ def set_number(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def parity_bits(shingles: np.ndarray) -> list[int]:
+def parity_bits(shingles: np.ndarray) -> tuple[list[int], bytes]:
     """For each of the bits, whether an odd number of shingles falls on it.
 
     A shingle that only one of two sets has changes one bit, so the sets
-    differ in at least as many shingles as their bits do.
+    differ in at least as many shingles as their bits do.  The first value has
+    ``PARITY_WORDS`` integers for any set.  The second has at least two bits
+    per shingle, a power of two, so that few changes hide each other.
     """
-    size = PARITY_WORDS * 64
-    odd = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+    short = PARITY_WORDS * 64
+    size = max(short, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    few = odd.reshape(-1, short).sum(axis=0) & 1
+    return np.packbits(few.astype(np.uint8)).view(np.int64).tolist(), np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """How many parity bits of two sets differ, after folding the longer bits to the length of the shorter."""
+    size = 8 * min(len(one), len(other))
+    folded = []
+    for bits in (one, other):
+        value, width = int.from_bytes(bits), 8 * len(bits)
+        while width > size:
+            width //= 2
+            value = (value >> width) ^ (value & ((1 << width) - 1))
+        folded.append(value)
+    return (folded[0] ^ folded[1]).bit_count()
 
 
 def may_be_similar(one: str, other: str, similarity: int = SIMILARITY) -> F.Column:
@@ -83,17 +101,17 @@ def _sets_of(batches):
 
 
 def document_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id``, ``set_id`` and ``n_shingles`` per document, and the frequent shingles in order."""
+    """``doc_id``, ``set_id``, ``n_shingles`` and parity bits per document, and the frequent shingles in order."""
     def rows_of(batches):
         seen, held, size = set(), [], 0
 
         def repeats():
             found, counts = np.unique(np.concatenate(held), return_counts=True)
             for shingle, count in zip(found[counts > 1].view(np.int64).tolist(), counts[counts > 1].tolist()):
-                yield None, None, None, shingle, count
+                yield None, None, None, None, None, shingle, count
 
         for doc_id, set_id, shingles in _sets_of(batches):
-            yield doc_id, set_id, len(shingles), None, None
+            yield doc_id, set_id, len(shingles), *parity_bits(shingles), None, None
             if set_id not in seen and len(shingles):
                 seen.add(set_id)
                 held.append(shingles)
@@ -104,7 +122,7 @@ def document_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
         if held:
             yield from repeats()
 
-    columns = "set_id long, n_shingles long, shingle long, uses long"
+    columns = "set_id long, n_shingles long, parity array<long>, bits binary, shingle long, uses long"
     found = stored(map_tuples(id_and_text(docs), schema_with_id(docs, columns), rows_of), "shingle-sets")
     frequent = (found.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("uses").alias("uses"))
                 .where(F.col("uses") >= FREQUENT).orderBy(F.desc("uses"), "shingle").limit(MOST_FREQUENT)
@@ -177,38 +195,49 @@ def _pairs(df: DataFrame, a: str, b: str) -> DataFrame:
     return (df.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
 
 
-def whole_sets(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id``, ``shingles`` (sorted 64-bit hashes) and ``traits`` for each ``set_id`` in ``wanted``.
+def shared_sets(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id``, ``traits``, ``bits`` and ``source``, a document that has the set, for each ``set_id`` in ``wanted``."""
+    found = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("doc_id").alias("source"), F.first(F.struct(F.col("n_shingles").alias("size"), "parity")).alias("traits"),
+        F.first("bits").alias("bits"))
+    return stored(found, "shared-sets")
 
-    Documents are found by identifier.  Those that share one, or have none,
-    bring sets that nobody asked for, which do no harm.
+
+def whole_sets(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """``set_id`` and ``shingles`` (sorted 64-bit hashes) of the documents whose identifiers are in ``source``.
+
+    Documents that share an identifier, or have none, bring sets that nobody
+    asked for, which do no harm.
     """
-    sources = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("source"))
-    # Stored first, so that texts are not shuffled to meet a list of identifiers that fits every executor.
-    sources = stored(sources.select("source").distinct(), "set-sources")
     texts = id_and_text(docs).join(sources, F.col("doc_id").eqNullSafe(F.col("source")), "left_semi")
 
     def rows_of(batches):
         for _, set_id, shingles in _sets_of(batches):
-            yield set_id, shingles.tobytes(), {"size": len(shingles), "parity": parity_bits(shingles)}
+            yield set_id, shingles.tobytes()
 
-    columns = "set_id long, shingles binary, traits struct<size: long, parity: array<long>>"
-    found = map_tuples(texts, StructType.fromDDL(columns), rows_of)
-    return stored(found, "whole-sets")
+    return map_tuples(texts, StructType.fromDDL("set_id long, shingles binary"), rows_of)
 
 
-def similar_pairs(pairs: DataFrame, shingles: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets reach the similarity."""
-    traits = shingles.select("set_id", "traits")
-    fitting = stored(pairs.join(traits.toDF("a", "one"), "a").join(traits.toDF("b", "other"), "b")
-                     .where(may_be_similar("one", "other", similarity)).select("a", "b"), "fitting-pairs")
+def fitting_pairs(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The pairs ``a``, ``b`` that sizes and parity bits don't prove too different."""
+    traits = sets.select("set_id", "traits")
+    bits = sets.select("set_id", "bits", F.col("traits.size").alias("size"))
+    possible = (pairs.join(traits.toDF("a", "one"), "a").join(traits.toDF("b", "other"), "b")
+                .where(may_be_similar("one", "other", similarity)).select("a", "b"))
+    joined = (possible.join(bits.toDF("a", "bits_a", "size_a"), "a").join(bits.toDF("b", "bits_b", "size_b"), "b")
+              .select("a", "b", "bits_a", "bits_b", (F.col("size_a") + F.col("size_b")).alias("sizes")))
 
-    def whole(side: str, name: str) -> DataFrame:
-        """The sets on one side of the pairs; all others stay out of the shuffle."""
-        used = stored(fitting.select(side).distinct(), "fitting-sets")
-        return (shingles.join(used, F.col("set_id") == F.col(side), "left_semi")
-                .select(F.col("set_id").alias(side), F.col("shingles").alias(name)))
+    def rows_of(batches):
+        for batch in batches:
+            for a, b, one, other, sizes in zip(*(column.to_pylist() for column in batch.columns)):
+                if differing_bits(one, other) * (100 + similarity) <= sizes * (100 - similarity):
+                    yield a, b
 
+    return map_tuples(joined, StructType.fromDDL("a long, b long"), rows_of)
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets reach the similarity."""
     def rows_of(batches):
         for batch in batches:
             for a, b, one, other in zip(*(column.to_pylist() for column in batch.columns)):
@@ -217,8 +246,17 @@ def similar_pairs(pairs: DataFrame, shingles: DataFrame, similarity: int = SIMIL
                 if 100 * both >= similarity * (len(one) + len(other) - both):
                     yield a, b
 
-    joined = fitting.join(whole("a", "left"), "a").join(whole("b", "right"), "b").select("a", "b", "left", "right")
-    return map_tuples(joined, StructType.fromDDL("a long, b long"), rows_of)
+    with ScratchTables(docs.sparkSession) as scratch:
+        fitting = scratch.store(fitting_pairs(pairs, sets, similarity), "fitting-pairs")
+        used = fitting.select(F.col("a").alias("set_id")).union(fitting.select("b")).distinct()
+        # Stored first, so that texts are not shuffled to meet a list of identifiers that fits every executor.
+        sources = scratch.store(sets.join(used, "set_id", "left_semi").select("source").distinct(), "set-sources")
+        whole = scratch.store(whole_sets(docs, sources), "whole-sets")
+        joined = (fitting.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
+                  .select("a", "b", "left", "right"))
+        found = stored(map_tuples(joined, StructType.fromDDL("a long, b long"), rows_of), "similar")
+    free_shuffle_files(docs.sparkSession)
+    return found
 
 
 def _apart(members: DataFrame, components: DataFrame, traits: DataFrame) -> DataFrame:
@@ -241,18 +279,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets, frequent = document_sets(docs)
     members, candidates = shared_keys(index_postings(docs, frequent))
     free_shuffle_files(docs.sparkSession)
-    shingles = whole_sets(docs, sets, members.select("set_id").distinct())
-    free_shuffle_files(docs.sparkSession)
+    shared = shared_sets(sets, members.select("set_id").distinct())
     candidates = stored(candidates, "candidates")
-    links = stored(similar_pairs(candidates, shingles), "similar")
     free_shuffle_files(docs.sparkSession)
+    links = similar_pairs(docs, candidates, shared)
     components = connected_components(links)
     for pairs_of in (_component_pivots, _all_across):
-        members = _apart(members, components, shingles.select("set_id", "traits"))
+        members = _apart(members, components, shared.select("set_id", "traits"))
         more = stored(pairs_of(members).join(candidates, ["a", "b"], "left_anti"), "candidates")
         candidates = candidates.union(more)
-        links = links.union(stored(similar_pairs(more, shingles), "similar"))
         free_shuffle_files(docs.sparkSession)
+        links = links.union(similar_pairs(docs, more, shared))
         components = connected_components(links)
         members = members.select("key", "set_id")
     grouped = (sets.join(components, sets.set_id == components.node, "left")

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from loanlens.llm import jaccard_join
@@ -63,3 +64,25 @@ def test_near_duplicates_are_removed_by_identifier_and_text(spark):
     rows = [(1, text), (2, text + " more"), (2, "a text that only this row has"), (None, "x " + text)]
     left = jaccard_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(left) == 2 and (2, "a text that only this row has") in [tuple(row) for row in left]
+
+
+def test_parity_bits_never_show_more_differences_than_there_are():
+    rng = random.Random(3)
+    for size in (0, 1, 40, 300, 1200, 5000):
+        one = {rng.getrandbits(64) for _ in range(size)}
+        other = set(list(one)[size // 9:]) | {rng.getrandbits(64) for _ in range(size // 7)}
+        bits = [jaccard_join.parity_bits(np.array(sorted(shingles), np.uint64))[1] for shingles in (one, other)]
+        assert 0.8 * len(one ^ other) <= jaccard_join.differing_bits(*bits) <= len(one ^ other)
+
+
+def test_whole_sets_are_read_for_similar_texts_only(spark, monkeypatch):
+    """Long texts that share a passage are told apart by their parity bits."""
+    asked = []
+    whole_sets = jaccard_join.whole_sets
+    monkeypatch.setattr(jaccard_join, "whole_sets", lambda docs, sources: (
+        asked.extend(row[0] for row in sources.collect()), whole_sets(docs, sources))[1])
+    passage = " ".join(f"shared{n}" for n in range(600))
+    texts = [f"{passage} " + " ".join(f"own{number}of{n}" for n in range(1400)) for number in range(12)]
+    found = results(jaccard_join.near_duplicates(documents(spark, [*texts, texts[5] + " more"])))
+    assert {row[1] for row in found.values()} == set(range(12)) and found[12][1] == 5
+    assert set(asked) == {5, 12}
