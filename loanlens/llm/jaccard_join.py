@@ -47,7 +47,8 @@ PARITY_WORDS = 4
 def shingle_set(text: bytes | None, size: int = SHINGLE) -> np.ndarray:
     """Sorted hashes of the distinct shingles; of the whole text if it has fewer words."""
     hashes = hash_words((text or b"").lower().split())
-    return np.unique(hash_runs(hashes, min(size, len(hashes)) or 1))
+    runs = np.sort(hash_runs(hashes, min(size, len(hashes)) or 1))
+    return runs[np.append(True, runs[1:] != runs[:-1])] if len(runs) else runs
 
 
 def set_number(shingles: np.ndarray) -> int:

@@ -5,26 +5,13 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Distinct words whose hashes a Python worker remembers.
-CACHED_WORDS = 100_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xBF58476D1CE4E5B9)
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _Hashes()
-
-
 def hash_words(words: list[bytes]) -> np.ndarray:
     """One unsigned 64-bit hash per word."""
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
