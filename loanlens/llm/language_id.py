@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.llm.texts import id_and_text, map_tuples
+from loanlens.llm.texts import map_tuples
 
 UNDETERMINED = "und"
 #: Distinct labelled texts that the models are fitted on, about this many at most, shared out among the languages.
@@ -316,31 +316,29 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Returns ``docs`` with ``lang_pred`` and ``score`` (the probability of that
     language among the learned ones) in place of any columns of these names.
     ``lang_pred`` is ``und``, with score 0, if the text is null or has no
-    letter, or if no language was learned.
+    letter, or if no language was learned.  Only texts are sent to Python, and
+    only the two results come back.
     """
-    kept = [name for name in docs.columns if name.lower() not in ("lang_pred", "score")]
-    source = docs.select(*[F.col(f"`{name}`") for name in kept], F.col("text").cast("string").alias("lang_pred"))
-    schema = StructType([*docs.select(*[F.col(f"`{name}`") for name in kept]).schema.fields,
-                         *StructType.fromDDL("lang_pred string, score double").fields])
+    kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterable[pa.RecordBatch]):
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(column: pa.Array) -> pa.Array:
         scores, languages = word_scores(shared.value), shared.value.languages
-        for batch in batches:
-            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(begin, TEXTS_AT_ONCE)
-                texts = [text_words(text.as_py()) for text in part.column(len(kept))]
-                distinct = set().union(*texts)
-                if languages and len(distinct) <= WORDS_AT_ONCE:
-                    scores.learn(distinct)
-                predictions = [_best(logs, languages) if words and languages else (UNDETERMINED, 0.0)
-                               for words, logs in zip(texts, scores.of(texts))]
-                names, confidence = zip(*predictions)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(names, pa.string()), pa.array(confidence, pa.float64())],
-                    names=schema.names)
-
-    return source.mapInArrow(predict, schema)
+        found = []
+        for begin in range(0, len(column), TEXTS_AT_ONCE):
+            texts = [text_words(text.as_py()) for text in column.slice(begin, TEXTS_AT_ONCE)]
+            distinct = set().union(*texts)
+            if languages and len(distinct) <= WORDS_AT_ONCE:
+                scores.learn(distinct)
+            found += [_best(logs, languages) if words and languages else (UNDETERMINED, 0.0)
+                      for words, logs in zip(texts, scores.of(texts))]
+        return pa.StructArray.from_arrays([pa.array([name for name, _ in found], pa.string()),
+                                           pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
+
+    # Called nondeterministic, or a later filter on the language would have every text scored twice.
+    found = predict.asNondeterministic()(F.col("text").cast("string"))
+    return docs.select(*kept, found.alias("lang_pred")).select(*kept, "lang_pred.lang_pred", "lang_pred.score")
 
 
 def _best(logs: np.ndarray, languages: list[str]) -> tuple[str, float]:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 #: Output rows gathered before a batch is handed back to Spark.
 ROWS_PER_BATCH = 2_000
+#: Texts of a batch that are copied out of it together.
+TEXTS_AT_ONCE = 200
 
 
 def vocabulary_file(name: str) -> str:
@@ -30,10 +32,12 @@ def schema_with_id(docs: DataFrame, columns: str) -> StructType:
     return StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *rest.fields])
 
 
-def byte_texts(column: pa.Array) -> list[bytes | None]:
-    """A string column as UTF-8 bytes, null as None."""
+def byte_texts(column: pa.Array) -> Iterator[bytes | None]:
+    """The texts of a string column as UTF-8 bytes, null as None, of which only a few are in memory at a time."""
     wide = pa.types.is_large_string(column.type)
-    return column.cast(pa.large_binary() if wide else pa.binary()).to_pylist()
+    values = column.cast(pa.large_binary() if wide else pa.binary())
+    for begin in range(0, len(values), TEXTS_AT_ONCE):
+        yield from values.slice(begin, TEXTS_AT_ONCE).to_pylist()
 
 
 def map_tuples(df: DataFrame, schema: StructType,
