@@ -40,6 +40,8 @@ SHINGLES_AT_ONCE = 1_000_000
 SETS_REMEMBERED = 1_000_000
 #: Keys of frequent shingles are split by set, to spread large groups of near copies.
 SALTS = 32
+#: Keys of a set that are looked at to tell whether a pair was formed before.  Any number gives right results.
+KEYS_BEFORE = 8
 #: Parity bits that every set has, as 64-bit integers.
 PARITY_WORDS = 4
 
@@ -177,14 +179,15 @@ def index_postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 def shared_keys(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sets that share their keys with others, and links of each to the pivot of its key.
 
-    The first frame has ``key`` and ``set_id``.  A salted key has a pivot per
-    salt, and these are linked with the first of them.
+    The first frame has ``key`` and ``set_id``, once for each set however many
+    documents have it.  A salted key has a pivot per salt, and these are linked
+    with the first of them.
     """
     entry = F.struct("own", "set_id")
     group = Window.partitionBy("key", "salt")
     members = stored(
         postings.withColumns({"pivot": F.min(entry).over(group), "last": F.max(entry).over(group)})
-        .where("salt >= 0 OR pivot != last").select("key", "salt", "set_id", "pivot"), "members")
+        .where("salt >= 0 OR pivot != last").select("key", "salt", "set_id", "pivot").distinct(), "members")
     pivots = members.where("salt >= 0").select("key", "pivot").distinct()
     first = pivots.groupBy("key").agg(F.min("pivot").alias("first"))
     links = members.select("set_id", F.col("pivot.set_id").alias("pivot")).union(
@@ -315,11 +318,23 @@ def _component_pivots(members: DataFrame) -> DataFrame:
 
 def _all_across(members: DataFrame) -> DataFrame:
     """All pairs of sets that share a key, lie in different components and may be similar."""
+    return _pairs(crossing_sets(members), "set_id", "other")
+
+
+def crossing_sets(members: DataFrame) -> DataFrame:
+    """``set_id`` and ``other`` for the pairs of ``_all_across``, most of them once.
+
+    Sets that share a key often share thousands.  A pair is left out at a key
+    if both sets also have one of the few keys before it in common.  At the
+    first key that they share, there is none, so no pair is lost.
+    """
+    latest = Window.partitionBy("set_id").orderBy("key").rowsBetween(-KEYS_BEFORE, -1)
+    members = members.withColumn("before", F.collect_list("key").over(latest))
     others = members.select("key", F.col("set_id").alias("other"), F.col("component").alias("beyond"),
-                            F.col("traits").alias("traits_beyond"))
-    crossing = members.join(others, "key").where((F.col("component") < F.col("beyond"))
-                                                 & may_be_similar("traits", "traits_beyond"))
-    return _pairs(crossing, "set_id", "other")
+                            F.col("traits").alias("traits_beyond"), F.col("before").alias("before_beyond"))
+    return members.join(others, "key").where(
+        (F.col("component") < F.col("beyond")) & may_be_similar("traits", "traits_beyond")
+        & ~F.arrays_overlap("before", "before_beyond")).select("set_id", "other")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -86,3 +86,22 @@ def test_whole_sets_are_read_for_similar_texts_only(spark, monkeypatch):
     found = results(jaccard_join.near_duplicates(documents(spark, [*texts, texts[5] + " more"])))
     assert {row[1] for row in found.values()} == set(range(12)) and found[12][1] == 5
     assert set(asked) == {5, 12}
+
+
+def test_copies_of_a_text_are_one_member_of_their_keys(spark):
+    text = " ".join(f"word{n}" for n in range(100))
+    docs = documents(spark, [text, text + " more"] * 20, parts=8)
+    members, _ = jaccard_join.shared_keys(jaccard_join.index_postings(docs, np.array([], np.uint64)))
+    assert members.count() == members.distinct().count() > 0
+
+
+def test_sets_that_share_many_keys_are_paired_once(spark):
+    rng = random.Random(5)
+    keys = {number: {rng.randrange(60) for _ in range(15)} for number in range(40)}
+    keys |= {number: set(range(100, 900)) for number in (98, 99)}
+    rows = [(key, number, number, (100, [0] * jaccard_join.PARITY_WORDS)) for number in keys for key in keys[number]]
+    members = spark.createDataFrame(rows, "key long, set_id long, component long, "
+                                          "traits struct<size: long, parity: array<long>>")
+    found = [tuple(row) for row in jaccard_join.crossing_sets(members).collect()]
+    assert set(found) == {(a, b) for a, b in combinations(sorted(keys), 2) if keys[a] & keys[b]}
+    assert found.count((98, 99)) == 1
