@@ -110,7 +110,10 @@ def without_copies(docs: DataFrame, keep: str = "max") -> DataFrame:
     def digest(texts: pa.Array) -> pa.Array:
         return pa.array([text_digest(text)[0] for text in byte_texts(texts)], pa.binary())
 
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", digest(F.col("text").cast("string")).alias("digest"))
+    # Nondeterministic and never null, so that no filter for kept rows comes before the shuffle.  Both uses of the
+    # judged rows then share it, and every text is hashed and shuffled once.
+    hashed = F.coalesce(digest.asNondeterministic()(F.col("text").cast("string")), F.lit(b""))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", hashed.alias("digest"))
     judged = rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_digest")),
                        "left")
     # Rows that share the kept identifier and text are merged apart, so that all others need no grouping.

@@ -56,3 +56,16 @@ def test_rows_are_removed_by_identifier_and_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     left = [(row.doc_id, row.text.lower()) for row in exact_dedup.without_copies(docs).collect()]
     assert sorted(left, key=str) == sorted([(1, "a"), (None, "b"), (3, "c"), (2, "only here")], key=str)
+
+
+def test_texts_are_hashed_once_to_remove_copies(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "B")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be broadcast
+    try:
+        left = exact_dedup.without_copies(docs)
+        assert sorted(row.doc_id for row in left.collect()) == [1, 3]
+        plan = left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.partition("Initial Plan")[0].count("ArrowEvalPython") == 1
